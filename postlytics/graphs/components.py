@@ -1,12 +1,12 @@
 """Connected groups of accounts. ``pairs`` holds each undirected link once, as ``src`` and ``dst``."""
 
-from itertools import count, cycle
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.graphs.links import both_ways
-from postlytics.plans.joins import left_join_skewed
+from postlytics.plans.joins import is_small, left_join_skewed
 from postlytics.plans.scratch import IterationState, materialize, materialize_measured
 
 # Peeling that has not ended after this many steps is working through long chains.
@@ -22,14 +22,15 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     state = IterationState("stars")
     descending = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    stars, _ = state.save(descending, n=F.count("*"))
-    quiet_steps = 0
-    for step in cycle((_large_star, _small_star)):
-        rehung = step(stars).groupBy("src", "dst").agg(F.max("moved").alias("moved"))
-        stars, change = state.save(rehung, any=F.max("moved"))
-        quiet_steps = 0 if change["any"] else quiet_steps + 1
-        if quiet_steps == 2:
-            return _smallest_neighbours(stars, "screen_name").select("screen_name", F.col("smallest").alias("component"))
+    stars, last = state.save(descending, small=is_small(descending), moved=F.count("*") > 0)
+    while last["moved"]:
+        small = last["small"]
+        halfway = _large_star(stars, small)
+        if not small:
+            halfway, _ = state.save(halfway)
+        rehung = _small_star(halfway, small).groupBy("src", "dst").agg(F.max("moved").alias("moved"))
+        stars, last = state.save(rehung, small=is_small(rehung), moved=F.max("moved"))
+    return _smallest_neighbours(stars, "screen_name").select("screen_name", F.col("smallest").alias("component"))
 
 
 def _smallest_neighbours(stars: DataFrame, key: str) -> DataFrame:
@@ -38,18 +39,26 @@ def _smallest_neighbours(stars: DataFrame, key: str) -> DataFrame:
     return neighbours.agg(F.min(F.least("src", "dst")).alias("smallest"), F.count("*").alias("n_links"))
 
 
-def _large_star(stars: DataFrame) -> DataFrame:
+def _with_smallest_at(stars: DataFrame, end: str, small: bool) -> DataFrame:
+    """Add to each link the ``smallest`` name around one end. A large component's centre is a hot key."""
+    neighbours = _smallest_neighbours(stars, end)
+    return stars.join(F.broadcast(neighbours), end) if small else left_join_skewed(stars, neighbours, end, "n_links")
+
+
+def _large_star(stars: DataFrame, small: bool) -> DataFrame:
     """Hang each account's larger neighbours on its smallest."""
-    joined = left_join_skewed(stars, _smallest_neighbours(stars, "dst"), "dst", weight="n_links")
-    return joined.select("src", F.col("smallest").alias("dst"), (F.col("smallest") != F.col("dst")).alias("moved"))
+    moved = F.col("smallest") != F.col("dst")
+    return _with_smallest_at(stars, "dst", small).select("src", F.col("smallest").alias("dst"), moved.alias("moved"))
 
 
-def _small_star(stars: DataFrame) -> DataFrame:
+def _small_star(stars: DataFrame, small: bool) -> DataFrame:
     """Hang each account and its smaller neighbours on the smallest of them."""
-    joined = left_join_skewed(stars, _smallest_neighbours(stars, "src"), "src", weight="n_links")
-    moved = F.col("smallest") != F.col("dst")
-    src = F.when(moved, F.col("dst")).otherwise(F.col("src"))
-    return joined.select(src.alias("src"), F.col("smallest").alias("dst"), moved.alias("moved"))
+    moves = F.col("smallest") != F.col("dst")
+    return _with_smallest_at(stars, "src", small).select(
+        F.when(moves, F.col("dst")).otherwise(F.col("src")).alias("src"),
+        F.col("smallest").alias("dst"),
+        (F.col("moved") | moves).alias("moved"),
+    )
 
 
 def circles(pairs: DataFrame) -> DataFrame:
@@ -66,7 +75,7 @@ def rings(pairs: DataFrame) -> DataFrame:
     of a dangling chain, so if it goes on for long, whole chains are found and removed at once.
     """
     state = IterationState("core")
-    core, _ = state.save(pairs, n=F.count("*"))
+    core, _ = state.save(pairs)
     for peel in count():
         partners = both_ways(core).groupBy(F.col("src").alias("screen_name")).agg(F.count("*").alias("n_partners"))
         partners, fewest = materialize_measured(partners, "partners", n=F.min("n_partners"))
@@ -75,7 +84,7 @@ def rings(pairs: DataFrame) -> DataFrame:
         loose = partners.where(F.col("n_partners") == 1).select("screen_name")
         if peel >= _PLAIN_PEELS:
             loose = materialize(loose.unionByName(_dangling_chains(core, partners, loose)), "loose")
-        core, _ = state.save(_filter_ends(core, loose, "left_anti"), n=F.count("*"))
+        core, _ = state.save(_filter_ends(core, loose, "left_anti"))
 
 
 def _dangling_chains(core: DataFrame, partners: DataFrame, loose_ends: DataFrame) -> DataFrame:

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.plans.joins import left_join_skewed
-from postlytics.plans.scratch import IterationState, materialize, materialize_measured
+from postlytics.plans.scratch import materialize, materialize_measured
+from postlytics.plans.shapes import union_all
+
+# So many hops run in one plan, where they share one shuffle of the links, before the lineage is cut.
+_HOPS_PER_PLAN = 5
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -12,37 +16,50 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 
     Repeated links weigh more, and an account without outgoing links spreads its value over all accounts.
 
-    Every value is a ``base`` that all accounts share, plus ``damping`` times what the account
-    ``received`` over links. What the base sends along the links is known in advance up to a factor.
-    So the steps join only the links of accounts that receive something, and leave out the many that
-    only ever pass on other accounts' posts.
+    Every update hands all accounts the same base amount, which then travels one link per update. So
+    an account's value is a sum over ``hop``: the base of that many updates ago, times the ``flow``
+    that reaches the account in that many hops if every account sends 1. The flows do not depend on the
+    bases, and the bases follow from the flows' totals. After the first hop, only the links of accounts
+    that receive something carry any flow, which leaves out the many that only pass on others' posts.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    shares = materialize(_link_shares(links), "link-shares")
-    ends = shares.select(F.col("dst").alias("screen_name"), "share").unionByName(
-        shares.select(F.col("src").alias("screen_name")), allowMissingColumns=True
-    )
-    accounts, size = materialize_measured(
-        ends.groupBy("screen_name").agg(F.sum("share").alias("inflow")), "accounts", n=F.count("*")
-    )
+    shares = materialize(_link_shares(links).withColumn("share", damping * F.col("share")), "link-shares")
+    ends = shares.select(F.col("dst").alias("src"), "share").unionByName(shares.select("src"), allowMissingColumns=True)
+    accounts, size = materialize_measured(ends.groupBy("src").agg(F.sum("share").alias("flow")), "accounts", n=F.count("*"))
     if not size["n"]:
         return accounts.toDF("screen_name", "influence")
-    receivers = accounts.where(F.col("inflow").isNotNull()).toDF("src", "inflow")
-    relays = materialize(shares.join(receivers, "src", "left_semi"), "relays")
-
-    state = IterationState("received")
-    base, received = 1 / size["n"], receivers.toDF("src", "received").limit(0)
-    for _ in range(steps):
-        from_base = receivers.select("src", (F.col("inflow") * base).alias("received"))
-        relayed = relays.join(received, "src").select("dst", damping * F.col("share") * F.col("received"))
-        summed = from_base.union(relayed).groupBy("src").agg(F.sum("received").alias("received"))
-        received, passed = state.save(summed, total=F.sum("received"))
-        base = (1 - damping * passed["total"]) / size["n"]
-
-    influence = base + damping * F.coalesce("received", F.lit(0.0))
-    by_name = received.withColumnRenamed("src", "screen_name")
-    return accounts.join(by_name, "screen_name", "left").select("screen_name", influence.alias("influence"))
+
+    flows = _flows(accounts.where(F.col("flow").isNotNull()), shares, steps)
+    totals = dict(flows.groupBy("hop").agg(F.sum("flow")).collect())
+    bases: list[float] = []  # Newest first, so that bases[hop] has travelled that many links.
+    for _ in range(steps + 1):
+        under_way = sum(base * totals.get(hop, 0) for hop, base in enumerate(bases, 1))
+        bases.insert(0, (1 - under_way) / size["n"])
+
+    at_home = accounts.select("src", F.lit(0).alias("hop"), F.lit(1.0).alias("flow"))
+    influence = F.sum(F.col("flow") * F.get(F.lit(bases), "hop")).alias("influence")
+    return flows.unionByName(at_home).groupBy(F.col("src").alias("screen_name")).agg(influence)
+
+
+def _flows(receivers: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """The ``flow`` that reaches each account ``src`` in each ``hop`` up to ``steps``, given that of the first."""
+    hop, share = F.col("hop"), F.col("share")
+    # A link from each account to itself, without a share, carries its earlier flows through the join.
+    loops = receivers.select("src", F.col("src").alias("dst"))
+    relays = materialize(shares.join(receivers, "src", "left_semi").unionByName(loops, allowMissingColumns=True), "relays")
+    parts = [receivers.withColumn("hop", F.lit(1))]
+    for first in range(1, steps, _HOPS_PER_PLAN):
+        flows = parts[-1].where(hop == first)
+        for latest in range(first, min(first + _HOPS_PER_PLAN, steps)):
+            flows = (
+                flows.join(relays, "src")
+                .where(share.isNull() | (hop == latest))
+                .groupBy(F.col("dst").alias("src"), (hop + share.isNotNull().cast("int")).alias("hop"))
+                .agg(F.sum(F.col("flow") * F.coalesce(share, F.lit(1.0))).alias("flow"))
+            )
+        parts.append(materialize(flows, "flows").where(hop > first))
+    return union_all(parts)
 
 
 def _link_shares(links: DataFrame) -> DataFrame:

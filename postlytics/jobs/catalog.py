@@ -19,6 +19,7 @@ from postlytics.jobs import (
     rankings,
     reporting,
     sentiment,
+    stages,
     timeline,
 )
 
@@ -29,6 +30,7 @@ _MODULES = (
     sentiment,
     countries,
     reporting,
+    stages,
     lexicon,
     hashtags,
     timeline,

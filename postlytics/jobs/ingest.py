@@ -9,8 +9,8 @@ from postlytics.operators import keywords
 from postlytics.sources.json_posts import scan_posts
 from postlytics.sources.tables import read_table, stream_table
 from postlytics.sources.text_files import read_lines
-from postlytics.streaming.capture import capture
-from postlytics.workflows import post_tables
+from postlytics.streaming import capture
+from postlytics.workflows.post_tables import ValidatedFeed
 
 _IS_TRACKED = f"""EXISTS (
     FROM tracked_phrases
@@ -24,7 +24,7 @@ def capture_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "capture")
     feed, phrases = stream_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "tracked_phrases")
-    capture(feed, phrases, f"{folder}/landing", f"{folder}/checkpoint", interval=None).awaitTermination()
+    capture.capture(feed, phrases, f"{folder}/landing", f"{folder}/checkpoint", interval=None).awaitTermination()
     return read_lines(spark, f"{folder}/landing")
 
 
@@ -32,6 +32,17 @@ CAPTURED = f"json_type(doc, '$.text') = 'VARCHAR' AND {_IS_TRACKED}"
 CAPTURE_STREAM_SQL = f"WITH {sql.DOCS} SELECT line FROM (SELECT *, doc ->> '$.text' AS text FROM docs) WHERE {CAPTURED}"
 
 
+def land_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land every line of the feed in rolling text files, for a feed that was filtered at its source."""
+    folder = output_folder(spark, output_dir, "landing")
+    feed = stream_table(spark, data_dir, "feed_lines")
+    capture.land_stream(feed, f"{folder}/landing", f"{folder}/checkpoint", interval=None).awaitTermination()
+    return read_lines(spark, f"{folder}/landing")
+
+
+LAND_STREAM_SQL = "SELECT line FROM feed_lines"
+
+
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts that match a tracked phrase, by the capture's own rule."""
     posts = read_flat(spark, data_dir).select("id", "screen_name", "text")
@@ -74,8 +85,9 @@ FROM feed_posts WHERE NOT is_blank
 
 def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every feed line its kind, store the usable posts and quarantine the bad lines."""
-    feed = read_table(spark, data_dir, "feed_lines")
-    return post_tables.validate_feed(feed, output_folder(spark, output_dir, "validation"))
+    validated = ValidatedFeed(spark, f"{output_folder(spark, output_dir, 'validation')}/feed")
+    validated.write(read_table(spark, data_dir, "feed_lines"))
+    return validated.verdicts()
 
 
 def _misfit(path: str) -> str:

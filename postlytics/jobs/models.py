@@ -34,7 +34,7 @@ def learn_word_ratings(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn a word list for this event from hand labels, slang included, and write it as tab-separated files."""
     posts, labels = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_labels")
     ratings = word_ratings.learn_word_ratings(posts, labels, read_lexicon(spark, data_dir))
-    word_ratings.write_word_ratings(ratings, output_folder(spark, output_dir, "word-ratings"))
+    word_ratings.write_word_ratings(ratings, f"{output_folder(spark, output_dir, 'word-ratings')}/word_ratings")
     return ratings
 
 

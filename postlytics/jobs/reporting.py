@@ -22,9 +22,7 @@ def run_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return analysis.run_analysis(spark, posts_dir, word_list, output_folder(spark, output_dir, "analysis"))
 
 
-RUN_ANALYSIS_SQL = f"""
-WITH {sql.FEED_POSTS}, flat AS (FROM feed_posts), {sql.CLEAN_OF_FLAT}, {sql.RANKINGS},
-     {sql.NEXT_LEXICON}, {sql.ratings_under("next_lexicon")}, {sql.POLARITY}
+_REPORT_ROWS = """
 SELECT 'location_sentiment' AS report, location AS label, rating AS value FROM locations
 UNION ALL SELECT 'top_hashtags', * FROM top_hashtags
 UNION ALL SELECT 'top_locations', * FROM top_locations
@@ -35,6 +33,20 @@ UNION ALL SELECT 'most_retweeted', * FROM most_retweeted
 UNION ALL SELECT 'polarity_counts', * FROM polarities
 """
 
+RUN_ANALYSIS_SQL = f"""
+WITH {sql.FEED_POSTS}, flat AS (FROM feed_posts), {sql.CLEAN_OF_FLAT}, {sql.RANKINGS},
+     {sql.NEXT_LEXICON}, {sql.ratings_under("next_lexicon")}, {sql.POLARITY} {_REPORT_ROWS}"""
+
+
+def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all eight reports on the stored posts from one scan, and return the rows of the exports."""
+    reports_dir = output_folder(spark, output_dir, "reports")
+    analysis.export_all_reports(read_clean(spark, data_dir), read_lexicon(spark, data_dir), reports_dir)
+    return analysis.exported_rows(spark, reports_dir)
+
+
+EXPORT_REPORTS_SQL = f"WITH {sql.RATINGS}, {sql.RANKINGS}, {sql.POLARITY} {_REPORT_ROWS}"
+
 
 def capture_to_country_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """End to end: capture the feed by keyword, export location sentiment, and roll it up by country."""

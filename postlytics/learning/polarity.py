@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from postlytics.operators.labels import labelled_texts, text_per_post
 from postlytics.operators.scoring import score_phrases
 from postlytics.plans.scratch import materialize_measured, scratch_scope
 
-# Words are hashed into this many features, so the model's size does not grow with the posts.
-N_FEATURES = 1 << 16
+# The model knows at most this many terms, the most frequent, so its size does not grow with the posts.
+MODEL_TERMS = 1 << 16
 # The weight of the squared coefficients against the summed log loss; it matters less as labels grow.
 PENALTY = 3.0
 
@@ -24,15 +24,15 @@ def train(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, model_dir: st
     known = labels.where((F.col("fold") == "train") & F.col("polarity").isin(*POLARITIES))
     label = F.array_position(F.lit(list(POLARITIES)), F.col("polarity")) - 1
     examples = _with_terms(labelled_texts(posts, known), lexicon).select(label.alias("label"), "terms")
-    # One wordless example per class smooths the class frequencies, so that no class is ever impossible.
-    prior = posts.sparkSession.range(0, len(POLARITIES), 1, 1).select("id", F.array().cast("array<string>"))
+    # One blank example per class smooths the class frequencies, so that no class is ever impossible.
+    prior = posts.sparkSession.range(0, len(POLARITIES), 1, 1).select("id", F.lit(["sign=0"]))
     with scratch_scope():
         examples, size = materialize_measured(examples.union(prior), "polarity-examples", n=F.count("*"))
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True)
+        terms = CountVectorizer(inputCol="terms", outputCol="features", minDF=3, vocabSize=MODEL_TERMS, binary=True)
         regression = LogisticRegression(
             family="multinomial", regParam=PENALTY / size["n"], standardization=False, maxIter=50, tol=1e-4
         )
-        Pipeline(stages=[hashing, regression]).fit(examples).write().overwrite().save(model_dir)
+        Pipeline(stages=[terms, regression]).fit(examples).write().overwrite().save(model_dir)
 
 
 def predict(posts: DataFrame, lexicon: DataFrame, model_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins that stay safe when one side outgrows memory or one key holds much of the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from postlytics.plans.scratch import materialize
 
@@ -12,13 +12,18 @@ HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of scalar columns is small enough to copy to every executor."""
+def is_small(table: DataFrame) -> Column:
+    """The aggregate that tells whether a table of scalar columns may be copied to every executor."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (table.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.coalesce(F.sum(size) <= MAX_BROADCAST_BYTES, F.lit(True))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure :func:`is_small` in a pass of its own."""
+    return table.agg(is_small(table)).first()[0]
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this gives Spark their true size for choosing a join, and puts a
     plain shuffle under any join that follows, which adaptive execution can split if it is skewed.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose).path)
+    return materialize_measured(rows, purpose)[0]
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -75,13 +75,10 @@ def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> t
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write ``rows`` to a new or empty folder; return their scan and the values of the named aggregates."""
     observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return _written(observed, path), observation.get
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
+    if measures:
+        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 
 class IterationState:

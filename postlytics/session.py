@@ -13,5 +13,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("postlytics")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

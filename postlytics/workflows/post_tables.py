@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.times import utc_day
+from postlytics.functions.times import DAY, period_of, utc_day
 from postlytics.operators.cleaning import with_created
 from postlytics.operators.feed import classify_lines, deleted_ids
 from postlytics.plans.joins import broadcast_if_small
@@ -14,18 +14,37 @@ from postlytics.sources.json_posts import parse_posts
 from postlytics.sources.stored_table import Partitioning, StoredTable, by_id_range
 
 
-def validate_feed(feed: DataFrame, output_dir: str) -> DataFrame:
-    """Judge every line, and return its ``line_id``, ``kind`` and post ``id``.
+class ValidatedFeed:
+    """The feed's lines sorted by their kind, in a single pass, into three Parquet tables under one folder."""
 
-    Usable posts overwrite ``output_dir/posts``. Lines that should have been posts and are not go
-    unchanged to ``output_dir/quarantine``. The feed is parsed once for all three results.
-    """
-    is_bad = F.col("kind").isin("malformed", "no_id")
-    judged = classify_lines(feed).select("line_id", "kind", "post", F.when(is_bad, F.col("line")).alias("line"))
-    judged = materialize(judged, "judged-lines")
-    judged.where(F.col("post").isNotNull()).select("post.*").write.parquet(f"{output_dir}/posts", "overwrite")
-    judged.where(is_bad).select("line_id", "kind", "line").write.parquet(f"{output_dir}/quarantine", "overwrite")
-    return judged.select("line_id", "kind", "post.id")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def write(self, feed: DataFrame) -> None:
+        """Judge every line and overwrite the tables. No line can fail this."""
+        is_bad = F.col("kind").isin("malformed", "no_id")
+        table = F.when(F.col("post").isNotNull(), "posts").when(is_bad, "quarantine").otherwise("ignored")
+        judged = classify_lines(feed).select(
+            "post.*", "line_id", "kind", F.when(is_bad, F.col("line")).alias("line"), table.alias("table")
+        )
+        judged.write.option("partitionOverwriteMode", "static").parquet(self._folder, "overwrite", partitionBy="table")
+
+    def posts(self) -> DataFrame:
+        """The usable posts, with the post schema. Mistyped fields are null."""
+        return self._read(POST, "posts")
+
+    def quarantine(self) -> DataFrame:
+        """The lines that should have been posts and are not, unchanged."""
+        return self._read("line_id bigint, kind string, line string", "quarantine")
+
+    def verdicts(self) -> DataFrame:
+        """Every line's ``line_id`` and ``kind``, and the ``id`` of its post."""
+        return self._read("line_id bigint, kind string, id bigint", "posts", "quarantine", "ignored")
+
+    def _read(self, schema: str, *tables: str) -> DataFrame:
+        rows = self._spark.read.schema(f"{schema}, `table` string").parquet(self._folder)
+        return rows.where(F.col("table").isin(*tables)).drop("table")
 
 
 class PostArchive:
@@ -40,6 +59,17 @@ class PostArchive:
         posts = with_created(parse_posts(feed).where(F.col("id").isNotNull()))
         self.table.append(posts.withColumn("day", utc_day(F.col("created"))), load)
 
+    def add_by_arrival(self, feed: DataFrame, days_per_load: int) -> None:
+        """Add a feed in one load per calendar period of ``received_at``, oldest first.
+
+        The loads are named after their periods, so the same feed can be added again when it has grown.
+        """
+        length, received_at = days_per_load * DAY, F.col("received_at")
+        periods = feed.select(period_of(F.unix_seconds(received_at), length)).distinct().collect()
+        for (period,) in sorted(periods):
+            start, end = (F.timestamp_seconds(F.lit(number * length)) for number in (period, period + 1))
+            self.add(feed.where((received_at >= start) & (received_at < end)), f"received-from-{period * length}")
+
     def summary(self) -> DataFrame:
         """Each day's rows, distinct ids and authors, and the rows that arrived on a later day."""
         is_late = utc_day(F.unix_seconds("received_at")) > F.col("day")
