@@ -13,6 +13,7 @@ from postlytics.functions.text import tokens
 from postlytics.operators.labels import labelled_texts
 from postlytics.plans.scratch import IterationState, materialize, materialize_measured
 from postlytics.plans.shapes import union_all
+from postlytics.sources.reports import write_csv
 
 TARGETS = {"positive": 1.0, "neutral": 0.0, "negative": -1.0}
 # MLlib copies a model's words and weights to every executor, so one fit takes about this many at most.
@@ -53,8 +54,7 @@ def learn_word_ratings(
 
 def write_word_ratings(ratings: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with tab-separated words and weights. A word with a tab or line break is quoted."""
-    options = {"sep": "\t", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    ratings.select("word", "weight").write.mode("overwrite").options(**options).csv(folder)
+    write_csv(ratings.select("word", "weight"), folder, separator="\t")
 
 
 def _fit(examples: DataFrame, terms: Column, min_posts: int, penalty: float) -> _Fit:

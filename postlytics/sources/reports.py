@@ -22,19 +22,22 @@ REPORT_SCHEMAS = {
     "polarity_counts": "positive bigint, negative bigint, neutral bigint",
 }
 
-_DIALECT = {"header": False, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Quotes are doubled and nothing else is escaped. A fixed line end keeps line breaks in labels as they are.
+_DIALECT = {"header": False, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 # What may follow the last comma of an unquoted report line: the null mark or a decimal number.
 _UNQUOTED_RATING = r"\A(\\N|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Overwrite ``folder`` with CSV that :func:`read_csv` reads back unchanged.
 
     Values are quoted where needed. Null is an empty field and the empty string is ``""``.
     """
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**_DIALECT, **keep_spaces).csv(folder)
+    # A label that starts with the comment mark is quoted. That keeps a byte order mark from being
+    # first in a file, where readers would drop it.
+    rows.write.mode("overwrite").options(**_DIALECT, **keep_spaces, comment="\ufeff", sep=separator).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -13,11 +13,11 @@ PLACES = [
     *("Northport, Aland", "aland", "Aland ", "Aland.", "Aland\t", "Town,Aland", "South Aland", " far south aland "),
     *("Bridge, Bérvia", "Free Ports of the Coast", "Old Free Ports of the Coast", "South  Aland", "Coast"),
     *('"quoted" Aland', 'a""b', "back\\slash\\", '\\"', "\\N", "two\nlines Aland", "two\r\nlines", "cr\ralone"),
-    *("#1 fan", "﻿marked", "null", "0", "", " ", "東京", None),
+    *("#1 fan", "\ufeffmarked", "null", "0", "", " ", "東京", None),
 ]
 WORDS = [
     *("good", "GOOD", "good!", "bad", "not", "not", "very", "great", "meh", "twice", "unrated", "Capital", "café"),
-    *("cup", "Final", "#Striker", "striker's", "strikers", "🎉", "", "a\tb", "x y", "new\nline", "2025", "ставка"),
+    *("cup", "Final", "#Striker", "striker's", "strikers", "🎉", "", "a\tb", "x\u00a0y", "new\nline", "2025", "ставка"),
 ]
 TAGS = ["Cup"] * 4 + ["cup", "Final", "Goal", "", "é", "😀", "￮", "a", "b", "c", "d", "e", "f,g", None]
 SOURCES = [
@@ -91,7 +91,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     rng.shuffle(lines)
     ids = sorted({known["id"] for known in posts} - {None})
     ratings = ["1.5", "-2", "+.5", "3.", "5.0E-4", "\\N", "", "n/a", "NaN", "1d", " 1", "1 "]
-    single_lines = [place for place in PLACES if place is not None and not set(place) & set("\r\n﻿")]
+    single_lines = [place for place in PLACES if place is not None and not set(place) & set("\r\n\ufeff")]
     return {
         "posts": posts,
         "feed_lines": feed_rows(lines, spacing=333.7),

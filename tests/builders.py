@@ -107,7 +107,9 @@ def add_file(data_dir: Path, table: str, rows) -> None:
     """Add one Parquet file to an input table."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, table), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow_table(rows, table), folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, **tables) -> str:

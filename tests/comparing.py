@@ -54,3 +54,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     columns, rows = run_sql(statement, data_dir)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -1,5 +1,6 @@
 """Every job that SQL can state gives that statement's result, on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from threading import Lock
@@ -8,7 +9,7 @@ import pytest
 
 from postlytics.jobs.catalog import all_jobs, sql_of
 from postlytics.plans.scratch import scratch_scope
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
@@ -37,7 +38,9 @@ WITH_A_SIZE_CHECK = [
 
 def compare(spark, name, data_dir):
     with SHARING_A_DATABASE.get(name, nullcontext()), scratch_scope():
-        assert_matches_sql(JOBS[name](spark, data_dir), sql_of(JOBS[name]), data_dir)
+        result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+        assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
 
 
 @pytest.fixture(scope="class", params=["sample_dir", "awkward_dir", "empty_dir"])
