@@ -18,7 +18,13 @@ def is_blank(text: Column | str) -> Column:
 
 def has_ascii_letter_or_digit(text: Column | str) -> Column:
     """Whether the text holds anything that the word and country lists could match."""
-    return F.regexp_like(text, F.lit("[a-zA-Z0-9]"))
+    # A byte search for two common letters settles most texts, without decoding them for the pattern.
+    return F.contains(text, F.lit("a")) | F.contains(text, F.lit("e")) | F.regexp_like(text, F.lit("[a-zA-Z0-9]"))
+
+
+def is_longer_than(text: Column | str, code_points: int) -> Column:
+    """Whether the text has more code points than given. None takes over four bytes, so few texts need counting."""
+    return (F.octet_length(text) > 4 * code_points) | (F.length(text) > code_points)
 
 
 def tokens(text: Column | str) -> Column:

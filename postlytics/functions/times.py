@@ -23,9 +23,9 @@ def parse_created_at(created_at: Column | str) -> Column:
         return F.substring(created_at, start, length)
 
     clock = F.try_to_timestamp(F.concat(piece(5, 16), piece(27, 4), F.lit("Z")), F.lit("MMM dd HH:mm:ss yyyyX"))
-    offset = piece(22, 2).try_cast("int") * HOUR + piece(24, 2).try_cast("int") * MINUTE
-    second = F.unix_seconds(clock) - F.when(piece(21, 1) == "-", -offset).otherwise(offset)
-    return F.when(F.regexp_like(created_at, F.lit(_CREATED_AT)), second)
+    distance = piece(22, 2).try_cast("int") * HOUR + piece(24, 2).try_cast("int") * MINUTE
+    offset = F.when(F.contains(created_at, F.lit("+0000")), 0).when(piece(21, 1) == "-", -distance).otherwise(distance)
+    return F.when(F.regexp_like(created_at, F.lit(_CREATED_AT)), F.unix_seconds(clock) - offset)
 
 
 def period_of(second: Column, length: int) -> Column:

@@ -1 +1 @@
-"""Models fitted with Spark MLlib: polarity, spam, word ratings, author segments and topics."""
+"""What is learnt from the posts: polarity, spam, word ratings, author segments and topics."""

@@ -1,89 +1,113 @@
-"""Topics of posts, from spherical k-means on their words.
+"""Topics of posts, as communities of words that occur near each other more often than chance.
 
-A post is too short to be a mixture of topics, so each gets exactly one.
+Posts are too short for topic models that estimate a mixture per document. Pooling word pairs over all
+posts needs no such estimate, no random start and no number of topics given in advance.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.scores import pooled_rating, score_sums
 from postlytics.functions.text import words
+from postlytics.graphs.communities import communities
+from postlytics.plans.lookup import WordLookup
 from postlytics.plans.scratch import materialize, materialize_measured
 from postlytics.plans.shapes import top_per_group
 
-# The model knows at most this many words, the most frequent, which bounds what MLlib broadcasts.
-MODEL_WORDS = 1 << 16
-# A word in more than this share of the texts is too common to tell topics apart.
-MAX_WORD_SHARE = 0.05
+# A word is paired with this many following words, so the work is linear in the length of a text.
+REACH = 8
+# Two words are associated if they meet this often, in at least this share of all meetings, this many
+# times as often as chance would have it, and with this log-likelihood ratio against chance.
+MIN_MEETINGS, MIN_SUPPORT, MIN_LIFT, MIN_EVIDENCE = 3, 1e-7, 3, 10
+# A smaller community is a set phrase or a name, unless there is no larger one.
+MIN_TOPIC_WORDS = 4
 
 # The retweet mark, hashtags, mentions and links.
 _MARKUP = r"\ART\b|[#@][\p{L}\p{N}_]+|(?i:https?://|www\.)\S+"
 
 
-def post_topics(scored: DataFrame, k: int = 12, n_words: int = 10, seed: int = 1) -> DataFrame:
-    """One row for each of at most ``k`` topics, numbered from the largest.
+def post_topics(scored: DataFrame, n_words: int = 10) -> DataFrame:
+    """One row per ``topic``, which is named after the first of its ``top_words``, largest first.
 
-    ``top_words`` are the words most typical of the topic, ``n_posts`` and ``share`` its volume, and
-    ``rating`` pools its posts' matches. Posts without any telling word are counted under a null topic.
-    Posts with the same words are one text to the model, so a viral post is no topic of its own.
+    Each post counts for the one topic that its words point to most, or for the null topic if they point
+    to none. ``n_posts`` and ``share`` are a topic's volume, and ``rating`` pools its posts' matches.
+    Posts with the same words are one text while topics are found, so a viral post is no topic of its own.
     """
-    bag = F.sort_array(F.array_distinct(words(F.regexp_replace("text", _MARKUP, " "))))
+    distinct_words = F.array_distinct(words(F.regexp_replace("text", _MARKUP, " ")))
     texts, size = materialize_measured(
-        scored.groupBy(bag.alias("words")).agg(F.count("*").alias("n_posts"), *score_sums()),
+        scored.groupBy(distinct_words.alias("words")).agg(F.count("*").alias("n_posts"), *score_sums()),
         "texts",
-        n_texts=F.count("*"),
         n_posts=F.sum("n_posts"),
     )
-    assigned = materialize(_with_cluster(texts, size["n_texts"], k, seed), "topic-texts")
-    volumes = assigned.groupBy("cluster").agg(F.sum("n_posts").alias("n_posts"), pooled_rating())
-    is_topic = F.col("cluster").isNotNull()
-    number = F.row_number().over(Window.partitionBy(is_topic).orderBy(F.desc("n_posts"), "top_words"))
-    return volumes.join(_typical_words(assigned, size["n_texts"], n_words), "cluster", "left").select(
-        F.when(is_topic, number).alias("topic"),
-        "top_words",
+    vocabulary = _topic_words(materialize(_associations(texts), "associations"))
+
+    lookup = WordLookup(vocabulary.select("word", F.struct("topic", "loyalty").alias("entry")))
+    volumes = (
+        lookup.attach(texts, F.col("words"), "votes")
+        .groupBy(_most_voted(F.col("votes")).alias("topic"))
+        .agg(F.sum("n_posts").alias("n_posts"), pooled_rating())
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    leaders = top_per_group(vocabulary, ["topic"], [F.desc("strength"), "word"], n_words)
+    described = volumes.join(leaders.groupBy("topic").agg(in_order.alias("leaders")), "topic", "left").select(
+        F.get("leaders", 0).alias("topic"),
+        F.array_join("leaders", " ").alias("top_words"),
         "n_posts",
         (F.col("n_posts") / F.lit(size["n_posts"])).alias("share"),
         "rating",
     )
+    return described.orderBy(F.desc("n_posts"), "topic")
 
 
-def _with_cluster(texts: DataFrame, n_texts: int, k: int, seed: int) -> DataFrame:
-    """Add each text's ``cluster``; null if the model knows none of its words."""
-    unassigned = texts.withColumn("cluster", F.lit(None).cast("int"))
-    max_texts = min(max(int(MAX_WORD_SHARE * n_texts), 50), n_texts - 1)
-    if max_texts < 2:
-        return unassigned
-    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=2, maxDF=max_texts, vocabSize=MODEL_WORDS)
-    counted = counter.fit(texts).transform(texts)
-    telling = counted.where(_n_known_words() > 0)
-    if telling.isEmpty():
-        return unassigned
-    clustering = KMeans(k=k, seed=seed, maxIter=20, distanceMeasure="cosine", predictionCol="cluster")
-    model = Pipeline(stages=[IDF(inputCol="counts", outputCol="features"), clustering]).fit(telling)
-    others = counted.where(_n_known_words() == 0)
-    return model.transform(telling).unionByName(others, allowMissingColumns=True).select(unassigned.columns)
-
-
-def _n_known_words() -> Column:
-    return F.array_size(F.unwrap_udt("counts")["values"])
-
-
-def _typical_words(assigned: DataFrame, n_texts: int, n_words: int) -> DataFrame:
-    """Rank each cluster's words by their frequency in it, times the log of its ratio to the overall one."""
-    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    inside = F.col("count") / F.col("cluster_size")
-    overall = F.sum("count").over(Window.partitionBy("word")) / n_texts
-    weighted = (
-        assigned.select("cluster", F.explode("words").alias("word"))
-        .groupBy("cluster", "word")
-        .count()
-        .withColumn("overall", overall)
-        .join(F.broadcast(sizes), "cluster")
-        .withColumn("weight", inside * F.log(inside / F.col("overall")))
+def _associations(texts: DataFrame) -> DataFrame:
+    """Associated words ``src`` and ``dst``, with their meetings as ``weight`` and each one's meetings in all."""
+    position, weight = F.col("position"), F.col("weight")
+    placed = texts.select("words", F.posexplode("words").alias("position", "word"))
+    n_partners = F.least(position, F.lit(REACH)) + F.least(F.array_size("words") - position - 1, F.lit(REACH))
+    totals, overall = materialize_measured(placed.groupBy("word").agg(F.sum(n_partners).alias("n")), "words", n=F.sum("n"))
+    n_meetings = overall["n"] or 1
+    pairs = (
+        placed.select("word", F.explode(F.slice("words", position + 2, REACH)).alias("other"))
+        .groupBy(F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
+        .agg(F.count("*").alias("weight"))
+        .where(weight >= max(MIN_MEETINGS, MIN_SUPPORT * n_meetings))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    leaders = top_per_group(weighted, ["cluster"], [F.desc("weight"), "word"], n_words)
-    return leaders.groupBy("cluster").agg(F.array_join(in_order, " ").alias("top_words"))
+    by_chance = F.col("src_total") / n_meetings * F.col("dst_total")
+    evidence = weight * F.log(weight / by_chance) - weight + by_chance
+    return (
+        pairs.join(totals.where("n > 0").toDF("src", "src_total"), "src")
+        .join(totals.where("n > 0").toDF("dst", "dst_total"), "dst")
+        .where((weight >= MIN_LIFT * by_chance) & (evidence >= MIN_EVIDENCE))
+    )
+
+
+def _topic_words(associations: DataFrame) -> DataFrame:
+    """Each ``word`` of a ``topic``. ``strength`` counts its meetings inside, and ``loyalty`` is their share."""
+    members = materialize(communities(associations.select("src", "dst", "weight")), "word-communities")
+    inside = associations.join(members.toDF("src", "topic"), "src").join(members.toDF("dst", "topic"), ["dst", "topic"])
+    ends = (F.struct(F.col(end).alias("word"), F.col(f"{end}_total").alias("total")) for end in ("src", "dst"))
+    rated = (
+        inside.select("topic", "weight", F.inline(F.array(*ends)))
+        .groupBy("topic", "word")
+        .agg(F.sum("weight").alias("strength"), (F.sum("weight") / F.max("total")).alias("loyalty"))
+    )
+    sizes = members.groupBy(F.col("community").alias("topic")).count()
+    sizes, largest = materialize_measured(sizes, "topic-sizes", size=F.max("count"))
+    topics = sizes.where(F.col("count") >= min(MIN_TOPIC_WORDS, largest["size"] or 0))
+    return materialize(rated.join(topics, "topic", "left_semi"), "topic-words")
+
+
+def _most_voted(votes: Column) -> Column:
+    """The ``topic`` with the highest summed ``loyalty`` among the non-null votes, in one sorted pass."""
+
+    def tally(total: Column, topic: Column) -> Column:
+        return F.struct(total.alias("total"), topic.alias("topic"))
+
+    def count(so_far: Column, vote: Column) -> Column:
+        earlier = F.when(so_far["current"]["topic"] == vote["topic"], so_far["current"]["total"]).otherwise(0.0)
+        current = tally(earlier + vote["loyalty"], vote["topic"])
+        return F.struct(current.alias("current"), F.greatest(current, so_far["best"]).alias("best"))
+
+    nothing = tally(F.lit(0.0), F.lit(None).cast("string"))
+    start = F.struct(nothing.alias("current"), nothing.alias("best"))
+    return F.aggregate(F.sort_array(F.array_compact(votes)), start, count)["best"]["topic"]

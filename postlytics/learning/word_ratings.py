@@ -19,6 +19,8 @@ TARGETS = {"positive": 1.0, "neutral": 0.0, "negative": -1.0}
 # MLlib copies a model's words and weights to every executor, so one fit takes about this many at most.
 WORDS_PER_FIT = 500_000
 
+_SOLVER = {"solver": "l-bfgs", "standardization": False, "maxIter": 1000, "tol": 1e-5}
+
 
 class _Fit(NamedTuple):
     weights: DataFrame
@@ -67,9 +69,7 @@ def _fit(examples: DataFrame, terms: Column, min_posts: int, penalty: float) ->
     if words and spread:
         vectors = counter.transform(examples)
         # MLlib averages the error over the rows and divides the penalty by the spread of the label.
-        regression = LinearRegression(
-            labelCol="residual", regParam=penalty * spread / n, standardization=False, solver="l-bfgs", maxIter=1000
-        ).fit(vectors)
+        regression = LinearRegression(labelCol="residual", regParam=penalty * spread / n, **_SOLVER).fit(vectors)
         values, examples = regression.coefficients.toArray().tolist(), regression.transform(vectors)
     else:
         values, examples = [0.0] * len(words), examples.withColumn("prediction", F.lit(mean))

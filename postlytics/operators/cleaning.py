@@ -7,7 +7,7 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import has_ascii_letter_or_digit
+from postlytics.functions.text import has_ascii_letter_or_digit, is_longer_than
 from postlytics.functions.times import parse_created_at
 from postlytics.plans.shapes import with_column_once
 
@@ -26,7 +26,7 @@ class SpamRules:
         return {
             "statuses": F.col("statuses_count") > self.min_statuses,
             "ratio": follow_ratio() > self.min_ratio,
-            "length": F.length("text") > self.min_length,
+            "length": is_longer_than("text", self.min_length),
             "hashtags": F.coalesce(F.array_size("hashtags") < self.max_hashtags, F.lit(True)),
         }
 

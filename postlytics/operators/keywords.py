@@ -26,18 +26,21 @@ class PhraseMatcher:
 
     def with_phrases(self, posts: DataFrame) -> DataFrame:
         """Add ``phrases``, the distinct phrases that fit each post, as they are written in the list."""
+        fitting = F.array_distinct(F.filter(F.flatten(F.array_compact("_entries")), _fits)["phrase"])
+        return self._with_candidates(posts).select(*posts.columns, fitting.alias("phrases"))
 
-        def fits(candidate: Column) -> Column:
-            return F.forall(candidate["words"], lambda word: F.array_contains("_words", word))
+    def keep_matching(self, posts: DataFrame) -> DataFrame:
+        """The posts that some phrase fits, each once and unchanged."""
+        matches = F.exists("_entries", lambda candidates: F.exists(candidates, _fits))
+        return with_column_once(self._with_candidates(posts), "_matches", matches).where("_matches").select(posts.columns)
 
+    def _with_candidates(self, posts: DataFrame) -> DataFrame:
         worded = posts.withColumn("_words", words(F.coalesce("text", F.lit(""))))
-        found = self.lookup.attach(worded, F.col("_words"), "_entries")
-        fitting = F.filter(F.array_distinct(F.flatten(F.array_compact("_entries"))), fits)["phrase"]
-        return with_column_once(found, "phrases", fitting).drop("_words", "_entries")
+        return self.lookup.attach(worded, F.col("_words"), "_entries")
 
-    def keep_matching(self, posts: DataFrame) -> DataFrame:
-        """The posts that some phrase fits, each once and unchanged."""
-        return self.with_phrases(posts).where(F.array_size("phrases") > 0).drop("phrases")
+
+def _fits(candidate: Column) -> Column:
+    return F.forall(candidate["words"], lambda word: F.array_contains("_words", word))
 
 
 def track_keywords(posts: DataFrame, phrases: DataFrame) -> DataFrame:

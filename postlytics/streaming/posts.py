@@ -8,7 +8,7 @@ from postlytics.functions.times import HOUR
 from postlytics.operators.cleaning import clean_posts
 from postlytics.operators.retweets import first_hour_retweets, message_sightings
 from postlytics.operators.scoring import TokenSummer, word_scores
-from postlytics.plans.joins import broadcast_if_small
+from postlytics.plans.joins import broadcast_if_small, fits_broadcast
 from postlytics.plans.scratch import cached, materialize, materialize_measured
 from postlytics.plans.shapes import first_per_group
 from postlytics.schemas import POST
@@ -56,7 +56,10 @@ class DistinctPosts(LiveTable):
             self._table.append(posts, load)
             return
         with cached(posts):
-            seen = self._table.read(self._table.partitions_of(posts), without_load=load)
+            ids = posts.select("id")
+            seen = self._table.read(self._table.partitions_of(ids), without_load=load).select("id")
+            if fits_broadcast(ids):
+                seen = seen.join(F.broadcast(ids), "id", "left_semi")
             self._table.append(posts.join(seen, "id", "left_anti"), load)
 
     def read(self) -> DataFrame:

@@ -93,13 +93,13 @@ class CurrentPosts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, f"{POST}, action string", by_id_range())
+        self.table = StoredTable(spark, path, f"{POST}, action string", by_id_range(), clustered=True)
 
     def create(self, posts: DataFrame) -> None:
         """Start from the delivery of each post that has the highest counters."""
         order = [F.desc(name) for name in ("retweet_count", "user.followers_count", "user.screen_name", "text")]
         greatest = first_per_group(posts.where(F.col("id").isNotNull()), ["id"], order)
-        self.table.create(greatest.withColumn("action", F.lit("kept")), "first-content")
+        self.table.create(by_id_range().cluster(greatest).withColumn("action", F.lit("kept")), "first-content")
 
     def merge_feed(self, feed: DataFrame, load: str) -> None:
         """Let the last line of each id in the feed replace its stored row whole, or be inserted."""

@@ -46,6 +46,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from folding a small shuffle into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Send every size check down the path for large tables, and leave most keys out of the hot list."""

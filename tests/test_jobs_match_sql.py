@@ -16,10 +16,11 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 # These replace tables of the same database, so they take turns.
 SHARING_A_DATABASE = dict.fromkeys(["build_word_table", "load_lexicon", "publish_views"], Lock())
 
-WITH_A_SIZE_CHECK = [
+DIFFERENT_AT_SCALE = [
     "approx_frequent_unrated_words",
     "apply_delete_notices",
     "attach_author_sentiment",
+    "author_location_history",
     "capture_stream",
     "country_sentiment_full_names",
     "lexicon_accuracy",
@@ -59,6 +60,6 @@ class TestEveryJob:
         comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", WITH_A_SIZE_CHECK)
-def test_the_plan_for_large_lists_gives_the_same_result(spark, awkward_dir, nothing_is_small, name):
+@pytest.mark.parametrize("name", DIFFERENT_AT_SCALE)
+def test_the_plan_for_large_inputs_gives_the_same_result(spark, awkward_dir, nothing_is_small, many_partitions, name):
     compare(spark, name, awkward_dir)

@@ -162,27 +162,25 @@ def test_every_distinct_author_size_gets_a_segment_while_there_are_enough(spark,
     assert len({segment for _, _, segment in rows}) == len(sizes)
 
 
-def test_topics_recover_planted_themes(spark):
+def test_topics_recover_planted_themes_and_ignore_viral_posts(spark):
     rng = random.Random(5)
-    themes = {name: [f"{name}{number}" for number in range(12)] for name in ("goal", "rain", "food")}
+    sizes = {"goal": 200, "rain": 190, "food": 180, "song": 170, "seat": 160, "tram": 150, "flag": 140, "card": 130}
+    moods = {"goal": ("🎉", 3), "rain": ("💔", -3)}
     filler = [f"filler{number}" for number in range(200)]
 
-    def about(name, mood):
-        return " ".join(["RT @fan: the", *rng.sample(themes[name], 3), *rng.sample(filler, 3), mood, "#Everywhere"])
+    def about(theme):
+        own = rng.sample([f"{theme}{number}" for number in range(6)], 3)
+        return " ".join(["RT @fan: the", *own, *rng.sample(filler, 2), moods.get(theme, [""])[0], "#Everywhere"])
 
-    texts = [about(name, mood) for name, mood, n in (("goal", "🎉", 140), ("rain", "💔", 120), ("food", "", 100)) for _ in range(n)]
-    posts = [post(text=text) for text in [*texts, "#only #tags https://here.example"]]
-    scored = score_posts(clean(spark, posts), frame(spark, "lexicon", [("🎉", 3), ("💔", -3)]))
-    rows = rows_of(topics.post_topics(scored, k=3).orderBy(F.asc_nulls_last("topic")))
+    texts = [about(theme) for theme, size in sizes.items() for _ in range(size)]
+    texts += ["#only #tags https://here.example", *["one much shared joke today"] * 99]
+    scored = score_posts(clean(spark, [post(text=text) for text in texts]), frame(spark, "lexicon", moods.values()))
+    *found, rest = rows_of(topics.post_topics(scored))
 
-    assert [(topic, n_posts, rating) for topic, _, n_posts, _, rating in rows] == [
-        (1, 140, 3.0),
-        (2, 120, -3.0),
-        (3, 100, None),
-        (None, 1, None),
-    ]
-    for (_, top_words, *_), words in zip(rows, themes.values(), strict=False):
-        assert set(top_words.split()) <= set(words)
+    assert rest == (None, None, 100, 100 / len(texts), None)
+    for (topic, top_words, n_posts, _, rating), (theme, size) in zip(found, sizes.items(), strict=True):
+        assert top_words.startswith(topic) and set(top_words.split()) == {f"{theme}{number}" for number in range(6)}
+        assert (n_posts, rating) == (size, moods.get(theme, [None, None])[1])
 
 
 def test_topics_account_for_every_clean_post(spark, awkward_dir):
