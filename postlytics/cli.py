@@ -11,6 +11,8 @@ from postlytics.session import build_session
 from postlytics.workflows.analysis import run_analysis
 from postlytics.workflows.reporting import country_report
 
+_RAW_FILE_COMMANDS = {"analyse_files": run_analysis, "country_report_from_files": country_report}
+
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
     """Offer a function as a command. Its text parameters become arguments, or options if they have a default."""
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     parser = argparse.ArgumentParser("postlytics", description="Social-post analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in ({"analyse_files": run_analysis, "country_report_from_files": country_report} | all_jobs()).items():
+    for name, job in (_RAW_FILE_COMMANDS | all_jobs()).items():
         _add_command(commands, name, job)
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))

@@ -26,7 +26,8 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         raise ValueError("steps must be at least 1")
     shares = materialize(_link_shares(links).withColumn("share", damping * F.col("share")), "link-shares")
     ends = shares.select(F.col("dst").alias("src"), "share").unionByName(shares.select("src"), allowMissingColumns=True)
-    accounts, size = materialize_measured(ends.groupBy("src").agg(F.sum("share").alias("flow")), "accounts", n=F.count("*"))
+    first_hop = ends.groupBy("src").agg(F.sum("share").alias("flow"))
+    accounts, size = materialize_measured(first_hop, "accounts", n=F.count("*"))
     if not size["n"]:
         return accounts.toDF("screen_name", "influence")
 
@@ -47,7 +48,8 @@ def _flows(receivers: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     hop, share = F.col("hop"), F.col("share")
     # A link from each account to itself, without a share, carries its earlier flows through the join.
     loops = receivers.select("src", F.col("src").alias("dst"))
-    relays = materialize(shares.join(receivers, "src", "left_semi").unionByName(loops, allowMissingColumns=True), "relays")
+    onward = shares.join(receivers, "src", "left_semi")
+    relays = materialize(onward.unionByName(loops, allowMissingColumns=True), "relays")
     parts = [receivers.withColumn("hop", F.lit(1))]
     for first in range(1, steps, _HOPS_PER_PLAN):
         flows = parts[-1].where(hop == first)

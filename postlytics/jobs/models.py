@@ -1,4 +1,7 @@
-"""Jobs that fit a model. The classifiers store theirs in ``output_dir/model`` and its test in ``output_dir/metrics``."""
+"""Jobs that learn from the posts.
+
+The classifiers store their model in ``output_dir/model`` and its held-out quality in ``output_dir/metrics``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

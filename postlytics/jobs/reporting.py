@@ -73,13 +73,16 @@ def publish_views(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return views.published_row_counts(spark, DEFAULT_DATABASE)
 
 
+_ROW_COUNTS = [f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in views.PUBLISHED_NAMES]
+
 PUBLISH_VIEWS_SQL = f"""
 WITH {sql.RATINGS}, {sql.RANKINGS}, {sql.POLARITY},
 raw_posts AS (FROM posts), flat_posts AS (FROM flat), remove_spam AS (FROM flat WHERE {sql.IS_NO_SPAM}),
 clean_posts AS (FROM clean), split_words AS (FROM clean), extract_client AS (FROM clean),
 post_words AS (FROM tokens), rate_words AS (FROM tokens JOIN lexicon USING (word)),
 author_sentiment AS (FROM authors), location_sentiment AS (FROM locations)
-""" + " UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in views.PUBLISHED_NAMES)
+{" UNION ALL ".join(_ROW_COUNTS)}
+"""
 
 
 def chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

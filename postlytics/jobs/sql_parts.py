@@ -18,7 +18,7 @@ def last_token_of(location: str) -> str:
 
 def polarity_of(rating: str) -> str:
     """The label of a rating's sign."""
-    return f"CASE sign({rating}) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral' ELSE 'unscored' END"
+    return f"coalesce(['negative', 'neutral', 'positive'][sign({rating}) + 2], 'unscored')"
 
 
 def json_value_at(path: str, sql_type: str) -> str:
@@ -123,7 +123,8 @@ def ratings_under(lexicon: str) -> str:
     """``authors`` and ``locations`` with their ratings, from ``clean`` and the named word list."""
     return f"""{TOKENS},
 authors AS (SELECT screen_name, avg(rating) AS rating FROM tokens JOIN {lexicon} USING (word) GROUP BY screen_name),
-locations AS (SELECT location, avg(rating) AS rating FROM clean LEFT JOIN authors USING (screen_name) GROUP BY location)"""
+locations AS (
+    SELECT location, avg(rating) AS rating FROM clean LEFT JOIN authors USING (screen_name) GROUP BY location)"""
 
 
 RATINGS = f"{CLEAN}, {ratings_under('lexicon')}"

@@ -17,7 +17,8 @@ SENTIMENT_TIMELINE_SQL = f"""
 WITH {sql.SCORED},
 dated AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, created) AS window_start FROM scored),
 calendar AS (
-    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start FROM dated),
+    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start
+    FROM dated),
 quarters AS (
     SELECT window_start, count(row_no) AS n_posts, coalesce(sum(n_matches), 0)::BIGINT AS n_matches,
            sum(total_rating) AS total

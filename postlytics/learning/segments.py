@@ -18,8 +18,9 @@ def author_segments(flat: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """
     highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in _PROFILE_COUNTS)
     logs = {name: F.log1p(name) for name in ("n_posts", *_PROFILE_COUNTS)}
+    named = flat.where(F.col("screen_name").isNotNull())
     authors, moments = materialize_measured(
-        flat.where(F.col("screen_name").isNotNull()).groupBy("screen_name").agg(F.count("*").alias("n_posts"), *highest),
+        named.groupBy("screen_name").agg(F.count("*").alias("n_posts"), *highest),
         "author-sizes",
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for name, value in logs.items()},
@@ -47,4 +48,5 @@ def _split_off(assigned: DataFrame, unused: int) -> DataFrame:
     donor = ranges.where(F.col("low") != F.col("high")).orderBy("segment").first()
     if donor is None:
         return assigned
-    return assigned.withColumn("segment", F.when(F.col("point") == F.lit(donor["high"]), unused).otherwise(F.col("segment")))
+    is_extreme = F.col("point") == F.lit(donor["high"])
+    return assigned.withColumn("segment", F.when(is_extreme, unused).otherwise(F.col("segment")))

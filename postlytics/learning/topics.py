@@ -64,7 +64,8 @@ def _associations(texts: DataFrame) -> DataFrame:
     position, weight = F.col("position"), F.col("weight")
     placed = texts.select("words", F.posexplode("words").alias("position", "word"))
     n_partners = F.least(position, F.lit(REACH)) + F.least(F.array_size("words") - position - 1, F.lit(REACH))
-    totals, overall = materialize_measured(placed.groupBy("word").agg(F.sum(n_partners).alias("n")), "words", n=F.sum("n"))
+    totals = placed.groupBy("word").agg(F.sum(n_partners).alias("n")).where(F.col("n") >= MIN_MEETINGS)
+    totals, overall = materialize_measured(totals, "word-totals", n=F.sum("n"))
     n_meetings = overall["n"] or 1
     pairs = (
         placed.select("word", F.explode(F.slice("words", position + 2, REACH)).alias("other"))
@@ -75,8 +76,8 @@ def _associations(texts: DataFrame) -> DataFrame:
     by_chance = F.col("src_total") / n_meetings * F.col("dst_total")
     evidence = weight * F.log(weight / by_chance) - weight + by_chance
     return (
-        pairs.join(totals.where("n > 0").toDF("src", "src_total"), "src")
-        .join(totals.where("n > 0").toDF("dst", "dst_total"), "dst")
+        pairs.join(totals.toDF("src", "src_total"), "src")
+        .join(totals.toDF("dst", "dst_total"), "dst")
         .where((weight >= MIN_LIFT * by_chance) & (evidence >= MIN_EVIDENCE))
     )
 

@@ -32,7 +32,8 @@ class PhraseMatcher:
     def keep_matching(self, posts: DataFrame) -> DataFrame:
         """The posts that some phrase fits, each once and unchanged."""
         matches = F.exists("_entries", lambda candidates: F.exists(candidates, _fits))
-        return with_column_once(self._with_candidates(posts), "_matches", matches).where("_matches").select(posts.columns)
+        judged = with_column_once(self._with_candidates(posts), "_matches", matches)
+        return judged.where("_matches").select(posts.columns)
 
     def _with_candidates(self, posts: DataFrame) -> DataFrame:
         worded = posts.withColumn("_words", words(F.coalesce("text", F.lit(""))))

@@ -40,16 +40,16 @@ def left_join_skewed(rows: DataFrame, table: DataFrame, key: str, weight: str) -
 
     ``table[weight]`` says how many rows each key has. The ``HOT_KEYS`` heaviest keys are answered
     by a broadcast of that fixed size, so no other key has more than one in ``HOT_KEYS`` of the rows.
-    Answered rows and rows with a null key cross the shuffle join under the number of their input
-    partition, which spreads them as evenly as they came and is the same when a task is retried.
+    Answered rows and rows with a null key cross the shuffle join under a salt that matches nothing. It
+    is a hash of the row and its input partition, so it spreads even identical rows and survives a retry.
     """
     values = [name for name in table.columns if name not in (key, weight)]
     hot = table.orderBy(F.desc(weight), key).limit(HOT_KEYS).select(key, F.struct(*values).alias("_hot"))
     by_key = F.concat(F.lit("key "), F.col(key).cast("string"))
-    by_partition = F.concat(F.lit("partition "), F.spark_partition_id().cast("string"))
+    salt = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
     return (
         rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_route", F.coalesce(F.when(F.col("_hot").isNull(), by_key), by_partition))
+        .withColumn("_route", F.coalesce(F.when(F.col("_hot").isNull(), by_key), salt))
         .join(table.select(by_key.alias("_route"), F.struct(*values).alias("_cold")), "_route", "left")
         .select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
     )

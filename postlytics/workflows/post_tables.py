@@ -126,4 +126,5 @@ def apply_delete_notices(table: StoredTable, feed: DataFrame, load: str) -> None
     """
     with scratch_scope():
         ids = materialize(deleted_ids(feed), "deleted-ids")
-        table.rewrite(table.partitions_of(ids), load, lambda rows: rows.join(broadcast_if_small(ids), "id", "left_anti"))
+        ranges = table.partitions_of(ids)
+        table.rewrite(ranges, load, lambda rows: rows.join(broadcast_if_small(ids), "id", "left_anti"))

@@ -24,8 +24,8 @@ def chart_series(spark: SparkSession, reports_dir: str, countries: DataFrame) ->
         return read_report(spark, reports_dir, name)
 
     def points(chart: str, rows: DataFrame, value: str, order: Column) -> DataFrame:
-        label = F.col(rows.columns[0]).alias("label")
-        return rows.select(F.lit(chart).alias("chart"), label, F.col(value).cast("double").alias("value"), order.alias("order"))
+        columns = (F.lit(chart), rows.columns[0], F.col(value).cast("double"), order)
+        return rows.select(*columns).toDF("chart", "label", "value", "order")
 
     polarity_order = F.array_position(F.lit(list(POLARITIES)), F.col("sentiment"))
     charts = [

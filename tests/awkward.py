@@ -6,7 +6,7 @@ Everything here is made up for the tests, and the broken lines are broken on pur
 import json
 import random
 
-from tests.builders import feed_rows, post
+from tests.builders import delete_notice, feed_rows, post
 
 AUTHORS = ["ticker"] * 8 + ["ann", "Ann", "bob", "cy", "dee", "eve", "zoë", "😀", "￮", "", " ", "\\N", "a,b", None]
 PLACES = [
@@ -44,6 +44,7 @@ ODD_LINES = [
     *('{"delete":{"status":{"id":"20"}}}', '{"delete":{"status":{"id":21.0}}}', '{"Delete":{"status":{"id":22}}}'),
     *('{"d\\u0065lete":{"status":{"id":23}}}', '{"delete":{"status":{"id":24}}', '{"delete":{"status":{"id":-5}}}'),
 ]
+PHRASES = [" Cup Final", "final-cup", "striker", "striker", "STRIKER ", "café", "cafe", "", "!!", "2025"]
 MESSAGES = ["Win a FREE cup, not good enough?", "win a free  cup,\tnot good enough? ", "the ticker says good good goal"]
 
 
@@ -85,7 +86,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     rng = random.Random(seed)
     posts = [_random_post(rng) for _ in range(1200)]
     posts += rng.choices(posts, k=100)
-    notices = [{"delete": {"status": {"id": known["id"]}}} for known in rng.choices(posts, k=40)]
+    notices = [delete_notice(known["id"]) for known in rng.choices(posts, k=40)]
     delivered = [_random_post(rng) for _ in range(400)] + rng.choices(posts, k=50) + notices
     lines = [json.dumps(item, ensure_ascii=rng.random() < 0.5) for item in delivered] + ODD_LINES * 2
     rng.shuffle(lines)
@@ -117,5 +118,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             *("Aland", "ALAND", " South Aland\t", "Far South Aland", "Bérvia ", "Free Ports of the Coast", "", " "),
             "Old Free Ports of the Coast",
         ],
-        "tracked_phrases": [" Cup Final", "final-cup", "striker", "striker", "STRIKER ", "café", "cafe", "", "!!", "2025"],
+        "tracked_phrases": PHRASES,
     }

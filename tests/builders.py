@@ -69,6 +69,11 @@ def post(
     }
 
 
+def delete_notice(id) -> dict:
+    """The feed's message that a post was deleted."""
+    return {"delete": {"status": {"id": id}}}
+
+
 def feed_rows(lines, first_line_id: int = 1, spacing: float = 1) -> list[tuple]:
     """Rows of ``feed_lines`` for raw lines and for posts, which arrive ``spacing`` seconds apart."""
     return [

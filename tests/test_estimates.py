@@ -16,14 +16,16 @@ from tests.comparing import rows_of, run_sql
 
 def crowd(spark, first, last, **fields):
     """One post by each of the authors numbered from ``first`` up to ``last``."""
-    numbered = frame(spark, "posts", [post(**fields)]).withColumn("n", F.explode(F.sequence(F.lit(first), F.lit(last - 1))))
+    numbers = F.explode(F.sequence(F.lit(first), F.lit(last - 1)))
+    numbered = frame(spark, "posts", [post(**fields)]).withColumn("n", numbers)
     named = F.col("user").withField("screen_name", F.format_string("fan%d", "n"))
     return numbered.repartition(4, "n").withColumn("user", named).drop("n")
 
 
 def test_hashtag_audiences_and_their_overlap(spark):
     nameless = frame(spark, "posts", [post(author=None, tags=["c", "d"])])
-    posts = flatten_posts(crowd(spark, 0, 60_000, tags=["a"]).union(crowd(spark, 40_000, 80_000, tags=["b"])).union(nameless))
+    fans = crowd(spark, 0, 60_000, tags=["a"]).union(crowd(spark, 40_000, 80_000, tags=["b"]))
+    posts = flatten_posts(fans.union(nameless))
 
     authors = dict(rows_of(audience.hashtag_authors(posts).drop("countht")))
     assert authors == pytest.approx({"a": 60_000, "b": 40_000, "c": 0, "d": 0}, rel=0.04)
@@ -58,9 +60,9 @@ def test_quantiles_are_within_a_tenth_of_a_percentile(spark, request, folder):
     )
     values = {name: sorted(row[n] for row in posts if row[n] is not None) for n, name in enumerate(measures)}
     rows = rows_of(cleaning.approx_profile_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [
-        (name, percentile, len(known)) for name, known in values.items() if known for percentile in (1, 5, 25, 50, 75, 95, 99)
-    ]
+    percentiles = (1, 5, 25, 50, 75, 95, 99)
+    counted = [(name, percentile, len(known)) for name, known in values.items() if known for percentile in percentiles]
+    assert [row[:3] for row in rows] == counted
     for name, percentile, n, value in rows:
         below, at_or_below = bisect_left(values[name], value), bisect_right(values[name], value)
         assert below < at_or_below

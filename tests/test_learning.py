@@ -34,7 +34,8 @@ def test_polarity_beats_guessing_on_held_out_posts(spark, sample_dir, tmp_path):
     assert all(1 / 3 <= confidence <= 1 for _, _, confidence in rows)
 
     predicted = {id: label for id, label, _ in rows}
-    labelled = [(id, label, fold) for id, text, label, _, fold in fetch(LABELLED, sample_dir) if label and text is not None]
+    labelled = fetch(LABELLED, sample_dir)
+    labelled = [(id, label, fold) for id, text, label, _, fold in labelled if label and text is not None]
     (guess, _), *_ = Counter(label for _, label, fold in labelled if fold == "train").most_common()
     held_out = [(id, label) for id, label, fold in labelled if fold == "test"]
     accuracy = np.mean([predicted[id] == label for id, label in held_out])
@@ -44,7 +45,8 @@ def test_polarity_beats_guessing_on_held_out_posts(spark, sample_dir, tmp_path):
 
 def test_spam_outscores_genuine_held_out_posts(spark, sample_dir, tmp_path):
     rows = rows_of(models.learn_spam_filter(spark, sample_dir, str(tmp_path)))
-    assert sorted(row[:1] for row in rows) == sorted(fetch("SELECT DISTINCT id FROM posts WHERE id IS NOT NULL", sample_dir))
+    ids = fetch("SELECT DISTINCT id FROM posts WHERE id IS NOT NULL", sample_dir)
+    assert sorted(row[:1] for row in rows) == sorted(ids)
     assert all(0 <= score <= 1 and is_spam == (score >= 0.5) for _, score, is_spam in rows)
 
     score = {id: value for id, value, _ in rows}

@@ -54,8 +54,9 @@ class TestEveryStreamingJob:
     @classmethod
     def runs(cls, request, spark, tmp_path_factory):
         selected = [item.callspec.params["job"] for item in request.session.items if item.cls is cls]
+        folder = tmp_path_factory.mktemp("live")
         with ThreadPoolExecutor(5) as pool:
-            yield {job: pool.submit(run_in_three_parts, spark, job, tmp_path_factory.mktemp("live")) for job in selected}
+            yield {job: pool.submit(run_in_three_parts, spark, job, folder / job.__name__) for job in selected}
 
     @pytest.mark.parametrize("job", STREAMING_JOBS)
     def test_is_current_after_each_restart_and_replay(self, runs, job):

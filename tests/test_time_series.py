@@ -56,7 +56,7 @@ def test_a_spike_needs_three_times_the_recent_mean(spark):
 
 
 def test_location_runs_are_numbered_across_and_within_chunks(spark, many_partitions):
-    places = ["A", "A", "B", None, "", "A", "A", "A", "C", "A", "B", "B", *["B"] * 7, "A", None, None, None, None, "A"] * 3
+    places = ["A", "A", "B", None, "", "A", "A", "A", "C", "A", *["B"] * 9, "A", *[None] * 4, "A"] * 3
     history = authors.location_history(flat(spark, [post(at=10 * n, location=place) for n, place in enumerate(places)]))
     runs = [(place, [n for n, _ in run]) for place, run in groupby(enumerate(places), key=lambda item: item[1])]
     ends = [*(moment(10 * members[0]) for _, members in runs[1:]), None]

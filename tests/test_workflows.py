@@ -13,7 +13,7 @@ from postlytics.schemas import POST
 from postlytics.sources.reports import REPORT_SCHEMAS
 from postlytics.sources.tables import table_path
 from postlytics.workflows import author_tables, post_tables, views
-from tests.builders import add_file, feed_rows, frame, moment, post, write_tables
+from tests.builders import add_file, delete_notice, feed_rows, frame, moment, post, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
 DAY = 86_400
@@ -90,8 +90,8 @@ def test_the_archive_takes_a_grown_feed_again_and_files_late_posts_under_their_o
 )
 def test_two_feeds_and_a_repeat_equal_one_run_over_both_without_the_old_posts(spark, tmp_path, job):
     posts = [post(1, text="a good start", at=50), post(2, "ann", "bad bad luck"), post(3), post(None)]
-    first = feed_rows([post(1, text="bad finish now", location="Moved", at=90), post(4), {"delete": {"status": {"id": 2}}}])
-    second = feed_rows([post(4, "ann", "good after all", at=-5), {"delete": {"status": {"id": 3}}}], first_line_id=9)
+    first = feed_rows([post(1, text="bad finish now", location="Moved", at=90), post(4), delete_notice(2)])
+    second = feed_rows([post(4, "ann", "good after all", at=-5), delete_notice(3)], first_line_id=9)
     lexicon = [("good", 2), ("bad", -3)]
 
     job(spark, write_tables(tmp_path / "first", posts=posts, feed_lines=first, lexicon=lexicon), f"{tmp_path}/out")
