@@ -14,7 +14,8 @@ _HOPS_PER_PLAN = 5
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked account's ``influence`` after ``steps`` simultaneous updates. The values add up to 1.
 
-    Repeated links weigh more, and an account without outgoing links spreads its value over all accounts.
+    ``links`` join different accounts. Repeated links weigh more, and an account without outgoing links
+    spreads its value over all accounts.
 
     Every update hands all accounts the same base amount, which then travels one link per update. So
     an account's value is a sum over ``hop``: the base of that many updates ago, times the ``flow``
@@ -45,22 +46,28 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 
 def _flows(receivers: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
     """The ``flow`` that reaches each account ``src`` in each ``hop`` up to ``steps``, given that of the first."""
-    hop, share = F.col("hop"), F.col("share")
-    # A link from each account to itself, without a share, carries its earlier flows through the join.
-    loops = receivers.select("src", F.col("src").alias("dst"))
-    onward = shares.join(receivers, "src", "left_semi")
-    relays = materialize(onward.unionByName(loops, allowMissingColumns=True), "relays")
+    # Flows of age 0, the latest, move on along the links. A loop at each account keeps all flows and ages them.
+    onward = shares.join(receivers, "src", "left_semi").withColumn("is_latest", F.lit(True))
+    loops = receivers.select(
+        "src", F.col("src").alias("dst"), F.lit(1.0).alias("share"), F.explode(F.lit([True, False])).alias("is_latest")
+    )
+    relays = materialize(onward.unionByName(loops), "relays")
+    age = F.col("age")
+    next_age = F.when(F.col("src") == F.col("dst"), age + 1).otherwise(0)
+
     parts = [receivers.withColumn("hop", F.lit(1))]
     for first in range(1, steps, _HOPS_PER_PLAN):
-        flows = parts[-1].where(hop == first)
-        for latest in range(first, min(first + _HOPS_PER_PLAN, steps)):
+        last = min(first + _HOPS_PER_PLAN, steps)
+        flows = parts[-1].where(F.col("hop") == first).withColumn("age", first - F.col("hop"))
+        for _ in range(first, last):
             flows = (
-                flows.join(relays, "src")
-                .where(share.isNull() | (hop == latest))
-                .groupBy(F.col("dst").alias("src"), (hop + share.isNotNull().cast("int")).alias("hop"))
-                .agg(F.sum(F.col("flow") * F.coalesce(share, F.lit(1.0))).alias("flow"))
+                flows.withColumn("is_latest", age == 0)
+                .join(relays, ["src", "is_latest"])
+                .groupBy(F.col("dst").alias("src"), next_age.alias("age"))
+                .agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))
             )
-        parts.append(materialize(flows, "flows").where(hop > first))
+        flows = flows.select("src", (last - age).alias("hop"), "flow").where(F.col("hop") > first)
+        parts.append(materialize(flows, "flows"))
     return union_all(parts)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.text import has_ascii_letter_or_digit
 from postlytics.operators.cleaning import DEFAULT_RULES
 from postlytics.plans.scratch import materialize_measured, scratch_scope
+from postlytics.plans.shapes import with_column_once
 
 THRESHOLD = 0.5
 # The weight of the squared coefficients against the summed log loss; it matters less as labels grow.
@@ -39,9 +40,10 @@ def _measures() -> dict[str, Column]:
 
 
 def post_measures(flat: DataFrame) -> DataFrame:
-    """One row of numbers, none of them null, for each post ``id``, taken from one of its deliveries."""
-    measured = flat.select("id", *(value.alias(name) for name, value in _measures().items()))
-    return measured.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    """One row of numbers, none of them null, for each post ``id``, always from the same one of its deliveries."""
+    measures = F.struct(*(value.alias(name) for name, value in _measures().items()))
+    measured = with_column_once(flat.where(F.col("id").isNotNull()), "measures", measures)
+    return measured.groupBy("id").agg(F.min("measures").alias("measures")).select("id", "measures.*")
 
 
 def _with_features(measures: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.types import BinaryType, StringType
 from postlytics.plans.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-HOT_KEYS = 10_000
+HOT_KEYS = 2_000
+MIN_HOT_ROWS = 1_000
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -38,13 +39,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def left_join_skewed(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, to rows in which a few keys may dominate.
 
-    ``table[weight]`` says how many rows each key has. The ``HOT_KEYS`` heaviest keys are answered
-    by a broadcast of that fixed size, so no other key has more than one in ``HOT_KEYS`` of the rows.
+    ``table[weight]`` says how many rows each key has. Of the keys with ``MIN_HOT_ROWS``, the ``HOT_KEYS``
+    heaviest are answered by a broadcast of that fixed size, so no key is left with a large share of the rows.
     Answered rows and rows with a null key cross the shuffle join under a salt that matches nothing. It
     is a hash of the row and its input partition, so it spreads even identical rows and survives a retry.
     """
     values = [name for name in table.columns if name not in (key, weight)]
-    hot = table.orderBy(F.desc(weight), key).limit(HOT_KEYS).select(key, F.struct(*values).alias("_hot"))
+    heaviest = table.where(F.col(weight) >= MIN_HOT_ROWS).orderBy(F.desc(weight), key).limit(HOT_KEYS)
+    hot = heaviest.select(key, F.struct(*values).alias("_hot"))
     by_key = F.concat(F.lit("key "), F.col(key).cast("string"))
     salt = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
     return (

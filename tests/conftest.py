@@ -56,9 +56,10 @@ def many_partitions(spark):
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    """Send every size check down the path for large tables, and leave most keys out of the hot list."""
+    """Send every size check down the path for large tables, and treat the two heaviest keys as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
