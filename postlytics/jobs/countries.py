@@ -23,13 +23,14 @@ def country_sentiment_full_names(spark: SparkSession, data_dir: str) -> DataFram
     return countries.country_sentiment(locations, read_countries(spark, data_dir), match="suffix")
 
 
+_FULL_NAME = f"""(
+    SELECT arg_max(country, length(country)) FROM countries
+    WHERE ends_with(' ' || {sql.place_of("location")}, ' ' || country) AND len(string_split(country, ' ')) <= 5)"""
+
 COUNTRY_SENTIMENT_FULL_NAMES_SQL = f"""
-WITH {sql.RATINGS}, {sql.COUNTRIES},
-placed AS (
-    SELECT rating, arg_max(country, length(country)) AS country
-    FROM locations JOIN countries ON ends_with(' ' || {sql.place_of("location")}, ' ' || country)
-    WHERE len(string_split(country, ' ')) <= 5 GROUP BY location, rating)
-SELECT country AS location, avg(rating) AS sentiment FROM placed GROUP BY country
+WITH {sql.RATINGS}, {sql.COUNTRIES}
+SELECT name AS location, avg(rating) AS sentiment
+FROM (SELECT rating, {_FULL_NAME} AS name FROM locations) WHERE name IS NOT NULL GROUP BY name
 """
 
 
@@ -47,6 +48,25 @@ FROM (
 """
 
 
+def infer_town_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries for the locations that name only a town, which the country reports otherwise leave out."""
+    return countries.infer_town_countries(read_flat(spark, data_dir), read_countries(spark, data_dir))
+
+
+INFER_TOWN_COUNTRIES_SQL = f"""
+WITH {sql.FLAT}, {sql.COUNTRIES},
+places AS (
+    SELECT location, {_FULL_NAME} AS country, {sql.place_of("string_split(location, ',')[1]")} AS town, n_posts
+    FROM (SELECT location, count(*) AS n_posts FROM flat GROUP BY location) WHERE town <> ''),
+votes AS (
+    SELECT town, country, count(DISTINCT screen_name) AS n_authors FROM flat JOIN places USING (location)
+    WHERE country IS NOT NULL AND screen_name IS NOT NULL AND contains(location, ',') GROUP BY ALL),
+towns AS (SELECT *, n_authors / sum(n_authors) OVER (PARTITION BY town) AS agreement FROM votes)
+SELECT location, towns.country, n_posts, n_authors, agreement
+FROM places JOIN towns USING (town) WHERE places.country IS NULL AND agreement >= 0.8
+"""
+
+
 def top_hashtags_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags of each country."""
     return countries.top_hashtags_by_country(read_clean(spark, data_dir), read_countries(spark, data_dir))

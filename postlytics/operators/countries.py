@@ -6,7 +6,7 @@ returns it.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.scores import pooled_rating, score_sums
@@ -16,7 +16,8 @@ from postlytics.operators.cleaning import with_created
 from postlytics.operators.rankings import explode_hashtags
 from postlytics.plans.joins import broadcast_if_small
 from postlytics.plans.lookup import WordLookup
-from postlytics.plans.shapes import top_per_group, with_column_once
+from postlytics.plans.scratch import materialize
+from postlytics.plans.shapes import first_per_group, top_per_group, with_column_once
 
 Match = Literal["last_token", "suffix"]
 
@@ -57,6 +58,29 @@ def match_countries(flat: DataFrame, countries: DataFrame) -> DataFrame:
     return matched.select("location", "last_token", F.col("country").isNotNull().alias("is_country"), "n_posts")
 
 
+def infer_town_countries(flat: DataFrame, countries: DataFrame, min_agreement: float = 0.8) -> DataFrame:
+    """A ``country`` for locations that name a town alone, learnt from authors who write "Town, Country".
+
+    The town is what precedes the first comma. Each author votes once for each country that they give a
+    town. The leading country has ``n_authors`` votes, and is taken if their share, ``agreement``, is at
+    least ``min_agreement``, so that a name which many countries have stays unresolved.
+    """
+    uses = flat.where(F.col("location").isNotNull()).groupBy("location", "screen_name").agg(F.count("*").alias("n"))
+    uses = with_country(uses, countries, "suffix").withColumn("town", place_name(F.substring_index("location", ",", 1)))
+    uses = materialize(uses.where(F.col("town") != ""), "town-uses")
+    votes = (
+        uses.dropna(subset=["country", "screen_name"])
+        .where(F.col("location").contains(","))
+        .groupBy("town", "country")
+        .agg(F.count_distinct("screen_name").alias("n_authors"))
+        .withColumn("agreement", F.col("n_authors") / F.sum("n_authors").over(Window.partitionBy("town")))
+    )
+    towns = first_per_group(votes, ["town"], [F.desc("n_authors"), "country"])
+    unplaced = uses.where(F.col("country").isNull()).groupBy("location", "town").agg(F.sum("n").alias("n_posts"))
+    resolved = unplaced.join(towns.where(F.col("agreement") >= min_agreement), "town")
+    return resolved.select("location", "country", "n_posts", "n_authors", "agreement")
+
+
 def country_sentiment(locations: DataFrame, countries: DataFrame, match: Match = "last_token") -> DataFrame:
     """Roll a location report up to countries, sorted by name. Every row of the report weighs the same."""
     return (

@@ -46,8 +46,7 @@ def frequent_unrated_words(clean: DataFrame, lexicon: DataFrame, min_share: floa
         .where(F.col("n_matches").isNull())
         .select("word", "n_uses")
     )
-    counts, measured = materialize_measured(counts, "unrated-words", n_uses=F.sum("n_uses"))
-    return counts.where(F.try_divide("n_uses", F.lit(measured["n_uses"])) >= min_share)
+    return counts.where(F.col("n_uses") / counts.agg(F.sum("n_uses")).scalar() >= min_share)
 
 
 def lexicon_change_impact(clean: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.scores import mean_rating, score_sums
-from postlytics.functions.times import QUARTER_HOUR
+from postlytics.functions.times import DAY, QUARTER_HOUR, period_of, period_start, utc_day
 from postlytics.operators.authors import activity_bursts, merge_sessions
 from postlytics.operators.cleaning import clean_posts, flatten_posts
 from postlytics.operators.scoring import TokenSummer, word_scores
@@ -51,7 +51,7 @@ class AuthorSessions(LiveTable):
 
     Spark's session windows emit a session only once a watermark has closed it, and send all of an
     author's posts to one task. Here sessions are stored by the day on which they end, and a batch
-    merges itself into the days from its earliest post on.
+    merges itself into the days whose sessions it can reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = QUARTER_HOUR):
@@ -74,6 +74,14 @@ class AuthorSessions(LiveTable):
         return self._table.read()
 
     def _days_within_reach(self, bursts: DataFrame) -> set[str]:
-        earliest_end = F.timestamp_seconds(F.unix_seconds("first_at") - self._max_gap)
-        days = self._table.partitions_of(bursts.select(F.explode(F.array(earliest_end, "last_at")).alias("last_at")))
-        return days | {day for day in self._table.partitions() if days and day >= min(days)}
+        """The days that the bursts come near, and those on which sessions that run through them end."""
+        first, last = F.unix_seconds("first_at"), F.unix_seconds("last_at")
+        days = F.sequence(period_of(first - self._max_gap, DAY), period_of(last + self._max_gap, DAY))
+        midnights = F.transform(days, lambda day: period_start(day, DAY))
+        near = self._table.partitions_of(bursts.select(F.explode(midnights).alias("last_at")))
+        later = {day for day in self._table.partitions() if near and day > min(near)} - near
+        if not later:
+            return near
+        spanned = F.sequence(utc_day(first), utc_day(last)).cast("array<string>")
+        passing = self._table.read(later).where(F.arrays_overlap(spanned, F.lit(sorted(near))))
+        return near | self._table.partitions_of(passing)

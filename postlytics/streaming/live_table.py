@@ -38,7 +38,7 @@ class LiveTable(ABC):
     def __init__(self, folder: str):
         self._checkpoint_dir = f"{folder}/checkpoint"
 
-    def start(self, stream: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = "10 minutes") -> StreamingQuery:
         """Keep the result current, with one batch per ``interval``."""
         writer = for_each_load(self.prepare(stream), self.update).outputMode(self.output_mode)
         return start_query(writer, self._checkpoint_dir, interval)

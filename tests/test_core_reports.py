@@ -120,6 +120,15 @@ def test_a_location_averages_its_posts_and_a_country_its_locations(scored, count
     assert rows_of(countries.country_sentiment(locations, country_list, match="suffix")) == by_suffix
 
 
+def test_a_town_takes_the_country_that_its_authors_agree_on(spark, country_list):
+    agreeing = [post(author=name, location="Cape, South Coast") for name in "abcd"]
+    loud = [post(author="e", location="Cape, Aland")] * 9
+    disputed = [post(author="a", location="Port, Aland"), post(author="b", location="Port, Bervia")]
+    bare = [post(location=place) for place in (" cape ", " cape ", "Cape,somewhere", "Port", "Nowhere", "", None)]
+    resolved = countries.infer_town_countries(flat(spark, agreeing + loud + disputed + bare), country_list)
+    assert_rows(resolved, [(" cape ", "SOUTH COAST", 2, 4, 0.8), ("Cape,somewhere", "SOUTH COAST", 1, 4, 0.8)])
+
+
 def test_the_null_author_has_a_polarity_and_an_unmatched_one_has_none(scored):
     counts = sentiment.polarity_counts(sentiment.author_ratings(scored))
     assert rows_of(counts) == [(2, 1, 1)]

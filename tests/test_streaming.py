@@ -93,6 +93,18 @@ def test_a_late_post_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_rows(joined, [("zed", moment(-800), moment(800), 3, 0)])
 
 
+def test_a_late_post_reaches_a_session_that_ends_days_later_and_leaves_other_days_alone(spark, tmp_path):
+    day = 86_400
+    sessions = AuthorSessions(spark, str(tmp_path))
+    restless = [post(at=second) for second in range(0, 3 * day + 1, 900)]
+    sessions.update(frame(spark, "posts", [*restless, post(at=9 * day)]), "first")
+    untouched = sorted(tmp_path.glob("sessions/day=2025-07-03/*"))
+    sessions.update(frame(spark, "posts", [post(at=-900)]), "late")
+    last = ("zed", moment(9 * day), moment(9 * day), 1, 0)
+    assert_rows(sessions.read(), [("zed", moment(-900), moment(3 * day), len(restless) + 1, 0), last])
+    assert untouched and sorted(tmp_path.glob("sessions/day=2025-07-03/*")) == untouched
+
+
 def test_a_tag_from_outside_the_board_displaces_the_leader(spark, tmp_path):
     batches = [[post(tags=["a", "a", "a", "b", "b"])], [post(tags=["b", "b"])]]
     _, board = results_while_running(spark, HashtagLeaders(spark, f"{tmp_path}/out", k=1), tmp_path / "data", batches)
