@@ -8,27 +8,35 @@ from pyspark.sql import functions as F
 
 from postlytics.graphs.links import both_ways, mention_links
 from postlytics.operators.countries import keep_known_countries
-from postlytics.plans.scratch import materialize, scratch_folder, write_measured
+from postlytics.plans.scratch import IterationState, materialize, scratch_folder, write_measured
 from postlytics.plans.shapes import first_per_group
 
+_STEPS_BETWEEN_PRUNINGS = 6
+
 
 def spread(seeds: DataFrame, links: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Place accounts breadth first, until no more can be reached: ``screen_name``, ``value`` and ``step``.
 
     ``seeds`` are placed in step 0. In each later step, the links whose ``dst`` has just been placed are
     joined with that account's ``value``, and ``choose`` makes of them one ``src`` and ``value`` per account.
-    Each step adds its accounts to one folder, so nothing is written twice and the plan does not grow.
+    Each step adds its accounts to one folder, so none is written twice and the plan does not grow. Now
+    and then the links of placed accounts are dropped, which makes the long, thin end of the search cheap.
     """
     spark = links.sparkSession
     folder = scratch_folder(spark, "spread").path
-    seeds = seeds.toDF("dst", "value")
-    newest, size = write_measured(seeds, f"{folder}/step=0", n=F.count("*"))
-    for step in count(1):
-        placed = spark.read.schema(f"{seeds.schema.toDDL()}, step int").parquet(folder)
+    open_links = IterationState("open-links")
+    reached, recent = seeds.toDF("dst", "value"), []
+    for step in count():
+        recent.append(f"{folder}/step={step}")
+        newest, size = write_measured(reached, recent[-1], n=F.count("*"))
         if not size["n"]:
+            placed = spark.read.schema(f"{newest.schema.toDDL()}, step int").parquet(folder)
             return placed.withColumnRenamed("dst", "screen_name")
-        reached = choose(links.join(newest, "dst")).select(F.col("src").alias("dst"), "value")
-        newest, size = write_measured(reached.join(placed, "dst", "left_anti"), f"{folder}/step={step}", n=F.count("*"))
+        placed = spark.read.schema(newest.schema).parquet(*recent).select(F.col("dst").alias("src"))
+        if len(recent) == _STEPS_BETWEEN_PRUNINGS:
+            links, _ = open_links.save(links.join(placed, "src", "left_anti"))
+            recent = []
+        reached = choose(links.join(newest, "dst")).join(placed, "src", "left_anti").toDF("dst", "value")
 
 
 def distance_from_most_linked(links: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in _TYPED_POST_FIELDS)
     user_as_text = ", ".join(f"{name} string" for name in _TYPED_USER_FIELDS)
     # Any value can be read as text, so a field that has text but no typed value is mistyped.
-    written = F.when(F.col("has_misfit"), F.from_json("line", f"{as_text}, user struct<{user_as_text}>"))
+    written = F.when(F.col("is_flawed"), F.from_json("line", f"{as_text}, user struct<{user_as_text}>"))
     paths = [*_TYPED_POST_FIELDS, *(f"user.{name}" for name in _TYPED_USER_FIELDS)]
     mistyped = reduce(or_, (F.col(f"written.{path}").isNotNull() & F.col(f"parsed.{path}").isNull() for path in paths))
     kind = (
         F.when(is_blank("line"), "blank")
-        .when(~F.col("is_object"), "malformed")
+        .when(F.col("parsed").isNull(), "malformed")
         .when(F.col("parsed.delete").isNotNull() | F.col("parsed.limit").isNotNull(), "notice")
         .when(F.col("parsed.id").isNull(), "no_id")
         .when(mistyped, "mistyped")
@@ -47,7 +47,7 @@ def classify_lines(feed: DataFrame) -> DataFrame:
 def deleted_ids(feed: DataFrame) -> DataFrame:
     """The distinct ids that the feed's delete notices name."""
     # A key can be spelled with escapes, but only those of the form \u006x or \u007x give these letters.
-    suspects = feed.where(F.col("line").contains("delete") | F.col("line").rlike(r"\\u00[67]"))
+    suspects = feed.where(reduce(or_, map(F.col("line").contains, ("delete", r"\u006", r"\u007"))))
     notices = parse_objects(suspects, "`delete` struct<status: struct<id: bigint>>")
     return notices.select("parsed.delete.status.id").dropna().distinct()
 
@@ -64,7 +64,7 @@ def capture_health(feed: DataFrame, window: str = "10 minutes", late_after: int
     is_post = F.col("parsed.id").isNotNull()
     lines = parse_objects(feed, "id bigint, created_at string, `limit` variant").select(
         "received_at",
-        (~F.col("is_object") & ~is_blank("line")).alias("is_malformed"),
+        (F.col("parsed").isNull() & ~is_blank("line")).alias("is_malformed"),
         F.col("parsed.limit").isNotNull().alias("is_limit"),
         is_post.alias("is_post"),
         F.when(is_post, F.unix_seconds("received_at") - parse_created_at("parsed.created_at")).alias("lag"),

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlytics.schemas import INPUT_TABLES
 from postlytics.sources.folders import Folder
@@ -37,6 +38,15 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, schema: str) -> None:
+    """Give Parquet files a name in the catalog, in place of an earlier table of that name. No file is touched."""
+    table = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table, and replacing it would delete its files")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, Folder(spark, path).uri(), "parquet", StructType.fromDDL(schema))
+
+
 def save_table(rows: DataFrame, database: str, name: str, folder: str) -> DataFrame:
     """Store ``rows`` in ``folder/name`` as a catalog table, replacing an earlier one, and return the table."""
     spark = rows.sparkSession

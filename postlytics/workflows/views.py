@@ -1,13 +1,11 @@
 """The analysis as a database of named tables and views, for SQL users."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.operators.scoring import explode_words
 from postlytics.schemas import INPUT_TABLES
-from postlytics.sources.folders import Folder
-from postlytics.sources.tables import create_database, save_table
+from postlytics.sources.tables import create_database, register_table, save_table
 
 # A catalog keeps a view as SQL text, so these restate the operators. Tests hold the two equal.
 _POST_VIEWS = {
@@ -74,17 +72,15 @@ def publish_views(
     The Parquet posts and lexicon are registered where they lie. ``post_words`` is stored in
     ``tables_dir`` and is as of this call; all other names are views.
     """
+    db = f"`{database}`"
 
     def define(views: dict[str, str]) -> None:
         for name, query in views.items():
             spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {query.format(db=db, rules=rules)}")
 
     create_database(spark, database, tables_dir)
-    db = f"`{database}`"
-    for name, source, path in (("raw_posts", "posts", posts_path), ("lexicon", "lexicon", lexicon_path)):
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        schema = StructType.fromDDL(INPUT_TABLES[source])
-        spark.catalog.createTable(f"{db}.{name}", Folder(spark, path).uri(), "parquet", schema)
+    register_table(spark, database, "raw_posts", posts_path, INPUT_TABLES["posts"])
+    register_table(spark, database, "lexicon", lexicon_path, INPUT_TABLES["lexicon"])
     define(_POST_VIEWS)
     save_table(explode_words(spark.table(f"{db}.split_words")), database, "post_words", tables_dir)
     define(_WORD_VIEWS)

@@ -4,6 +4,7 @@ import pytest
 
 from postlytics.graphs import communities, components
 from postlytics.graphs.influence import page_rank
+from postlytics.graphs.spreading import distance_from_most_linked
 from postlytics.jobs import hashtags, networks
 from postlytics.jobs import sql_parts as sql
 from tests import brute_force
@@ -79,6 +80,12 @@ def test_a_long_chain_and_a_hub_take_few_steps(spark, nothing_is_small, monkeypa
     assert len(steps) <= 10
 
 
+def test_distances_along_a_chain_whose_links_also_point_back(spark):
+    outward = chain([f"n{number:02}" for number in range(15)])
+    links = [*outward, *((b, a) for a, b in outward), ("fan1", "n00"), ("fan2", "n00"), ("far", "away")]
+    assert_rows(distance_from_most_linked(frame(spark, LINKS, links)), brute_force.distances(links))
+
+
 def test_a_long_tail_leaves_the_core_and_a_bridge_stays(spark):
     tail = chain(["a", *(f"tail{number}" for number in range(40))])
     pairs = chain("abca") + chain("xyzx") + chain(["c", "bridge1", "bridge2", "x"]) + tail

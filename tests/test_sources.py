@@ -36,7 +36,8 @@ def test_exactly_the_lines_that_python_reads_as_an_object_are_objects(spark):
         return whole[:start] + rng.choice(["", "", *'{}[],:"\\ \t1-e', "NaN", "null", "[]", "{}", "\\q,"]) + whole[end:]
 
     lines = [*ODD_LINES, *(damaged() for _ in range(20_000))]
-    judged = rows_of(parse_objects(frame(spark, "line string", lines), POST).select("line", "is_object", "parsed.text"))
+    parsed = parse_objects(frame(spark, "line string", lines), POST)
+    judged = rows_of(parsed.selectExpr("line", "parsed IS NOT NULL", "parsed.text"))
     assert len(judged) == len(lines)
     for line, is_object, text in judged:
         expected = strictly_parsed(line)

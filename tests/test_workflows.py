@@ -54,6 +54,15 @@ def test_published_views_hold_what_the_jobs_return(spark, awkward_dir, empty_dir
     assert stored == {"raw_posts", "lexicon", "post_words"}
 
 
+def test_publishing_never_deletes_the_files_of_a_managed_table(spark, empty_dir, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.raw_posts")
+    posts, lexicon = table_path(empty_dir, "posts"), table_path(empty_dir, "lexicon")
+    with pytest.raises(ValueError, match="managed"):
+        views.publish_views(spark, posts, lexicon, "taken", str(tmp_path))
+    assert spark.table("taken.raw_posts").count() == 3
+
+
 def test_validation_stores_posts_and_quarantines_bad_lines(spark, tmp_path):
     lines = [post(1), post(2, followers="many"), '{"id":3,', '{"text":"no id"}', '{"limit":{"track":1}}', " "]
     validated = post_tables.ValidatedFeed(spark, str(tmp_path))
