@@ -60,7 +60,7 @@ def _random_post(rng: random.Random) -> dict:
     )
     text = " ".join(rng.choices(WORDS, k=rng.randint(2, 9))) if rng.random() < 0.7 else rng.choice(MESSAGES)
     made = post(
-        id=mostly(rng.randrange(600) + rng.choice((0, 0, 1 << 53, 1 << 60)), None, 23, -5),
+        id=mostly(rng.randrange(600) + rng.choice((0, 0, 1 << 53, (1 << 60) + (1 << 51))), None, 23, -5),
         author=rng.choice(AUTHORS),
         text=mostly(text, None, "", "0123456789", "0123456789😀", "!!! ??? ... !!!"),
         at=mostly(second, *ODD_TIMES),
