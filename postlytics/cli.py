@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 
 from postlytics.jobs.catalog import all_jobs
 from postlytics.session import build_session
-from postlytics.workflows.analysis import run_analysis
-from postlytics.workflows.reporting import country_report
-
-_RAW_FILE_COMMANDS = {"analyse_files": run_analysis, "country_report_from_files": country_report}
+from postlytics.workflows import analysis, reporting
+
+_RAW_FILE_COMMANDS = {
+    "capture_files": analysis.capture_files,
+    "analyse_files": analysis.run_analysis,
+    "chart_files": reporting.chart_series_from_files,
+    "roll_up_old_files": reporting.country_report,
+}
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:

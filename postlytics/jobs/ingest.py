@@ -10,6 +10,7 @@ from postlytics.sources.json_posts import scan_posts
 from postlytics.sources.tables import read_table, stream_table
 from postlytics.sources.text_files import read_lines
 from postlytics.streaming import capture
+from postlytics.workflows.analysis import run_capture
 from postlytics.workflows.post_tables import ValidatedFeed
 
 _IS_TRACKED = f"""EXISTS (
@@ -20,12 +21,11 @@ _IS_TRACKED = f"""EXISTS (
 def capture_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the feed lines that match a tracked phrase in rolling text files, and return all that have landed.
 
-    Another run on the same ``output_dir`` picks up the feed files that were added since.
+    This takes what has arrived and stops, and another run on the same ``output_dir`` resumes. Left
+    running, :func:`~postlytics.streaming.capture.capture` also rolls its files every ten minutes.
     """
-    folder = output_folder(spark, output_dir, "capture")
     feed, phrases = stream_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "tracked_phrases")
-    capture.capture(feed, phrases, f"{folder}/landing", f"{folder}/checkpoint", interval=None).awaitTermination()
-    return read_lines(spark, f"{folder}/landing")
+    return read_lines(spark, run_capture(feed, phrases, output_folder(spark, output_dir, "capture")))
 
 
 CAPTURED = f"json_type(doc, '$.text') = 'VARCHAR' AND {_IS_TRACKED}"

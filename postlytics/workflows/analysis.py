@@ -1,4 +1,4 @@
-"""The analysis run: from raw files to exported reports, and on to the country roll-up."""
+"""The main runs: from the feed to landed files, from those to exported reports, and on to the country roll-up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,30 @@ from postlytics.plans.shapes import union_all
 from postlytics.sources.json_posts import scan_posts
 from postlytics.sources.reports import REPORT_SCHEMAS, export_reports, read_report
 from postlytics.sources.tables import save_table
-from postlytics.sources.text_files import load_lexicon
+from postlytics.sources.text_files import load_lexicon, read_lines
 from postlytics.streaming.capture import capture
 
 
+def capture_files(
+    spark: SparkSession, incoming_dir: str, phrases_file: str, output_dir: str, interval: str | None = None
+) -> DataFrame:
+    """Capture the JSON line files that arrive in a folder, by the phrases in a file with one per line.
+
+    Matching lines land in ``output_dir/landing``. With an ``interval`` such as "600 seconds" this runs
+    until it is stopped. Without one it takes what has arrived and returns all lines landed so far.
+    """
+    feed = spark.readStream.text(incoming_dir).toDF("line")
+    phrases = read_lines(spark, phrases_file).toDF("phrase")
+    return read_lines(spark, run_capture(feed, phrases, output_dir, interval))
+
+
+def run_capture(feed: DataFrame, phrases: DataFrame, output_dir: str, interval: str | None = None) -> str:
+    """Start or resume the capture that keeps its files in ``output_dir``; at its end, return the landing folder."""
+    landing_dir = f"{output_dir}/landing"
+    capture(feed, phrases, landing_dir, f"{output_dir}/checkpoint", interval=interval).awaitTermination()
+    return landing_dir
+
+
 def run_analysis(
     spark: SparkSession,
     posts_dir: str,
@@ -93,8 +113,7 @@ def capture_to_country_report(
     the country roll-up of that export is returned. Another run on the same folder resumes the capture.
     """
     spark = feed.sparkSession
-    landing_dir, reports_dir = f"{output_dir}/landing", f"{output_dir}/reports"
-    capture(feed, phrases, landing_dir, f"{output_dir}/checkpoint", interval=None).awaitTermination()
+    landing_dir, reports_dir = run_capture(feed, phrases, output_dir), f"{output_dir}/reports"
     with scratch_scope():
         locations = sentiment.location_sentiment(score_posts(clean_posts(scan_posts(spark, landing_dir)), lexicon))
         export_reports(spark, {"location_sentiment": locations}, reports_dir)

@@ -38,6 +38,11 @@ def chart_series(spark: SparkSession, reports_dir: str, countries: DataFrame) ->
     return union_all(charts).select("chart", point.alias("point"), "label", "value")
 
 
+def chart_series_from_files(spark: SparkSession, reports_dir: str, country_file: str) -> DataFrame:
+    """The points of the seven charts, from a folder of exported reports and a file of country names."""
+    return chart_series(spark, reports_dir, load_countries(spark, country_file))
+
+
 def country_report(spark: SparkSession, unquoted_reports_dir: str, country_file: str) -> DataFrame:
     """Roll a folder of unquoted location reports up to countries. Broken lines are skipped."""
     locations = split_unquoted_lines(read_unquoted_reports(spark, unquoted_reports_dir)).where("is_good")

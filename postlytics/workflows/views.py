@@ -8,52 +8,53 @@ from postlytics.schemas import INPUT_TABLES
 from postlytics.sources.tables import create_database, register_table, save_table
 
 # A catalog keeps a view as SQL text, so these restate the operators. Tests hold the two equal.
+# {db} stands for the database and its dot, or for nothing in temporary views.
 _POST_VIEWS = {
-    "flat_posts": "SELECT * EXCEPT (`user`, entities), `user`.*, entities.* FROM {db}.raw_posts",
+    "flat_posts": "SELECT * EXCEPT (`user`, entities), `user`.*, entities.* FROM {db}raw_posts",
     "remove_spam": """
-        SELECT * FROM {db}.flat_posts
+        SELECT * FROM {db}flat_posts
         WHERE statuses_count > {rules.min_statuses}
           AND try_divide(friends_count, followers_count) > {rules.min_ratio}
           AND char_length(text) > {rules.min_length}
           AND coalesce(array_size(hashtags) < {rules.max_hashtags}, true)""",
-    "clean_posts": "SELECT * FROM {db}.remove_spam WHERE text RLIKE '[a-zA-Z0-9]' AND location RLIKE '[a-zA-Z0-9]'",
-    "split_words": "SELECT id, screen_name, split(text, ' ') AS words FROM {db}.clean_posts",
+    "clean_posts": "SELECT * FROM {db}remove_spam WHERE text RLIKE '[a-zA-Z0-9]' AND location RLIKE '[a-zA-Z0-9]'",
+    "split_words": "SELECT id, screen_name, split(text, ' ') AS words FROM {db}clean_posts",
     "extract_client": """
         SELECT id, screen_name, label AS source, substr(label, 2) AS client
         FROM (
             SELECT id, screen_name, substr(left(source, instr(source, '</a>') - 1), instr(source, '>')) AS label
-            FROM {db}.clean_posts)""",
+            FROM {db}clean_posts)""",
     "top_hashtags": """
-        SELECT ht, count(*) AS countht FROM (SELECT explode(hashtags.text) AS ht FROM {db}.clean_posts)
+        SELECT ht, count(*) AS countht FROM (SELECT explode(hashtags.text) AS ht FROM {db}clean_posts)
         WHERE ht IS NOT NULL GROUP BY ALL ORDER BY countht DESC, ht LIMIT 10""",
     "top_locations": """
-        SELECT location, count(*) AS cnt FROM {db}.clean_posts GROUP BY ALL ORDER BY cnt DESC, location LIMIT 5""",
+        SELECT location, count(*) AS cnt FROM {db}clean_posts GROUP BY ALL ORDER BY cnt DESC, location LIMIT 5""",
     "top_authors": """
-        SELECT screen_name, count(id) AS cnt_id FROM {db}.clean_posts
+        SELECT screen_name, count(id) AS cnt_id FROM {db}clean_posts
         WHERE screen_name IS NOT NULL GROUP BY ALL ORDER BY cnt_id DESC, screen_name LIMIT 10""",
     "top_clients": """
-        SELECT source, count(*) AS cnt_source FROM {db}.extract_client
+        SELECT source, count(*) AS cnt_source FROM {db}extract_client
         WHERE source IS NOT NULL GROUP BY ALL ORDER BY cnt_source DESC, source LIMIT 3""",
     "most_followed": """
-        SELECT screen_name, followers_count FROM {db}.clean_posts
+        SELECT screen_name, followers_count FROM {db}clean_posts
         ORDER BY followers_count DESC, screen_name NULLS LAST LIMIT 10""",
     "most_retweeted": """
         SELECT screen_name, count(*) AS cnt_screen_name
-        FROM (SELECT retweeted_status.`user`.screen_name FROM {db}.clean_posts)
+        FROM (SELECT retweeted_status.`user`.screen_name FROM {db}clean_posts)
         WHERE screen_name IS NOT NULL GROUP BY ALL ORDER BY cnt_screen_name DESC, screen_name LIMIT 10""",
 }
 
 _WORD_VIEWS = {
-    "rate_words": "SELECT id, screen_name, word, rating FROM {db}.post_words JOIN {db}.lexicon USING (word)",
+    "rate_words": "SELECT id, screen_name, word, rating FROM {db}post_words JOIN {db}lexicon USING (word)",
     "author_sentiment": """
-        SELECT screen_name, avg(rating) AS rating FROM {db}.rate_words GROUP BY ALL ORDER BY rating DESC""",
+        SELECT screen_name, avg(rating) AS rating FROM {db}rate_words GROUP BY ALL ORDER BY rating DESC""",
     "location_sentiment": """
-        WITH activity AS (SELECT screen_name, location, count(*) AS n_posts FROM {db}.clean_posts GROUP BY ALL)
+        WITH activity AS (SELECT screen_name, location, count(*) AS n_posts FROM {db}clean_posts GROUP BY ALL)
         SELECT location, sum(n_posts * rating) / sum(n_posts) FILTER (WHERE rating IS NOT NULL) AS rating
-        FROM activity LEFT JOIN {db}.author_sentiment USING (screen_name) GROUP BY ALL""",
+        FROM activity LEFT JOIN {db}author_sentiment USING (screen_name) GROUP BY ALL""",
     "polarity_counts": """
         SELECT count_if(rating > 0) AS positive, count_if(rating < 0) AS negative, count_if(rating = 0) AS neutral
-        FROM {db}.author_sentiment""",
+        FROM {db}author_sentiment""",
 }
 
 PUBLISHED_NAMES = ("raw_posts", "lexicon", *_POST_VIEWS, "post_words", *_WORD_VIEWS)
@@ -72,18 +73,28 @@ def publish_views(
     The Parquet posts and lexicon are registered where they lie. ``post_words`` is stored in
     ``tables_dir`` and is as of this call; all other names are views.
     """
-    db = f"`{database}`"
-
-    def define(views: dict[str, str]) -> None:
-        for name, query in views.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {query.format(db=db, rules=rules)}")
-
     create_database(spark, database, tables_dir)
     register_table(spark, database, "raw_posts", posts_path, INPUT_TABLES["posts"])
     register_table(spark, database, "lexicon", lexicon_path, INPUT_TABLES["lexicon"])
-    define(_POST_VIEWS)
-    save_table(explode_words(spark.table(f"{db}.split_words")), database, "post_words", tables_dir)
-    define(_WORD_VIEWS)
+    _define(spark, _POST_VIEWS, rules, database)
+    save_table(explode_words(spark.table(f"`{database}`.split_words")), database, "post_words", tables_dir)
+    _define(spark, _WORD_VIEWS, rules, database)
+
+
+def publish_temporary_views(posts: DataFrame, lexicon: DataFrame, rules: SpamRules = DEFAULT_RULES) -> None:
+    """Publish the same names for this session alone and store nothing, for example over a landing folder."""
+    spark = posts.sparkSession
+    posts.createOrReplaceTempView("raw_posts")
+    lexicon.createOrReplaceTempView("lexicon")
+    _define(spark, _POST_VIEWS, rules)
+    explode_words(spark.table("split_words")).createOrReplaceTempView("post_words")
+    _define(spark, _WORD_VIEWS, rules)
+
+
+def _define(spark: SparkSession, views: dict[str, str], rules: SpamRules, database: str | None = None) -> None:
+    kind, db = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {db}{name} AS {query.format(db=db, rules=rules)}")
 
 
 def published_row_counts(spark: SparkSession, database: str) -> DataFrame:

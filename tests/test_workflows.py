@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from postlytics import cli
 from postlytics.jobs import maintenance, reporting
 from postlytics.jobs.catalog import all_jobs, sql_of
+from postlytics.operators.cleaning import SpamRules
 from postlytics.schemas import POST
 from postlytics.sources.reports import REPORT_SCHEMAS
 from postlytics.sources.tables import table_path
@@ -19,11 +20,15 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 DAY = 86_400
 
 
-def test_the_command_line_analyses_raw_files(spark, tmp_path, monkeypatch, capsys):
+def test_the_command_line_captures_analyses_and_charts_raw_files(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    (tmp_path / "posts").mkdir()
-    (tmp_path / "posts" / "0.json").write_text(json.dumps(post(text="a Good match", location="Port, Aland")) + "\n{cut")
-    arguments = ["analyse_files", f"{tmp_path}/posts", f"{tmp_path}/words.txt", f"{tmp_path}/out"]
+    lines = [json.dumps(post(text="a Good match", location="Port, Aland")), json.dumps(post(text="good weather")), "{"]
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "0.json").write_text("\n".join(lines))
+    (tmp_path / "phrases.txt").write_text("match\n")
+    cli.main(["capture_files", f"{tmp_path}/incoming", f"{tmp_path}/phrases.txt", f"{tmp_path}/out"])
+
+    arguments = ["analyse_files", f"{tmp_path}/out/landing", f"{tmp_path}/words.txt", f"{tmp_path}/out"]
     for rating, options in ((1, ["--save", f"{tmp_path}/saved"]), (-3, [])):
         (tmp_path / "words.txt").write_text(f"good\t{rating}\n")
         cli.main(arguments + options)
@@ -35,6 +40,10 @@ def test_the_command_line_analyses_raw_files(spark, tmp_path, monkeypatch, capsy
     assert exported == '"Port, Aland",-3.0\n'
     assert_rows(spark.table("analysis_run.post_words"), [(1, "zed", word) for word in ("a", "good", "match")])
 
+    (tmp_path / "countries.txt").write_text("Aland\n")
+    cli.main(["chart_files", f"{tmp_path}/out/reports", f"{tmp_path}/countries.txt", "--save", f"{tmp_path}/charts"])
+    assert ("country_sentiment", 1, "ALAND", -3.0) in rows_of(spark.read.parquet(f"{tmp_path}/charts"))
+
 
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
@@ -54,6 +63,15 @@ def test_published_views_hold_what_the_jobs_return(spark, awkward_dir, empty_dir
     assert stored == {"raw_posts", "lexicon", "post_words"}
 
 
+def test_temporary_views_work_over_any_posts_and_rules(spark):
+    session = spark.newSession()
+    posts = frame(session, "posts", [post(text="a good match", statuses=20), post(text="a bad match", statuses=10)])
+    lexicon = frame(session, "lexicon", [("good", 2), ("bad", -3)])
+    views.publish_temporary_views(posts, lexicon, SpamRules(min_statuses=10))
+    assert {table.name for table in session.catalog.listTables()} == set(views.PUBLISHED_NAMES)
+    assert_rows(session.sql("SELECT * FROM location_sentiment"), [("Midtown", 2.0)])
+
+
 def test_publishing_never_deletes_the_files_of_a_managed_table(spark, empty_dir, tmp_path):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.raw_posts")
