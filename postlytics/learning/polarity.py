@@ -38,11 +38,10 @@ def train(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, model_dir: st
 def predict(posts: DataFrame, lexicon: DataFrame, model_dir: str) -> DataFrame:
     """Label each post ``id`` that has a text: the ``predicted`` polarity and its probability, ``confidence``."""
     scored = PipelineModel.load(model_dir).transform(_with_terms(text_per_post(posts), lexicon))
-    return scored.select(
-        "id",
-        F.get(F.lit(list(POLARITIES)), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    best = F.array_max("chances")
+    predicted = F.element_at(F.lit(list(POLARITIES)), F.array_position("chances", best).cast("int"))
+    chances = scored.select("id", vector_to_array(F.col("probability")).alias("chances"))
+    return chances.select("id", predicted.alias("predicted"), best.alias("confidence"))
 
 
 def evaluate(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,5 +55,5 @@ def evaluate(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``terms``: the words, and two pseudo-words for the sign and size of the lexicon's score."""
     total = F.round(F.greatest(F.least(F.col("total_rating"), F.lit(6)), F.lit(-6))).cast("int")
-    verdict = F.array(F.format_string("total=%d", total), F.format_string("sign=%d", F.signum(total).cast("int")))
+    verdict = F.array(F.concat(F.lit("total="), total), F.concat(F.lit("sign="), F.signum(total).cast("int")))
     return score_phrases(texts, lexicon).withColumn("terms", F.concat(words("text"), verdict))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from postlytics.functions.scores import mean_rating
 from postlytics.functions.times import HOUR
 from postlytics.operators.cleaning import clean_posts
-from postlytics.operators.retweets import first_hour_retweets, message_sightings
+from postlytics.operators.retweets import first_hour_retweets, message_sightings, with_messages_of
 from postlytics.operators.scoring import TokenSummer, word_scores
-from postlytics.plans.joins import broadcast_if_small, fits_broadcast
+from postlytics.plans.joins import fits_broadcast
 from postlytics.plans.scratch import cached, materialize, materialize_measured
 from postlytics.plans.shapes import first_per_group
 from postlytics.schemas import POST
@@ -80,6 +80,7 @@ class FirstHourRetweets(LiveTable):
             f"{folder}/sightings",
             "id bigint, created bigint, is_retweet boolean, message binary",
             by_day(F.col("created")),
+            clustered=True,
         )
         self._table = StoredTable(
             spark, f"{folder}/first_hours", "id bigint, n_retweets bigint, first_delay bigint", by_id_range()
@@ -110,5 +111,4 @@ class FirstHourRetweets(LiveTable):
     def _same_messages_near(self, sightings: DataFrame, seconds: int) -> DataFrame:
         """The stored sightings of the same messages, from the days that reach ``seconds`` away from these."""
         reach = sightings.select(F.explode(F.array("created", F.col("created") + seconds)).alias("created"))
-        stored = self._sightings.read(self._sightings.partitions_of(reach))
-        return stored.join(broadcast_if_small(sightings.select("message").distinct()), "message", "left_semi")
+        return with_messages_of(self._sightings.read(self._sightings.partitions_of(reach)), sightings)

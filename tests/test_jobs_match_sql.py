@@ -30,6 +30,7 @@ DIFFERENT_AT_SCALE = [
     "post_sentiment",
     "rate_words",
     "spam_threshold_sweep",
+    "stream_first_hour_retweets",
     "stream_post_scores",
     "tracked_phrase_daily",
     "volume_spikes",
