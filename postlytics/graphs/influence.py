@@ -7,14 +7,14 @@ from postlytics.plans.joins import left_join_skewed
 from postlytics.plans.scratch import materialize, materialize_measured
 from postlytics.plans.shapes import union_all
 
-# So many hops run in one plan, where they share one shuffle of the links, before the lineage is cut.
+# So many hops run in one plan, where Spark can reuse the shuffle of the links, before the lineage is cut.
 _HOPS_PER_PLAN = 5
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked account's ``influence`` after ``steps`` simultaneous updates. The values add up to 1.
 
-    ``links`` join different accounts. Repeated links weigh more, and an account without outgoing links
+    Links to oneself are ignored. Repeated links weigh more, and an account without outgoing links
     spreads its value over all accounts.
 
     Every update hands all accounts the same base amount, which then travels one link per update. So
@@ -73,6 +73,7 @@ def _flows(receivers: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
 
 def _link_shares(links: DataFrame) -> DataFrame:
     """The distinct links, each with its ``share`` of all the links of its ``src``."""
+    links = links.where(F.col("src") != F.col("dst"))
     weighted = materialize(links.groupBy("src", "dst").agg(F.count("*").alias("weight")), "link-weights")
     senders = weighted.groupBy("src").agg(F.count("*").alias("n_links"), F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")
