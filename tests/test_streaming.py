@@ -63,6 +63,14 @@ class TestEveryStreamingJob:
         runs[job].result()
 
 
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_a_stream_can_start_before_its_first_file(spark, empty_dir, tmp_path, job):
+    data_dir = write_tables(tmp_path / "data")
+    for table in ("posts", "feed_lines"):
+        next(tmp_path.glob(f"data/{table}.parquet/*.parquet")).unlink()
+    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), sql_of(job), empty_dir)
+
+
 def test_landed_files_roll_by_line_count(spark, tmp_path):
     lines = [json.dumps({"text": f"Striker {number}"}) for number in range(25)]
     feed = stream_table(spark, write_tables(tmp_path / "data", feed_lines=feed_rows([*lines, "striker"])), "feed_lines")
