@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from postlytics.graphs.links import both_ways
 from postlytics.plans.joins import is_small, left_join_skewed
-from postlytics.plans.scratch import IterationState, materialize, materialize_measured
+from postlytics.plans.scratch import IterationState, materialize
 
 # Peeling that has not ended after this many steps is working through long chains.
 _PLAIN_PEELS = 6
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Label each linked ``screen_name`` with its ``component``: the smallest name that it can reach.
+def connected_components(pairs: DataFrame, node: str = "screen_name") -> DataFrame:
+    """Label each linked ``node`` with its ``component``: the smallest name that it can reach.
 
     Links are re-hung on ever smaller names by alternating large-star and small-star steps (Kiveris
     et al., "Connected Components in MapReduce and Beyond", 2014) until each component is a star. The
@@ -30,7 +30,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
             halfway, _ = state.save(halfway)
         rehung = _small_star(halfway, small).groupBy("src", "dst").agg(F.max("moved").alias("moved"))
         stars, last = state.save(rehung, small=is_small(rehung), moved=F.max("moved"))
-    return _smallest_neighbours(stars, "screen_name").select("screen_name", F.col("smallest").alias("component"))
+    return _smallest_neighbours(stars, node).select(node, F.col("smallest").alias("component"))
 
 
 def _smallest_neighbours(stars: DataFrame, key: str) -> DataFrame:
@@ -74,16 +74,16 @@ def rings(pairs: DataFrame) -> DataFrame:
     Accounts with a single partner are peeled off until none is left. That takes one step per member
     of a dangling chain, so if it goes on for long, whole chains are found and removed at once.
     """
-    state = IterationState("core")
+    state, partner_counts, loose_ends = IterationState("core"), IterationState("partners"), IterationState("loose")
     core, _ = state.save(pairs)
     for peel in count():
         partners = both_ways(core).groupBy(F.col("src").alias("screen_name")).agg(F.count("*").alias("n_partners"))
-        partners, fewest = materialize_measured(partners, "partners", n=F.min("n_partners"))
+        partners, fewest = partner_counts.save(partners, n=F.min("n_partners"))
         if fewest["n"] != 1:
             return partners.join(connected_components(core).withColumnRenamed("component", "ring"), "screen_name")
         loose = partners.where(F.col("n_partners") == 1).select("screen_name")
         if peel >= _PLAIN_PEELS:
-            loose = materialize(loose.unionByName(_dangling_chains(core, partners, loose)), "loose")
+            loose, _ = loose_ends.save(loose.unionByName(_dangling_chains(core, partners, loose)))
         core, _ = state.save(_filter_ends(core, loose, "left_anti"))
 
 

@@ -6,7 +6,7 @@ executor loses nothing that was written.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from postlytics.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[Folder]] = ContextVar("scoped_folders")
 
@@ -81,6 +82,21 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 
+def keep_only_result(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and release the tables and shuffle files that led there.
+
+    Spark would otherwise hold on to shuffle files until it happens to collect its garbage.
+    """
+    result = scratch_folder(spark, purpose)
+    cleaned_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return write_measured(steps(), result.path)[0]
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleaned_before)
+
+
 class IterationState:
     """The table that an iterative job carries from step to step. Only the newest version takes up space."""
 
