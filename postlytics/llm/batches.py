@@ -1,11 +1,12 @@
 """Feeding Arrow batches to task code in portions of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,9 +30,10 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]],
     return rows.mapInArrow(run, schema)
 
 
-def ids_and_bytes(docs: DataFrame) -> DataFrame:
+def ids_and_bytes(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, and ``text`` as UTF-8 bytes. Null is empty, and a malformed sequence becomes U+FFFD."""
-    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text, *more)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -58,8 +60,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
-def whole_groups(batches: Batches, keys: Sequence[str], limit: int) -> Batches:
-    """Recut rows that are sorted by numeric ``keys`` into batches of about ``limit`` rows that split no group."""
+def whole_groups(batches: Batches, keys: Sequence[str], limit: int, split_above: float = math.inf) -> Batches:
+    """Recut rows that are sorted by numeric ``keys`` into batches of about ``limit`` rows that split no group.
+
+    A group that has reached ``split_above`` rows is passed on without waiting for its end.
+    """
 
     def bounds_of(batch: pa.RecordBatch) -> np.ndarray:
         return np.append(np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys))), len(batch))
@@ -70,6 +75,9 @@ def whole_groups(batches: Batches, keys: Sequence[str], limit: int) -> Batches:
         bounds = bounds_of(rows)
         *complete, pending = (rows[bounds[run.start] : bounds[run.stop]] for run in portions(np.diff(bounds), limit))
         yield from complete
+        if len(pending) > split_above:
+            yield pending
+            pending = None
     if pending is not None:
         yield pending
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +50,11 @@ def documents(spark: SparkSession, rows, clashing: str = "", partitions: int = 3
     """A table of ``(doc_id, text)`` rows, with an extra column for each name in ``clashing``."""
     docs = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(partitions)
     return docs.withColumns({name: F.lit("extra") for name in clashing.split()})
+
+
+def smallest_reachable(ids: list[int | None], linked: np.ndarray) -> list[int | None]:
+    """For each row the smallest id that it reaches in a symmetric matrix of links."""
+    groups = np.arange(len(ids))
+    while ((lower := np.where(linked, groups, groups[:, None]).min(axis=1, initial=len(ids))) != groups).any():
+        groups = lower
+    return [min((ids[row] for row in np.flatnonzero(groups == g) if ids[row] is not None), default=None) for g in groups]
