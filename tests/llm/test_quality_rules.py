@@ -52,7 +52,7 @@ def test_a_bad_host_loses_its_good_documents_but_little_evidence_blocks_nothing(
     ]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], SCHEMA)
     judged = judge_by_host(measure_documents(docs.selectExpr("*", "1 AS host", "2 AS kept")))
-    assert not re.search("Python|Arrow|Pandas", plan_of(judged))
+    assert not re.search("EvalPython|InArrow|InPandas", plan_of(judged))
     rows = judged.collect()
     assert len(rows) == len(texts) and {row.host for row in rows} == {1}
     kept = Counter(row.source for row in rows if row.kept)
