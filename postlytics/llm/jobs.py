@@ -5,11 +5,22 @@ They report counts and digests where the operator returns whole texts or ids.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import line_quality, packing, quality_rules, sentence_pieces
-from postlytics.llm.columns import in_fold
+from postlytics.llm import (
+    embedding_dedup,
+    language_model,
+    line_quality,
+    main_text,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    sentence_pieces,
+    simhash,
+)
+from postlytics.llm.columns import in_fold, whole_text
 from postlytics.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -26,13 +37,66 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of the documents is held out of the training."""
+    held_out = in_fold(7, 2)
+    scores = language_model.score_documents(read_corpus_table(spark, data_dir), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    pieces = packing.pack_documents(read_corpus_table(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.pack_documents(read_corpus_table(spark, data_dir), tokenizer)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base_spans = F.filter("secrets", lambda span: span["rule"] < len(secret_scan.BASE_RULES))
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(number_of(rule.kind) for rule in secret_scan.BASE_RULES),
+        F.sha2(listed(base_spans), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated 200-byte strings takes from each document, and a digest of what it leaves."""
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_passages.find_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeated_passages.remaining_bytes(whole_text(), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint over three-word shingles, and its group at a distance of three bits."""
+    return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learnt quality. The labels of a third of the documents are held out."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
