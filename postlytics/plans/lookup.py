@@ -46,12 +46,12 @@ class WordLookup:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
         found = (
             numbered.select("_row", F.posexplode(words).alias("position", "word"))
-            .join(materialize(self._entries, "word-list"), "word", "left")
+            .join(materialize(self._entries, "word-list"), "word")
             .groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias(name))
+            .agg(F.map_from_entries(F.collect_list(F.struct("position", "entry"))).alias("_listed"))
         )
-        no_entries = F.when(words.isNotNull(), F.array())
-        return numbered.join(found, "_row", "left").withColumn(name, F.coalesce(name, no_entries)).drop("_row")
+        entries = F.transform(words, lambda _, position: F.col("_listed")[position])
+        return numbered.join(found, "_row", "left").withColumn(name, entries).drop("_row", "_listed")
 
 
 def _shelves_if_short(entries: DataFrame) -> list[dict] | None:

@@ -1,10 +1,14 @@
 """The capture: land the feed's matching posts as raw JSON lines in rolling files."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators.feed import with_text
 from postlytics.operators.keywords import PhraseMatcher
+from postlytics.sources.folders import Folder
 from postlytics.streaming.live_table import for_each_load, start_query
 
 # A file is closed after this many lines or this much time, and never because of its size.
@@ -18,13 +22,26 @@ def land_stream(
     checkpoint_dir: str,
     max_lines: int = ROLL_LINES,
     interval: str | None = ROLL_INTERVAL,
+    keep: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Append a stream's ``line`` column to text files, each line exactly once across restarts.
+    """Append the ``line`` column of what ``keep`` leaves of a stream to text files, exactly once across restarts.
 
-    With ``interval=None`` the query lands what has arrived and stops.
+    Each batch lands in a subfolder of its own, which a replay of that batch fills anew. With ``interval=None``
+    the query lands what has arrived and stops.
     """
-    writer = lines.select("line").writeStream.format("text").options(path=landing_dir, maxRecordsPerFile=max_lines)
-    return start_query(writer, checkpoint_dir, interval)
+    landing, checkpoint = Folder(lines.sparkSession, landing_dir), Folder(lines.sparkSession, checkpoint_dir)
+    if landing.has("_spark_metadata"):
+        raise ValueError(f"{landing_dir} belongs to a file sink, whose log would hide new lines from readers")
+    if not landing.has("."):
+        landing.make()
+
+    def land(batch: DataFrame, load: str) -> None:
+        # Batches are numbered per checkpoint, so the query's id keeps two captures from overwriting each other.
+        query_id = json.loads(checkpoint.read_note("metadata"))["id"]
+        writer = keep(batch).select("line").write.mode("overwrite").option("maxRecordsPerFile", max_lines)
+        writer.text(f"{landing_dir}/{query_id}-{load}")
+
+    return start_query(for_each_load(lines, land), checkpoint_dir, interval)
 
 
 def capture(
@@ -35,18 +52,8 @@ def capture(
     max_lines: int = ROLL_LINES,
     interval: str | None = ROLL_INTERVAL,
 ) -> StreamingQuery:
-    """Land, unchanged, each line of ``feed`` that is a JSON object whose text matches a tracked phrase.
-
-    A list too long for :class:`~postlytics.plans.lookup.WordLookup` to inline is joined batch by
-    batch, and each batch lands in a subfolder of its own. A landing folder holds one layout or the
-    other, so a list that crosses that bound needs a new one.
-    """
+    """Land, unchanged, each line of ``feed`` that is a JSON object whose text matches a tracked phrase."""
     matcher = PhraseMatcher(phrases)
-    if matcher.lookup.is_inline:
-        return land_stream(matcher.keep_matching(with_text(feed)), landing_dir, checkpoint_dir, max_lines, interval)
-
-    def land(batch: DataFrame, load: str) -> None:
-        kept = matcher.keep_matching(with_text(batch)).select("line")
-        kept.write.mode("overwrite").option("maxRecordsPerFile", max_lines).text(f"{landing_dir}/{load}")
-
-    return start_query(for_each_load(feed, land), checkpoint_dir, interval)
+    return land_stream(
+        feed, landing_dir, checkpoint_dir, max_lines, interval, lambda batch: matcher.keep_matching(with_text(batch))
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from postlytics.jobs import ingest, live, reporting
 from postlytics.jobs.catalog import sql_of
+from postlytics.plans import lookup
 from postlytics.sources.tables import stream_table
 from postlytics.streaming.authors import AuthorSessions, PolarityCounts
 from postlytics.streaming.capture import capture
@@ -17,6 +18,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 
 STREAMING_JOBS = [
     ingest.capture_stream,
+    ingest.land_stream,
     reporting.capture_to_country_report,
     live.stream_post_scores,
     live.stream_distinct_posts,
@@ -76,10 +78,36 @@ def test_landed_files_roll_by_line_count(spark, tmp_path):
     feed = stream_table(spark, write_tables(tmp_path / "data", feed_lines=feed_rows([*lines, "striker"])), "feed_lines")
     phrases = frame(spark, "tracked_phrases", ["striker"])
     capture(feed, phrases, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", 10, interval=None).awaitTermination()
-    files = sorted(path.read_text().splitlines() for path in tmp_path.glob("landing/*.txt"))
+    files = sorted(path.read_text().splitlines() for path in tmp_path.glob("landing/*/*.txt"))
     assert files == [lines[:10], lines[10:20], lines[20:]]
 
 
+def test_landed_files_roll_by_time(spark, tmp_path):
+    feed = stream_table(spark, write_tables(tmp_path / "data"), "feed_lines")
+    phrases, lines = frame(spark, "tracked_phrases", ["striker"]), ['{"text":"striker 1"}', '{"text":"striker 2"}']
+    query = capture(feed, phrases, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", interval="200 milliseconds")
+    try:
+        for line in lines:
+            add_file(tmp_path / "data", "feed_lines", feed_rows([line]))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(filter(None, (path.read_text().strip() for path in tmp_path.glob("landing/*/*.txt")))) == lines
+
+
+@pytest.mark.parametrize("job", [ingest.capture_stream, reporting.capture_to_country_report])
+def test_a_capture_resumes_when_its_phrase_list_outgrows_the_plan_and_shrinks_again(spark, tmp_path, monkeypatch, job):
+    lists = {"tracked_phrases": ["match"], "lexicon_lines": ["good\t2"], "country_lines": ["Land0", "Land1", "Land2"]}
+    data_dir = write_tables(tmp_path / "data", **lists)
+    for number, bound in enumerate((100, 0, 100)):
+        monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", bound)
+        line = post(number, text="a good match", location=f"Land{number}")
+        add_file(tmp_path / "data", "feed_lines", feed_rows([line], first_line_id=number))
+        result = job(spark, data_dir, f"{tmp_path}/out")
+        assert result.count() == number + 1
+    assert_matches_sql(result, sql_of(job), data_dir)
+
+
 def results_while_running(spark, table, data_dir, batches):
     """The table's rows after each batch of posts, without a restart between them."""
     query = table.start(stream_table(spark, write_tables(data_dir), "posts"), interval="100 milliseconds")
