@@ -1,9 +1,14 @@
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import combinations
 
 import pytest
 
 from postlytics.graphs import communities, components
 from postlytics.graphs.influence import page_rank
+from postlytics.graphs.node_moves import Block
 from postlytics.graphs.spreading import distance_from_most_linked
 from postlytics.jobs import hashtags, networks
 from postlytics.jobs import sql_parts as sql
@@ -110,9 +115,45 @@ def test_hashtag_communities_are_connected_and_near_the_greedy_result(spark, dat
     assert_good_communities(hashtags.hashtag_communities(spark, data_dir), fetch(TAG_PAIRS, data_dir))
 
 
-def test_communities_around_hubs_whose_applicants_queue_in_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(communities, "_QUEUE_LENGTH", 10)
+def assert_finds_good_communities(spark, pairs):
+    assert_good_communities(communities.communities(frame(spark, f"{LINKS}, weight bigint", pairs)), pairs)
+
+
+def test_communities_around_hubs_whose_neighbours_move_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_LINKS_PER_BLOCK", 60)
     rng = random.Random(3)
     pairs = [(f"hub{number % 3}", f"tag{number}", rng.randint(1, 4)) for number in range(120)]
-    pairs += [("hub0", "hub1", 5), ("hub1", "hub2", 5)]
-    assert_good_communities(communities.communities(frame(spark, f"{LINKS}, weight bigint", pairs)), pairs)
+    assert_finds_good_communities(spark, [*pairs, ("hub0", "hub1", 5), ("hub1", "hub2", 5)])
+
+
+def weakly_structured(seed, n_nodes):
+    rng = random.Random(seed)
+    density = rng.choice([0.5, 0.7, 0.9])
+    pairs = combinations([f"t{number:02}" for number in range(n_nodes)], 2)
+    return [(*pair, rng.randint(1, 9)) for pair in pairs if rng.random() < density]
+
+
+def test_communities_of_weakly_structured_graphs(spark):
+    graphs = [weakly_structured(*shape) for shape in ((151, 21), (573, 21), (1, 10), (2, 30), (3, 45), (4, 60))]
+    with ThreadPoolExecutor(len(graphs)) as pool:
+        list(pool.map(partial(assert_finds_good_communities, spark), graphs))
+
+
+def test_a_weakly_structured_graph_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_LINKS_PER_BLOCK", 200)
+    assert_finds_good_communities(spark, weakly_structured(151, 21))
+
+
+def test_a_block_does_at_least_as_well_as_greedy_merging():
+    for seed in range(150):
+        weights = {(a, b): weight for a, b, weight in weakly_structured(seed, 6 + seed % 25)}
+        links, volumes = weights | {(b, a): weight for (a, b), weight in weights.items()}, Counter()
+        for (node, _), weight in links.items():
+            volumes[node] += weight
+        ties = [
+            dict(node=a, home=a, volume=volumes[a], neighbour=b, group=b, group_volume=volumes[b], weight=weight)
+            for (a, b), weight in links.items()
+        ]
+        groups = {node: node for node in volumes} | Block(ties, volumes.total()).best_moves()
+        greedy = brute_force.greedy_communities(weights)
+        assert brute_force.modularity(weights, groups) >= brute_force.modularity(weights, greedy) - 1e-12
