@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,15 @@ from postlytics.operators.labels import labelled_texts, text_per_post
 from postlytics.operators.scoring import score_phrases
 from postlytics.plans.scratch import materialize_measured, scratch_scope
 
-# The model knows at most this many terms, the most frequent, so its size does not grow with the posts.
-MODEL_TERMS = 1 << 16
 # The weight of the squared coefficients against the summed log loss; it matters less as labels grow.
 PENALTY = 3.0
 
 
-def train(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, model_dir: str) -> None:
-    """Fit a model on the labels of the ``train`` fold and store it."""
+def train(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, model_dir: str, n_features: int = 1 << 16) -> None:
+    """Fit a model on the labels of the ``train`` fold and store it.
+
+    Terms are hashed into ``n_features``, so every word counts and the model does not grow with the posts.
+    """
     known = labels.where((F.col("fold") == "train") & F.col("polarity").isin(*POLARITIES))
     label = F.array_position(F.lit(list(POLARITIES)), F.col("polarity")) - 1
     examples = _with_terms(labelled_texts(posts, known), lexicon).select(label.alias("label"), "terms")
@@ -28,7 +29,7 @@ def train(posts: DataFrame, labels: DataFrame, lexicon: DataFrame, model_dir: st
     prior = posts.sparkSession.range(0, len(POLARITIES), 1, 1).select("id", F.lit(["sign=0"]))
     with scratch_scope():
         examples, size = materialize_measured(examples.union(prior), "polarity-examples", n=F.count("*"))
-        terms = CountVectorizer(inputCol="terms", outputCol="features", minDF=3, vocabSize=MODEL_TERMS, binary=True)
+        terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
         regression = LogisticRegression(
             family="multinomial", regParam=PENALTY / size["n"], standardization=False, maxIter=50, tol=1e-4
         )

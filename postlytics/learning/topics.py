@@ -14,11 +14,9 @@ from postlytics.plans.lookup import WordLookup
 from postlytics.plans.scratch import materialize, materialize_measured
 from postlytics.plans.shapes import top_per_group
 
-# A word is paired with this many following words, so the work is linear in the length of a text.
-REACH = 8
-# Two words are associated if they meet this often, in at least this share of all meetings, this many
-# times as often as chance would have it, and with this log-likelihood ratio against chance.
-MIN_MEETINGS, MIN_SUPPORT, MIN_LIFT, MIN_EVIDENCE = 3, 1e-7, 3, 10
+# Two words are associated if they meet this often, this many times as often as chance would have it,
+# and with this log-likelihood ratio against chance.
+MIN_MEETINGS, MIN_LIFT, MIN_EVIDENCE = 3, 3, 10
 # A smaller community is a set phrase or a name, unless there is no larger one.
 MIN_TOPIC_WORDS = 4
 
@@ -26,12 +24,13 @@ MIN_TOPIC_WORDS = 4
 _MARKUP = r"\ART\b|[#@][\p{L}\p{N}_]+|(?i:https?://|www\.)\S+"
 
 
-def post_topics(scored: DataFrame, n_words: int = 10) -> DataFrame:
+def post_topics(scored: DataFrame, n_words: int = 10, reach: int = 8) -> DataFrame:
     """One row per ``topic``, which is named after the first of its ``top_words``, largest first.
 
     Each post counts for the one topic that its words point to most, or for the null topic if they point
     to none. ``n_posts`` and ``share`` are a topic's volume, and ``rating`` pools its posts' matches.
     Posts with the same words are one text while topics are found, so a viral post is no topic of its own.
+    Two words meet if they are at most ``reach`` distinct words apart, so the work is linear in a text's length.
     """
     distinct_words = F.array_distinct(words(F.regexp_replace("text", _MARKUP, " ")))
     texts, size = materialize_measured(
@@ -39,7 +38,7 @@ def post_topics(scored: DataFrame, n_words: int = 10) -> DataFrame:
         "texts",
         n_posts=F.sum("n_posts"),
     )
-    vocabulary = _topic_words(materialize(_associations(texts), "associations"))
+    vocabulary = _topic_words(materialize(_associations(texts, reach), "associations"))
 
     lookup = WordLookup(vocabulary.select("word", F.struct("topic", "loyalty").alias("entry")))
     volumes = (
@@ -59,19 +58,19 @@ def post_topics(scored: DataFrame, n_words: int = 10) -> DataFrame:
     return described.orderBy(F.desc("n_posts"), "topic")
 
 
-def _associations(texts: DataFrame) -> DataFrame:
+def _associations(texts: DataFrame, reach: int) -> DataFrame:
     """Associated words ``src`` and ``dst``, with their meetings as ``weight`` and each one's meetings in all."""
     position, weight = F.col("position"), F.col("weight")
     placed = texts.select("words", F.posexplode("words").alias("position", "word"))
-    n_partners = F.least(position, F.lit(REACH)) + F.least(F.array_size("words") - position - 1, F.lit(REACH))
+    n_partners = F.least(position, F.lit(reach)) + F.least(F.array_size("words") - position - 1, F.lit(reach))
     totals = placed.groupBy("word").agg(F.sum(n_partners).alias("n")).where(F.col("n") >= MIN_MEETINGS)
     totals, overall = materialize_measured(totals, "word-totals", n=F.sum("n"))
     n_meetings = overall["n"] or 1
     pairs = (
-        placed.select("word", F.explode(F.slice("words", position + 2, REACH)).alias("other"))
+        placed.select("word", F.explode(F.slice("words", position + 2, reach)).alias("other"))
         .groupBy(F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
         .agg(F.count("*").alias("weight"))
-        .where(weight >= max(MIN_MEETINGS, MIN_SUPPORT * n_meetings))
+        .where(weight >= MIN_MEETINGS)
     )
     by_chance = F.col("src_total") / n_meetings * F.col("dst_total")
     evidence = weight * F.log(weight / by_chance) - weight + by_chance

@@ -1,57 +1,40 @@
 """A word list learnt from hand labels, by ridge regression of a post's polarity on its words."""
 
-import math
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens
 from postlytics.operators.labels import labelled_texts
-from postlytics.plans.scratch import IterationState, materialize, materialize_measured
-from postlytics.plans.shapes import union_all
+from postlytics.plans.joins import is_small
+from postlytics.plans.scratch import IterationState, materialize_measured
 from postlytics.sources.reports import write_csv
 
 TARGETS = {"positive": 1.0, "neutral": 0.0, "negative": -1.0}
-# MLlib copies a model's words and weights to every executor, so one fit takes about this many at most.
-WORDS_PER_FIT = 500_000
-
-_SOLVER = {"solver": "l-bfgs", "standardization": False, "maxIter": 1000, "tol": 1e-5}
-
-
-class _Fit(NamedTuple):
-    weights: DataFrame
-    squared_weights: float
-    examples: DataFrame
 
 
 def learn_word_ratings(
-    posts: DataFrame, labels: DataFrame, lexicon: DataFrame, min_posts: int = 5, penalty: float = 5.0
+    posts: DataFrame,
+    labels: DataFrame,
+    lexicon: DataFrame,
+    min_posts: int = 5,
+    penalty: float = 5.0,
+    max_gap: float = 0.002,
 ) -> DataFrame:
     """A ``weight`` for each word of at least ``min_posts`` training posts, and whether it is ``in_lexicon``.
 
-    A post is predicted as a constant plus the weights of its distinct words. The weights minimise the
-    summed squared error against ``TARGETS``, plus ``penalty`` times their own summed squares.
+    A post is predicted as a constant plus the weights of its distinct words. The loss is the summed squared
+    error against ``TARGETS``, plus ``penalty`` times the summed squared weights. It ends up provably within
+    the share ``max_gap`` of its minimum.
     """
+    if penalty <= 0 or max_gap <= 0:
+        raise ValueError("penalty and max_gap must be positive")
     known = labels.where((F.col("fold") == "train") & F.col("polarity").isin(*TARGETS))
     target = F.create_map(*(F.lit(item) for pair in TARGETS.items() for item in pair))[F.col("polarity")]
     distinct_words = F.array_remove(F.array_distinct(tokens("text")), "")
-    examples = materialize(
-        labelled_texts(posts, known).select(distinct_words.alias("words"), target.alias("residual")), "word-examples"
-    )
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_posts"))
-    vocabulary, size = materialize_measured(counts.where(F.col("n_posts") >= min_posts), "vocabulary", n=F.count("*"))
-
+    examples = labelled_texts(posts, known).select(distinct_words.alias("words"), target.alias("target"))
     listed = lexicon.select("word", F.lit(True).alias("in_lexicon")).distinct()
-    n_blocks = math.ceil(size["n"] / WORDS_PER_FIT)
-    if n_blocks <= 1:
-        weights = _fit(examples, F.col("words"), min_posts, penalty).weights
-    else:
-        weights = _fit_in_blocks(examples, n_blocks, min_posts, penalty)
-    return vocabulary.join(listed, "word", "left").fillna({"in_lexicon": False}).join(weights, "word")
+    weights = _fit_ridge(examples, min_posts, penalty, max_gap).join(listed, "word", "left")
+    return weights.fillna({"in_lexicon": False}).select("word", "n_posts", "in_lexicon", "weight")
 
 
 def write_word_ratings(ratings: DataFrame, folder: str) -> None:
@@ -59,45 +42,54 @@ def write_word_ratings(ratings: DataFrame, folder: str) -> None:
     write_csv(ratings.select("word", "weight"), folder, separator="\t")
 
 
-def _fit(examples: DataFrame, terms: Column, min_posts: int, penalty: float) -> _Fit:
-    """Regress ``residual`` on the frequent ``terms``. The returned examples also have their ``prediction``."""
-    examples = examples.withColumn("terms", terms)
-    n, mean, spread = examples.agg(F.count("*"), F.avg("residual"), F.stddev("residual")).first()
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=min_posts, binary=True, vocabSize=2**31 - 1)
-    counter = counter.fit(examples)
-    words = counter.vocabulary
-    if words and spread:
-        vectors = counter.transform(examples)
-        # MLlib averages the error over the rows and divides the penalty by the spread of the label.
-        regression = LinearRegression(labelCol="residual", regParam=penalty * spread / n, **_SOLVER).fit(vectors)
-        values, examples = regression.coefficients.toArray().tolist(), regression.transform(vectors)
-    else:
-        values, examples = [0.0] * len(words), examples.withColumn("prediction", F.lit(mean))
-    table = pa.table({"word": pa.array(words, pa.string()), "weight": pa.array(values, pa.float64())})
-    squares = sum(value * value for value in values)
-    return _Fit(examples.sparkSession.createDataFrame(table), squares, examples.drop("terms", "features"))
+def _fit_ridge(examples: DataFrame, min_posts: int, penalty: float, max_gap: float) -> DataFrame:
+    """Solve the centred normal equations by preconditioned conjugate gradients, with one row per word.
 
-
-def _fit_in_blocks(examples: DataFrame, n_blocks: int, min_posts: int, penalty: float) -> DataFrame:
-    """Fit each block of words in turn to what the others leave unexplained, until the loss stops falling."""
-
-    def words_of(block: int) -> Column:
-        return F.filter("words", lambda word: F.pmod(F.xxhash64(word), F.lit(n_blocks)) == block)
-
-    residual, prediction = F.col("residual"), F.col("prediction")
-    examples = examples.withColumns({f"part_{block}": F.lit(0.0) for block in range(n_blocks)})
-    state = IterationState("word-examples")
-    previous_loss = math.inf
+    Only sums reach the driver. The loss exceeds its minimum by at most the squared residual over the penalty.
+    """
+    examples, labels = materialize_measured(
+        examples.withColumn("example", F.monotonically_increasing_id()),
+        "word-examples",
+        n=F.count("*"),
+        mean=F.avg("target"),
+        variance=F.var_pop("target"),
+    )
+    n_examples, uses = max(labels["n"], 1), examples.select("example", "target", F.explode("words").alias("word"))
+    n_posts, weight, residual, direction = map(F.col, ("n_posts", "weight", "residual", "direction"))
+    scaled = residual / (n_posts * (1 - n_posts / n_examples) + penalty)
+    words = (
+        uses.groupBy("word")
+        .agg(F.count("*").alias("n_posts"), F.sum(F.col("target") - (labels["mean"] or 0.0)).alias("goal"))
+        .where(n_posts >= min_posts)
+        .withColumns({"residual": F.col("goal"), "weight": F.lit(0.0), "direction": F.lit(0.0)})
+    )
+    state, last_alignment, mean_prediction = IterationState("word-weights"), None, 0.0
     while True:
-        weights, squares = [], 0.0
-        for block in range(n_blocks):
-            part = f"part_{block}"
-            fit = _fit(examples.withColumn("residual", residual + F.col(part)), words_of(block), min_posts, penalty)
-            weights.append(materialize(fit.weights, "word-weights"))
-            squares += fit.squared_weights
-            updated = fit.examples.withColumns({"residual": residual - prediction, part: prediction})
-            examples, error = state.save(updated.drop("prediction"), squares=F.sum(residual * residual))
-        loss = error["squares"] + penalty * squares
-        if loss >= previous_loss * (1 - 1e-4):
-            return union_all(weights)
-        previous_loss = loss
+        words, sums = state.save(
+            words,
+            explained=F.sum(weight * (F.col("goal") + residual)),
+            gap=F.sum(residual * residual) / penalty,
+            alignment=F.sum(residual * scaled),
+            mean_scaled=F.sum(n_posts * scaled) / n_examples,
+            small=is_small(words),
+        )
+        gap = sums["gap"]
+        if not gap or gap <= max_gap * (n_examples * labels["variance"] - sums["explained"] - gap):
+            return words
+        momentum = sums["alignment"] / last_alignment if last_alignment else 0.0
+        last_alignment, mean_prediction = sums["alignment"], sums["mean_scaled"] + momentum * mean_prediction
+        words = words.withColumn("direction", scaled + momentum * direction)
+        directions = words.select("word", "direction")
+        responses = (
+            uses.join(F.broadcast(directions) if sums["small"] else directions, "word")
+            .groupBy("example")
+            .agg((F.sum(direction) - mean_prediction).alias("prediction"), F.collect_list("word").alias("words"))
+            .select("prediction", F.explode("words").alias("word"))
+            .groupBy("word")
+            .agg(F.sum("prediction").alias("response"))
+        )
+        image = F.col("response") + penalty * direction
+        words, along = state.save(words.join(responses, "word"), curvature=F.sum(direction * image))
+        step = sums["alignment"] / along["curvature"]
+        words = words.withColumns({"weight": weight + step * direction, "residual": residual - step * image})
+        words = words.drop("response")

@@ -43,6 +43,15 @@ def test_polarity_beats_guessing_on_held_out_posts(spark, sample_dir, tmp_path):
     assert recorded_metrics(tmp_path) == {"n_posts": len(held_out), "accuracy": pytest.approx(accuracy)}
 
 
+def test_a_word_that_is_seen_once_counts_for_polarity(spark, tmp_path):
+    posts = frame(spark, "posts", [post(n, text=text) for n, text in enumerate(["rare", "odd", "rare", "odd"])])
+    labels = frame(spark, "post_labels", [(0, "positive", None, "train"), (1, "negative", None, "train")])
+    lexicon = frame(spark, "lexicon", [])
+    polarity.train(posts, labels, lexicon, f"{tmp_path}/model")
+    predicted = polarity.predict(posts.where("id > 1"), lexicon, f"{tmp_path}/model")
+    assert_rows(predicted.select("id", "predicted"), [(2, "positive"), (3, "negative")])
+
+
 def test_spam_outscores_genuine_held_out_posts(spark, sample_dir, tmp_path):
     rows = rows_of(models.learn_spam_filter(spark, sample_dir, str(tmp_path)))
     ids = fetch("SELECT DISTINCT id FROM posts WHERE id IS NOT NULL", sample_dir)
@@ -121,8 +130,7 @@ def test_word_ratings_minimise_the_loss_and_are_written_out(spark, sample_dir, t
     assert_rows(written, [(word, weight) for word, _, _, weight in rows])
 
 
-def test_word_ratings_of_a_vocabulary_too_large_for_one_fit(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(word_ratings, "WORDS_PER_FIT", 20)
+def test_word_ratings_of_a_vocabulary_too_large_to_broadcast(spark, awkward_dir, nothing_is_small):
     assert_near_best_ridge_fit(rows_of(models.learn_word_ratings(spark, awkward_dir)), awkward_dir)
 
 
