@@ -38,13 +38,23 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, schema: str) -> None:
-    """Give Parquet files a name in the catalog, in place of an earlier table of that name. No file is touched."""
+def free_name(spark: SparkSession, database: str, name: str) -> str:
+    """Drop the view or external table of that name, if any, and return the quoted name. No file is touched."""
     table = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+    kind = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
+    if kind == "MANAGED":
         raise ValueError(f"{table} is a managed table, and replacing it would delete its files")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, Folder(spark, path).uri(), "parquet", StructType.fromDDL(schema))
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+    return table
+
+
+def register_table(
+    spark: SparkSession, database: str, name: str, path: str, schema: str, source: str = "parquet", **options: str
+) -> None:
+    """Give files a name in the catalog, in place of an earlier table or view of that name."""
+    table = free_name(spark, database, name)
+    spark.catalog.createTable(table, Folder(spark, path).uri(), source, StructType.fromDDL(schema), **options)
 
 
 def save_table(rows: DataFrame, database: str, name: str, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.operators.scoring import explode_words
 from postlytics.schemas import INPUT_TABLES
-from postlytics.sources.tables import create_database, register_table, save_table
+from postlytics.sources.json_posts import posts_query
+from postlytics.sources.tables import DEFAULT_DATABASE, create_database, free_name, register_table, save_table
+from postlytics.sources.text_files import load_lexicon
 
 # A catalog keeps a view as SQL text, so these restate the operators. Tests hold the two equal.
 # {db} stands for the database and its dot, or for nothing in temporary views.
@@ -17,7 +19,10 @@ _POST_VIEWS = {
           AND try_divide(friends_count, followers_count) > {rules.min_ratio}
           AND char_length(text) > {rules.min_length}
           AND coalesce(array_size(hashtags) < {rules.max_hashtags}, true)""",
-    "clean_posts": "SELECT * FROM {db}remove_spam WHERE text RLIKE '[a-zA-Z0-9]' AND location RLIKE '[a-zA-Z0-9]'",
+    "clean_posts": """
+        SELECT *, retweeted_status.`user`.screen_name AS retweeted_screen_name,
+               array_size(hashtags) AS n_hashtags, array_size(user_mentions) AS n_mentions
+        FROM {db}remove_spam WHERE text RLIKE '[a-zA-Z0-9]' AND location RLIKE '[a-zA-Z0-9]'""",
     "split_words": "SELECT id, screen_name, split(text, ' ') AS words FROM {db}clean_posts",
     "extract_client": """
         SELECT id, screen_name, label AS source, substr(label, 2) AS client
@@ -48,10 +53,15 @@ _WORD_VIEWS = {
     "rate_words": "SELECT id, screen_name, word, rating FROM {db}post_words JOIN {db}lexicon USING (word)",
     "author_sentiment": """
         SELECT screen_name, avg(rating) AS rating FROM {db}rate_words GROUP BY ALL ORDER BY rating DESC""",
+    # Posts without an author bypass the join. The hint lets adaptive execution split the rows of a hot author.
     "location_sentiment": """
-        WITH activity AS (SELECT screen_name, location, count(*) AS n_posts FROM {db}clean_posts GROUP BY ALL)
+        WITH activity AS (SELECT screen_name, location, count(*) AS n_posts FROM {db}clean_posts GROUP BY ALL),
+        authors AS (SELECT /*+ REBALANCE */ screen_name, avg(rating) AS rating FROM {db}rate_words GROUP BY ALL)
         SELECT location, sum(n_posts * rating) / sum(n_posts) FILTER (WHERE rating IS NOT NULL) AS rating
-        FROM activity LEFT JOIN {db}author_sentiment USING (screen_name) GROUP BY ALL""",
+        FROM (
+            SELECT * FROM activity LEFT JOIN authors USING (screen_name) WHERE screen_name IS NOT NULL
+            UNION ALL SELECT *, NULL FROM activity WHERE screen_name IS NULL)
+        GROUP BY ALL""",
     "polarity_counts": """
         SELECT count_if(rating > 0) AS positive, count_if(rating < 0) AS negative, count_if(rating = 0) AS neutral
         FROM {db}author_sentiment""",
@@ -76,13 +86,38 @@ def publish_views(
     create_database(spark, database, tables_dir)
     register_table(spark, database, "raw_posts", posts_path, INPUT_TABLES["posts"])
     register_table(spark, database, "lexicon", lexicon_path, INPUT_TABLES["lexicon"])
+    _publish_stages(spark, database, tables_dir, rules)
+
+
+def publish_landed_files(
+    spark: SparkSession,
+    landing_dir: str,
+    word_list_file: str,
+    tables_dir: str,
+    database: str = DEFAULT_DATABASE,
+    rules: SpamRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish every stage and report over a folder of landed JSON lines, and count the rows under each name.
+
+    ``raw_posts`` is a view of the table ``raw_lines``, which lies on the folder itself. So what lands later is
+    in the database too, for a new session at once and for a running one after ``REFRESH TABLE raw_lines``.
+    The word list and ``post_words`` are stored in ``tables_dir`` and are as of this call.
+    """
+    load_lexicon(spark, word_list_file, database, tables_dir)
+    register_table(spark, database, "raw_lines", landing_dir, "line string", "text", recursiveFileLookup="true")
+    spark.sql(f"CREATE VIEW {free_name(spark, database, 'raw_posts')} AS {posts_query(f'`{database}`.raw_lines')}")
+    _publish_stages(spark, database, tables_dir, rules)
+    return published_row_counts(spark, database)
+
+
+def _publish_stages(spark: SparkSession, database: str, tables_dir: str, rules: SpamRules) -> None:
     _define(spark, _POST_VIEWS, rules, database)
     save_table(explode_words(spark.table(f"`{database}`.split_words")), database, "post_words", tables_dir)
     _define(spark, _WORD_VIEWS, rules, database)
 
 
 def publish_temporary_views(posts: DataFrame, lexicon: DataFrame, rules: SpamRules = DEFAULT_RULES) -> None:
-    """Publish the same names for this session alone and store nothing, for example over a landing folder."""
+    """Publish the same names for this session alone and store nothing."""
     spark = posts.sparkSession
     posts.createOrReplaceTempView("raw_posts")
     lexicon.createOrReplaceTempView("lexicon")

@@ -112,3 +112,10 @@ def test_unquoted_reports_split_at_the_last_comma(spark, tmp_path):
     good = [("old.csv", "A, B, C", -2.0), ("old.csv", "Oslo ", None), ("old.csv", "", 0.5)]
     assert_rows(lines.where("is_good").select("file_name", "location", "rating"), good)
     assert_rows(lines.where("NOT is_good").select("line"), [("cut short",), ("X,n/a",)])
+
+
+def test_no_line_can_imitate_the_frame_that_it_is_parsed_in(spark):
+    # Made-up lines, corrupted on purpose.
+    lines = ['{"id":1,"text":"striker"},{"__end":true}]}', '{"id":2,"__end":true,"retweet_count":"100+"}']
+    judged = classify_lines(frame(spark, "feed_lines", feed_rows(lines)))
+    assert_rows(judged.select("kind", "post.id"), [("malformed", None), ("mistyped", 2)])
