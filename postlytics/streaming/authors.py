@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.scores import mean_rating, score_sums
+from postlytics.functions.scores import POLARITIES, mean_rating, polarity, score_sums
 from postlytics.functions.times import DAY, QUARTER_HOUR, period_of, period_start, utc_day
 from postlytics.operators.authors import activity_bursts, merge_sessions
 from postlytics.operators.cleaning import clean_posts, flatten_posts
 from postlytics.operators.scoring import TokenSummer, word_scores
-from postlytics.operators.sentiment import polarity_counts
+from postlytics.plans.scratch import materialize
 from postlytics.sources.folders import Folder
 from postlytics.sources.reports import export_reports, read_report
-from postlytics.sources.stored_table import StoredTable, by_day, by_hash
+from postlytics.sources.stored_table import StoredTable, by_day
+from postlytics.sources.tiered_table import TieredTable, summed_by
 from postlytics.streaming.live_table import LiveTable
 
 
 class PolarityCounts(LiveTable):
-    """Running author scores over a stream of posts, with the polarity report exported after each batch."""
+    """Running author scores over a stream of posts, with the polarity report exported after each batch.
+
+    A batch moves the counts by the old and the new side of its own authors. Nobody else is recounted.
+    """
 
     _REPORT = "polarity_counts"
 
@@ -24,17 +28,26 @@ class PolarityCounts(LiveTable):
         super().__init__(folder)
         self._folder = Folder(spark, folder)
         self._score = TokenSummer(word_scores(lexicon))
-        self._authors = StoredTable(
-            spark,
-            f"{folder}/author_scores",
-            "screen_name string, n_matches bigint, total_rating bigint",
-            by_hash("screen_name"),
-        )
+        scores = "screen_name string, n_matches bigint, total_rating bigint"
+        self._authors = TieredTable(spark, f"{folder}/author_scores", scores, summed_by("screen_name"))
+        self._sides = TieredTable(spark, f"{folder}/sides", "side string, n bigint", summed_by("side"))
 
     def update(self, batch: DataFrame, load: str) -> None:
+        def sides(authors: DataFrame, change: int) -> DataFrame:
+            return authors.select(polarity(F.col("total_rating")).alias("side"), F.lit(change).alias("n"))
+
         matched = self._score(clean_posts(batch)).where(F.col("n_matches") > 0)
-        self._authors.accumulate(matched.groupBy("screen_name").agg(*score_sums()), load, key=["screen_name"])
-        export_reports(self._folder.spark, {self._REPORT: polarity_counts(self.authors())}, self._folder.path)
+        changes = materialize(matched.groupBy("screen_name").agg(*score_sums()), "author-changes")
+        before = self._authors.look_up(changes.select("screen_name"))
+        after = summed_by("screen_name")(before.unionByName(changes))
+        # The counts come first, since their change is worked out from the scores as they were.
+        self._sides.add(summed_by("side")(sides(before, -1).union(sides(after, 1))), load)
+        self._authors.add(changes, load)
+        export_reports(self._folder.spark, {self._REPORT: self._counts()}, self._folder.path)
+
+    def _counts(self) -> DataFrame:
+        totals = (F.sum(F.when(F.col("side") == side, F.col("n"))) for side in POLARITIES)
+        return self._sides.read().agg(*map(F.zeroifnull, totals)).toDF(*POLARITIES)
 
     def authors(self) -> DataFrame:
         """The current ``rating`` of every author with a match."""
@@ -42,7 +55,7 @@ class PolarityCounts(LiveTable):
 
     def read(self) -> DataFrame:
         if not self._folder.has(self._REPORT):
-            return polarity_counts(self.authors())
+            return self._counts()
         return read_report(self._folder.spark, self._folder.path, self._REPORT)
 
 

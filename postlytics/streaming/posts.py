@@ -9,7 +9,7 @@ from postlytics.operators.cleaning import clean_posts
 from postlytics.operators.retweets import first_hour_retweets, message_sightings, with_messages_of
 from postlytics.operators.scoring import TokenSummer, word_scores
 from postlytics.plans.joins import fits_broadcast
-from postlytics.plans.scratch import cached, materialize, materialize_measured
+from postlytics.plans.scratch import cached, materialize
 from postlytics.plans.shapes import first_per_group
 from postlytics.schemas import POST
 from postlytics.sources.json_posts import parse_posts
@@ -69,19 +69,15 @@ class DistinctPosts(LiveTable):
 class FirstHourRetweets(LiveTable):
     """The retweets that each original in a stream of posts got in its first hour, whichever arrives first.
 
-    Narrow sightings of all posts are stored by day. A batch recounts the originals that share a
-    message and a day with one of its posts.
+    Narrow sightings of all posts are stored by day, and those of originals also by id range. A batch
+    recounts the originals that share a message and a day with one of its posts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._sightings = StoredTable(
-            spark,
-            f"{folder}/sightings",
-            "id bigint, created bigint, is_retweet boolean, message binary",
-            by_day(F.col("created")),
-            clustered=True,
-        )
+        sighting = "id bigint, created bigint, is_retweet boolean, message binary"
+        self._sightings = StoredTable(spark, f"{folder}/sightings", sighting, by_day(F.col("created")), clustered=True)
+        self._originals = StoredTable(spark, f"{folder}/originals", sighting, by_id_range(), clustered=True)
         self._table = StoredTable(
             spark, f"{folder}/first_hours", "id bigint, n_retweets bigint, first_delay bigint", by_id_range()
         )
@@ -90,6 +86,7 @@ class FirstHourRetweets(LiveTable):
         new = materialize(message_sightings(batch), "sightings")
         is_first = not self._sightings.partitions()
         self._sightings.append(new, load)
+        self._originals.append(new.where(~F.col("is_retweet")), load)
         if is_first:
             originals, retweets = new.where(~F.col("is_retweet")), new.where("is_retweet")
         else:
@@ -103,9 +100,8 @@ class FirstHourRetweets(LiveTable):
     def _affected_originals(self, new: DataFrame) -> DataFrame:
         """All sightings of the originals that the new ones could change, as an id can recur on any day."""
         nearby = self._same_messages_near(new, -HOUR).where(~F.col("is_retweet"))
-        ids, span = materialize_measured(nearby.select("id").distinct(), "ids", low=F.min("id"), high=F.max("id"))
-        # The bounds let Parquet statistics skip the files of other days.
-        originals = self._sightings.read().where(~F.col("is_retweet") & F.col("id").between(span["low"], span["high"]))
+        ids = materialize(nearby.select("id").distinct(), "ids")
+        originals = self._originals.read(self._originals.partitions_of(ids))
         return materialize(originals.join(ids, "id", "left_semi"), "affected")
 
     def _same_messages_near(self, sightings: DataFrame, seconds: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.times import DAY, period_of, utc_day
+from postlytics.functions.times import utc_day
 from postlytics.operators.cleaning import with_created
 from postlytics.operators.feed import classify_lines, deleted_ids
 from postlytics.plans.joins import broadcast_if_small
@@ -11,6 +11,7 @@ from postlytics.plans.scratch import materialize, scratch_scope
 from postlytics.plans.shapes import first_per_group
 from postlytics.schemas import POST
 from postlytics.sources.json_posts import parse_posts
+from postlytics.sources.loads import FeedLedger, load_name
 from postlytics.sources.stored_table import Partitioning, StoredTable, by_id_range
 
 
@@ -53,22 +54,24 @@ class PostArchive:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{POST}, received_at timestamp_ltz, day date"
         self.table = StoredTable(spark, path, schema, Partitioning("day", "date", F.col("day")), clustered=True)
+        self._ledger = FeedLedger(spark, path)
 
-    def add(self, feed: DataFrame, load: str) -> None:
-        """Add the feed lines that have a post id. Late posts join their own day, next to its earlier rows."""
-        posts = with_created(parse_posts(feed).where(F.col("id").isNotNull()))
-        self.table.append(posts.withColumn("day", utc_day(F.col("created"))), load)
+    def add(self, feed: DataFrame, n_loads: int = 1) -> None:
+        """Add the new lines that have a post id, in loads that share out the feed's span of ``received_at`` evenly.
 
-    def add_by_arrival(self, feed: DataFrame, days_per_load: int) -> None:
-        """Add a feed in one load per calendar period of ``received_at``, oldest first.
-
-        The loads are named after their periods, so the same feed can be added again when it has grown.
+        Late posts join their own day, next to its earlier rows.
         """
-        length, received_at = days_per_load * DAY, F.col("received_at")
-        periods = feed.select(period_of(F.unix_seconds(received_at), length)).distinct().collect()
-        for (period,) in sorted(periods):
-            start, end = (F.timestamp_seconds(F.lit(number * length)) for number in (period, period + 1))
-            self.add(feed.where((received_at >= start) & (received_at < end)), f"received-from-{period * length}")
+
+        def append(lines: DataFrame, load: str) -> None:
+            posts = with_created(parse_posts(lines).where(F.col("id").isNotNull()))
+            self.table.append(posts.withColumn("day", utc_day(F.col("created"))), load)
+
+        arrival = F.unix_micros("received_at")
+        first, last = (moment or 0 for moment in feed.agg(F.min(arrival), F.max(arrival)).first())
+        part = F.width_bucket(F.coalesce(arrival - first, F.lit(0)), F.lit(0), F.lit(last - first + 1), n_loads)
+        self._ledger.resume(feed, append)
+        for number in range(1, n_loads + 1):
+            self._ledger.take(feed.where(part == number), append)
 
     def summary(self) -> DataFrame:
         """Each day's rows, distinct ids and authors, and the rows that arrived on a later day."""
@@ -101,7 +104,7 @@ class CurrentPosts:
         greatest = first_per_group(posts.where(F.col("id").isNotNull()), ["id"], order)
         self.table.create(by_id_range().cluster(greatest).withColumn("action", F.lit("kept")), "first-content")
 
-    def merge_feed(self, feed: DataFrame, load: str) -> None:
+    def merge_feed(self, feed: DataFrame) -> None:
         """Let the last line of each id in the feed replace its stored row whole, or be inserted."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ class CurrentPosts:
 
         latest = first_per_group(parse_posts(feed).where(F.col("id").isNotNull()), ["id"], [F.desc("line_id")])
         with scratch_scope():
-            self.table.merge(latest.drop(*feed.columns), load, combine)
+            self.table.merge(latest.drop(*feed.columns), load_name(feed), combine)
 
 
 def delivered_posts_table(spark: SparkSession, path: str) -> StoredTable:
@@ -119,7 +122,7 @@ def delivered_posts_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, POST, by_id_range(), clustered=True)
 
 
-def apply_delete_notices(table: StoredTable, feed: DataFrame, load: str) -> None:
+def apply_delete_notices(table: StoredTable, feed: DataFrame) -> None:
     """Remove the posts that the feed reports as deleted from a table that is partitioned by id range.
 
     Only the ranges that a notice falls into are rewritten.
@@ -127,4 +130,4 @@ def apply_delete_notices(table: StoredTable, feed: DataFrame, load: str) -> None
     with scratch_scope():
         ids = materialize(deleted_ids(feed), "deleted-ids")
         ranges = table.partitions_of(ids)
-        table.rewrite(ranges, load, lambda rows: rows.join(broadcast_if_small(ids), "id", "left_anti"))
+        table.rewrite(ranges, load_name(ids), lambda rows: rows.join(broadcast_if_small(ids), "id", "left_anti"))
