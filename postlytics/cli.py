@@ -1,34 +1,44 @@
 """The command line: ``python -m postlytics``, or ``spark-submit`` of the package's ``__main__.py``."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from postlytics.jobs.catalog import all_jobs
+from postlytics.operators.cleaning import SpamRules
 from postlytics.session import build_session
-from postlytics.workflows import analysis, reporting
+from postlytics.workflows import analysis, reporting, views
 
 _RAW_FILE_COMMANDS = {
     "capture_files": analysis.capture_files,
     "analyse_files": analysis.run_analysis,
+    "publish_files": views.publish_landed_files,
     "chart_files": reporting.chart_series_from_files,
     "roll_up_old_files": reporting.country_report,
 }
+_ARGUMENT_TYPES = {str: str, str | None: str, int: int}
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
-    """Offer a function as a command. Its text parameters become arguments, or options if they have a default."""
+    """Offer a function as a command. Its plain parameters become arguments, or options if they have a default."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+
+    def add_option(name: str, kind: type, default: object) -> None:
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="(%(default)s)")
+
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.annotation not in (str, str | None):
-            continue
-        if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
-        else:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
+        if parameter.annotation is SpamRules:
+            for bound in dataclasses.fields(SpamRules):
+                add_option(bound.name, bound.type, bound.default)
+        elif parameter.annotation in _ARGUMENT_TYPES:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            else:
+                add_option(parameter.name, _ARGUMENT_TYPES[parameter.annotation], parameter.default)
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to a new folder")
     command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print without --save (20)")
     command.set_defaults(job=job)
@@ -42,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    if "rules" in inspect.signature(job).parameters:
+        arguments["rules"] = SpamRules(*(arguments.pop(bound.name) for bound in dataclasses.fields(SpamRules)))
 
     result = job(build_session(), **arguments)
     if save:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import read_clean, read_flat
 from postlytics.operators import cleaning, spam
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.sources.tables import read_table
 
 _COUNTS = ("statuses_count", "friends_count", "followers_count")
 
 
-def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_posts(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The posts that are no spam and have a usable text and location: the base of every report."""
-    return read_clean(spark, data_dir).select(
+    return read_clean(spark, data_dir, rules).select(
         "id",
         "source",
         "text",
@@ -35,9 +36,10 @@ FROM clean
 """
 
 
-def remove_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_spam(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The posts that pass the four spam rules, whether or not they have a location."""
-    return cleaning.remove_spam(read_flat(spark, data_dir)).select("id", "screen_name", "text", *_COUNTS, "location")
+    genuine = cleaning.remove_spam(read_flat(spark, data_dir), rules)
+    return genuine.select("id", "screen_name", "text", *_COUNTS, "location")
 
 
 REMOVE_SPAM_SQL = f"""
@@ -46,9 +48,9 @@ SELECT id, screen_name, text, statuses_count, friends_count, followers_count, lo
 """
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """How many posts each of the six cleaning rules removes, so that readers know what reports leave out."""
-    return cleaning.cleaning_funnel(read_flat(spark, data_dir))
+    return cleaning.cleaning_funnel(read_flat(spark, data_dir), rules)
 
 
 CLEANING_FUNNEL_SQL = f"""

@@ -5,21 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import read_clean, read_countries, read_flat, read_scored
 from postlytics.operators import countries
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.operators.sentiment import location_sentiment
 
 
-def country_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The mean sentiment of each country, from posts through author and location ratings, sorted by name."""
-    locations = location_sentiment(read_scored(spark, data_dir))
-    return countries.country_sentiment(locations, read_countries(spark, data_dir))
+    return countries.country_sentiment_of_posts(read_scored(spark, data_dir, rules), read_countries(spark, data_dir))
 
 
 COUNTRY_SENTIMENT_SQL = f"WITH {sql.RATINGS}, {sql.COUNTRY_ROLL_UP} SELECT * FROM country_sentiment"
 
 
-def country_sentiment_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_sentiment_full_names(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """Country sentiment that knows names of several words, so that "South X" does not count as "X"."""
-    locations = location_sentiment(read_scored(spark, data_dir))
+    locations = location_sentiment(read_scored(spark, data_dir, rules))
     return countries.country_sentiment(locations, read_countries(spark, data_dir), match="suffix")
 
 
@@ -80,9 +80,9 @@ FROM tag_uses JOIN countries ON country = {sql.last_token_of("location")} GROUP
 """
 
 
-def sentiment_by_country_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_country_and_day(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The dashboard table of posts, authors and mood by country and day, with all subtotals."""
-    return countries.sentiment_by_country_and_day(read_scored(spark, data_dir), read_countries(spark, data_dir))
+    return countries.sentiment_by_country_and_day(read_scored(spark, data_dir, rules), read_countries(spark, data_dir))
 
 
 SENTIMENT_BY_COUNTRY_AND_DAY_SQL = f"""

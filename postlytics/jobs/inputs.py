@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators.cleaning import clean_posts, flatten_posts
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules, clean_posts, flatten_posts
 from postlytics.operators.scoring import score_posts
 from postlytics.plans.scratch import new_folder, scratch_folder
 from postlytics.sources.reports import export_reports, read_report
@@ -15,9 +15,9 @@ def read_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_posts(read_table(spark, data_dir, "posts"))
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The posts that pass the cleaning rules."""
-    return clean_posts(read_table(spark, data_dir, "posts"))
+    return clean_posts(read_table(spark, data_dir, "posts"), rules)
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
-def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_scored(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The clean posts, each with its score under the word list in force."""
-    return score_posts(read_clean(spark, data_dir), read_lexicon(spark, data_dir))
+    return score_posts(read_clean(spark, data_dir, rules), read_lexicon(spark, data_dir))
 
 
 def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:

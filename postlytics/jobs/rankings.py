@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import exported, read_clean
 from postlytics.operators import rankings
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 
 _REPORTS = f"WITH {sql.CLEAN}, {sql.RANKINGS}"
 
@@ -13,57 +14,77 @@ def _exported_ranking(report: DataFrame, name: str, output_dir: str | None) -> D
     return rankings.in_ranking_order(exported(report, name, output_dir))
 
 
-def top_hashtags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten most used hashtags."""
-    return _exported_ranking(rankings.top_hashtags(read_clean(spark, data_dir)), "top_hashtags", output_dir)
+def top_hashtags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` most used hashtags."""
+    report = rankings.top_hashtags(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "top_hashtags", output_dir)
 
 
 TOP_HASHTAGS_SQL = f"{_REPORTS} SELECT * FROM top_hashtags"
 
 
-def top_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The five profile locations with the most posts."""
-    return _exported_ranking(rankings.top_locations(read_clean(spark, data_dir)), "top_locations", output_dir)
+def top_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` profile locations with the most posts."""
+    report = rankings.top_locations(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "top_locations", output_dir)
 
 
 TOP_LOCATIONS_SQL = f"{_REPORTS} SELECT * FROM top_locations"
 
 
-def top_authors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten authors with the most posts."""
-    return _exported_ranking(rankings.top_authors(read_clean(spark, data_dir)), "top_authors", output_dir)
+def top_authors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` authors with the most posts."""
+    report = rankings.top_authors(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "top_authors", output_dir)
 
 
 TOP_AUTHORS_SQL = f"{_REPORTS} SELECT * FROM top_authors"
 
 
-def top_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The three client applications that most posts are sent from."""
-    return _exported_ranking(rankings.top_clients(read_clean(spark, data_dir)), "top_clients", output_dir)
+def top_clients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` client applications that most posts are sent from."""
+    report = rankings.top_clients(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "top_clients", output_dir)
 
 
 TOP_CLIENTS_SQL = f"{_REPORTS} SELECT * FROM top_clients"
 
 
-def most_followed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten posts whose authors had the most followers; one author can fill several places."""
-    return _exported_ranking(rankings.most_followed(read_clean(spark, data_dir)), "most_followed", output_dir)
+def most_followed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` posts whose authors had the most followers; one author can fill several places."""
+    report = rankings.most_followed(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "most_followed", output_dir)
 
 
 MOST_FOLLOWED_SQL = f"{_REPORTS} SELECT * FROM most_followed"
 
 
-def most_retweeted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten authors whose posts were retweeted most often in the capture."""
-    return _exported_ranking(rankings.most_retweeted(read_clean(spark, data_dir)), "most_retweeted", output_dir)
+def most_retweeted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` authors whose posts were retweeted most often in the capture."""
+    report = rankings.most_retweeted(read_clean(spark, data_dir, rules), k)
+    return _exported_ranking(report, "most_retweeted", output_dir)
 
 
 MOST_RETWEETED_SQL = f"{_REPORTS} SELECT * FROM most_retweeted"
 
 
-def most_followed_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten authors with the largest following, each once."""
-    return rankings.most_followed(read_clean(spark, data_dir), per_author=True)
+def most_followed_authors(
+    spark: SparkSession, data_dir: str, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` authors with the largest following, each once."""
+    return rankings.most_followed(read_clean(spark, data_dir, rules), k, per_author=True)
 
 
 MOST_FOLLOWED_AUTHORS_SQL = f"""
@@ -73,9 +94,11 @@ WHERE screen_name IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
 """
 
 
-def most_retweeted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten originals that most accounts retweeted, with the audience that those accounts could reach."""
-    return rankings.most_retweeted_posts(read_clean(spark, data_dir))
+def most_retweeted_posts(
+    spark: SparkSession, data_dir: str, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` originals that most accounts retweeted, with the audience that those accounts could reach."""
+    return rankings.most_retweeted_posts(read_clean(spark, data_dir, rules), k)
 
 
 MOST_RETWEETED_POSTS_SQL = f"""
@@ -91,9 +114,9 @@ FROM retweeters GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10
 """
 
 
-def extract_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_client(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The client application of every post, taken out of its HTML anchor."""
-    return rankings.extract_client(read_clean(spark, data_dir))
+    return rankings.extract_client(read_clean(spark, data_dir, rules))
 
 
 EXTRACT_CLIENT_SQL = f"""
@@ -102,17 +125,19 @@ SELECT id, screen_name, label AS source, label[2:] AS client FROM (SELECT *, {sq
 """
 
 
-def client_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top three clients, each with its percentage of those three's posts."""
-    return rankings.client_share(rankings.top_clients(read_clean(spark, data_dir)))
+def client_share(spark: SparkSession, data_dir: str, k: int = 3, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
+    """The top ``k`` clients, each with its percentage of their posts together."""
+    return rankings.client_share(rankings.top_clients(read_clean(spark, data_dir, rules), k))
 
 
 CLIENT_SHARE_SQL = f"{_REPORTS} SELECT * FROM client_share"
 
 
-def top_authors_per_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active authors of every 15 minutes."""
-    return rankings.top_authors_per_quarter_hour(read_clean(spark, data_dir))
+def top_authors_per_quarter_hour(
+    spark: SparkSession, data_dir: str, k: int = 10, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``k`` most active authors of every 15 minutes."""
+    return rankings.top_authors_per_quarter_hour(read_clean(spark, data_dir, rules), k)
 
 
 TOP_AUTHORS_PER_QUARTER_HOUR_SQL = f"""
@@ -126,9 +151,9 @@ FROM counts QUALIFY rank <= 10
 """
 
 
-def shared_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_link_hosts(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The web sites that posts link to, and how widely each is shared."""
-    return rankings.shared_link_hosts(read_clean(spark, data_dir))
+    return rankings.shared_link_hosts(read_clean(spark, data_dir, rules))
 
 
 SHARED_LINK_HOSTS_SQL = rf"""

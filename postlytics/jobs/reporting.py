@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.ingest import CAPTURED
-from postlytics.jobs.inputs import as_text_files, output_folder, read_clean, read_countries, read_lexicon
+from postlytics.jobs.inputs import as_text_files, output_folder, read_countries, read_scored
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.plans.scratch import scratch_scope
 from postlytics.sources.tables import DEFAULT_DATABASE, read_table, stream_table, table_path
 from postlytics.sources.text_files import parse_lexicon
 from postlytics.workflows import analysis, reporting, views
 
 
-def run_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """The whole analysis, from the feed's JSON files and the word list file to eight CSV reports.
 
     Returns every row of the exports as ``report``, ``label`` and ``value``.
@@ -19,7 +22,7 @@ def run_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = No
     with scratch_scope():
         posts_dir = as_text_files(spark, data_dir, "feed_lines")
         word_list = as_text_files(spark, data_dir, "lexicon_lines")
-        return analysis.run_analysis(spark, posts_dir, word_list, output_folder(spark, output_dir, "analysis"))
+        return analysis.run_analysis(spark, posts_dir, word_list, output_folder(spark, output_dir, "analysis"), rules)
 
 
 _REPORT_ROWS = """
@@ -38,10 +41,12 @@ WITH {sql.FEED_POSTS}, flat AS (FROM feed_posts), {sql.CLEAN_OF_FLAT}, {sql.RANK
      {sql.NEXT_LEXICON}, {sql.ratings_under("next_lexicon")}, {sql.POLARITY} {_REPORT_ROWS}"""
 
 
-def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """Export all eight reports on the stored posts from one scan, and return the rows of the exports."""
     reports_dir = output_folder(spark, output_dir, "reports")
-    analysis.export_all_reports(read_clean(spark, data_dir), read_lexicon(spark, data_dir), reports_dir)
+    analysis.export_standard_reports(read_scored(spark, data_dir, rules), reports_dir)
     return analysis.exported_rows(spark, reports_dir)
 
 
@@ -66,10 +71,12 @@ SELECT * FROM country_sentiment
 """
 
 
-def publish_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """Publish every stage and report to SQL users in one database, and count the rows under each name."""
     posts, lexicon = table_path(data_dir, "posts"), table_path(data_dir, "lexicon")
-    views.publish_views(spark, posts, lexicon, DEFAULT_DATABASE, output_folder(spark, output_dir, "tables"))
+    views.publish_views(spark, posts, lexicon, DEFAULT_DATABASE, output_folder(spark, output_dir, "tables"), rules)
     return views.published_row_counts(spark, DEFAULT_DATABASE)
 
 
@@ -85,10 +92,12 @@ author_sentiment AS (FROM authors), location_sentiment AS (FROM locations)
 """
 
 
-def chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """Export the reports, and derive the data points of all seven charts from those files."""
     reports_dir = output_folder(spark, output_dir, "reports")
-    analysis.export_all_reports(read_clean(spark, data_dir), read_lexicon(spark, data_dir), reports_dir)
+    analysis.export_standard_reports(read_scored(spark, data_dir, rules), reports_dir, reporting.CHARTED_REPORTS)
     return reporting.chart_series(spark, reports_dir, read_countries(spark, data_dir))
 
 

@@ -5,29 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import exported, output_folder, read_clean, read_lexicon, read_scored
 from postlytics.operators import scoring, sentiment
+from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.sources.tables import DEFAULT_DATABASE, save_table
 
 
-def _post_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.explode_words(scoring.split_words(read_clean(spark, data_dir)))
+def _post_words(spark: SparkSession, data_dir: str, rules: SpamRules) -> DataFrame:
+    return scoring.explode_words(scoring.split_words(read_clean(spark, data_dir, rules)))
 
 
-def _polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.polarity_counts(sentiment.author_ratings(read_scored(spark, data_dir).where("n_matches > 0")))
+def _polarity_counts(spark: SparkSession, data_dir: str, rules: SpamRules) -> DataFrame:
+    matched = read_scored(spark, data_dir, rules).where("n_matches > 0")
+    return sentiment.polarity_counts(sentiment.author_ratings(matched))
 
 
-def build_word_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_word_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the lower-cased words of the clean posts as the table ``post_words``, replacing an earlier one."""
     folder = output_folder(spark, output_dir, "tables")
-    return save_table(_post_words(spark, data_dir), DEFAULT_DATABASE, "post_words", folder)
+    return save_table(_post_words(spark, data_dir, rules), DEFAULT_DATABASE, "post_words", folder)
 
 
 BUILD_WORD_TABLE_SQL = f"WITH {sql.CLEAN}, {sql.TOKENS} SELECT id, screen_name, word FROM tokens"
 
 
-def rate_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_words(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """Every word of a clean post that the word list knows, with its rating: the evidence behind the scores."""
-    return scoring.rate_words(_post_words(spark, data_dir), read_lexicon(spark, data_dir))
+    return scoring.rate_words(_post_words(spark, data_dir, rules), read_lexicon(spark, data_dir))
 
 
 RATE_WORDS_SQL = f"""
@@ -35,9 +39,9 @@ WITH {sql.CLEAN}, {sql.TOKENS} SELECT id, screen_name, word, rating FROM tokens
 """
 
 
-def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The score and polarity of every clean post."""
-    return sentiment.post_sentiment(read_scored(spark, data_dir))
+    return sentiment.post_sentiment(read_scored(spark, data_dir, rules))
 
 
 POST_SENTIMENT_SQL = f"""
@@ -47,17 +51,17 @@ FROM scored
 """
 
 
-def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The mean rating of the words in each author's clean posts, highest first."""
-    return sentiment.author_sentiment(rate_words(spark, data_dir))
+    return sentiment.author_sentiment(rate_words(spark, data_dir, rules))
 
 
 AUTHOR_SENTIMENT_SQL = f"WITH {sql.RATINGS} SELECT * FROM authors"
 
 
-def phrase_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_aware_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """Author ratings in which punctuation hides no word and phrases such as "not good" take effect."""
-    return sentiment.phrase_aware_sentiment(read_clean(spark, data_dir), read_lexicon(spark, data_dir))
+    return sentiment.phrase_aware_sentiment(read_clean(spark, data_dir, rules), read_lexicon(spark, data_dir))
 
 
 PHRASE_AWARE_SENTIMENT_SQL = f"""
@@ -79,10 +83,10 @@ SELECT screen_name, count(*) AS n_hits, avg(rating) AS rating FROM hits JOIN lon
 """
 
 
-def attach_author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_author_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """Every clean post with its author's overall rating."""
-    posts = read_clean(spark, data_dir).select("id", "screen_name", "location")
-    return sentiment.attach_author_sentiment(posts, sentiment.author_ratings(read_scored(spark, data_dir)))
+    posts = read_clean(spark, data_dir, rules).select("id", "screen_name", "location")
+    return sentiment.attach_author_sentiment(posts, sentiment.author_ratings(read_scored(spark, data_dir, rules)))
 
 
 ATTACH_AUTHOR_SENTIMENT_SQL = f"""
@@ -90,33 +94,38 @@ WITH {sql.RATINGS} SELECT id, screen_name, location, rating FROM clean LEFT JOIN
 """
 
 
-def location_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def location_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """The mean author rating over the posts of every profile location, exported as CSV."""
-    return exported(sentiment.location_sentiment(read_scored(spark, data_dir)), "location_sentiment", output_dir)
+    report = sentiment.location_sentiment(read_scored(spark, data_dir, rules))
+    return exported(report, "location_sentiment", output_dir)
 
 
 LOCATION_SENTIMENT_SQL = f"WITH {sql.RATINGS} SELECT * FROM locations"
 
 
-def polarity_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def polarity_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
+) -> DataFrame:
     """How many authors are positive, negative and neutral, exported as CSV."""
-    return exported(_polarity_counts(spark, data_dir), "polarity_counts", output_dir)
+    return exported(_polarity_counts(spark, data_dir, rules), "polarity_counts", output_dir)
 
 
 POLARITY_COUNTS_SQL = f"WITH {sql.RATINGS}, {sql.POLARITY} SELECT * FROM polarity_counts"
 
 
-def polarity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_share(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """The positive, negative and neutral authors as three rows with percentages."""
-    return sentiment.polarity_share(_polarity_counts(spark, data_dir))
+    return sentiment.polarity_share(_polarity_counts(spark, data_dir, rules))
 
 
 POLARITY_SHARE_SQL = f"WITH {sql.RATINGS}, {sql.POLARITY} SELECT * FROM polarity_share"
 
 
-def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_sentiment(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """How often, by how many authors and in what mood each account is talked about."""
-    return sentiment.mention_sentiment(read_scored(spark, data_dir))
+    return sentiment.mention_sentiment(read_scored(spark, data_dir, rules))
 
 
 MENTION_SENTIMENT_SQL = f"""

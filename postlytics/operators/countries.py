@@ -14,6 +14,7 @@ from postlytics.functions.text import last_place_word, place_name
 from postlytics.functions.times import utc_day
 from postlytics.operators.cleaning import with_created
 from postlytics.operators.rankings import explode_hashtags
+from postlytics.operators.sentiment import location_sentiment
 from postlytics.plans.joins import broadcast_if_small
 from postlytics.plans.lookup import WordLookup
 from postlytics.plans.scratch import materialize
@@ -76,9 +77,11 @@ def infer_town_countries(flat: DataFrame, countries: DataFrame, min_agreement: f
         .withColumn("agreement", F.col("n_authors") / F.sum("n_authors").over(Window.partitionBy("town")))
     )
     towns = first_per_group(votes, ["town"], [F.desc("n_authors"), "country"])
-    unplaced = uses.where(F.col("country").isNull()).groupBy("location", "town").agg(F.sum("n").alias("n_posts"))
-    resolved = unplaced.join(towns.where(F.col("agreement") >= min_agreement), "town")
-    return resolved.select("location", "country", "n_posts", "n_authors", "agreement")
+    # With stored tables on both sides, adaptive execution can split a town that many locations name.
+    towns = materialize(towns.where(F.col("agreement") >= min_agreement), "towns")
+    resolved = uses.where(F.col("country").isNull()).drop("country").join(towns, "town")
+    totals = resolved.groupBy("location", "country", "n_authors", "agreement").agg(F.sum("n").alias("n_posts"))
+    return totals.select("location", "country", "n_posts", "n_authors", "agreement")
 
 
 def country_sentiment(locations: DataFrame, countries: DataFrame, match: Match = "last_token") -> DataFrame:
@@ -91,6 +94,13 @@ def country_sentiment(locations: DataFrame, countries: DataFrame, match: Match =
     )
 
 
+def country_sentiment_of_posts(scored: DataFrame, countries: DataFrame) -> DataFrame:
+    """:func:`country_sentiment` by the last word, without rating the locations that lie in no country."""
+    locations = location_sentiment(scored, keep=lambda rows: keep_known_countries(rows, countries))
+    by_country = locations.groupBy(last_place_word("location").alias("location"))
+    return by_country.agg(F.avg("rating").alias("sentiment")).orderBy("location")
+
+
 def top_hashtags_by_country(clean: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
     """The most used hashtags of each country."""
     uses = explode_hashtags(keep_known_countries(clean, countries))

@@ -7,13 +7,15 @@ matched words. A location's rating averages author ratings over its posts. A cou
 ``scored`` stands for clean posts that have been through :func:`~postlytics.operators.scoring.score_posts`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.scores import POLARITIES, mean_rating, percent, polarity, pooled_rating, score_sums
 from postlytics.operators.scoring import score_phrases
-from postlytics.plans.joins import left_join_skewed
-from postlytics.plans.scratch import materialize
+from postlytics.plans.joins import is_small, left_join_skewed
+from postlytics.plans.scratch import materialize, materialize_measured
 
 
 def post_sentiment(scored: DataFrame) -> DataFrame:
@@ -56,22 +58,30 @@ def author_ratings_from_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("screen_name").agg(F.sum("n_posts").alias("n_posts"), pooled_rating())
 
 
-def location_ratings(activity: DataFrame, authors: DataFrame) -> DataFrame:
+def location_ratings(activity: DataFrame, authors: DataFrame, authors_are_small: bool = False) -> DataFrame:
     """Average the authors' ratings over each location's posts; null if none of its authors is rated.
 
     ``activity`` has the ``n_posts`` of each ``screen_name`` and ``location``, and ``authors`` has the
-    columns of :func:`author_ratings`.
+    columns of :func:`author_ratings`. They are broadcast if the caller has measured them to be small.
     """
-    rated = left_join_skewed(activity.select("screen_name", "location", "n_posts"), authors, "screen_name", "n_posts")
+    activity = activity.where(F.col("location").isNotNull()).select("screen_name", "location", "n_posts")
+    if authors_are_small:
+        rated = activity.join(F.broadcast(authors.drop("n_posts")), "screen_name", "left")
+    else:
+        rated = left_join_skewed(activity, authors, "screen_name", "n_posts")
     n_posts, rating = F.col("n_posts"), F.col("rating")
     mean = F.try_divide(F.sum(n_posts * rating), F.sum(F.when(rating.isNotNull(), n_posts)))
-    return rated.where(F.col("location").isNotNull()).groupBy("location").agg(mean.alias("rating"))
+    return rated.groupBy("location").agg(mean.alias("rating"))
+
 
+def location_sentiment(scored: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The rating of every location exactly as written, from a single pass over the posts.
 
-def location_sentiment(scored: DataFrame) -> DataFrame:
-    """The rating of every location exactly as written, from a single pass over the posts."""
-    totals = materialize(author_location_totals(scored), "author-locations")
-    return location_ratings(totals, author_ratings_from_totals(totals))
+    ``keep`` filters rows by their location before they meet the authors, whose ratings still come from all posts.
+    """
+    totals = author_location_totals(scored)
+    totals, size = materialize_measured(totals, "author-locations", small=is_small(totals))
+    return location_ratings(keep(totals), author_ratings_from_totals(totals), size["small"])
 
 
 def polarity_counts(authors: DataFrame) -> DataFrame:

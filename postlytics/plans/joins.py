@@ -41,17 +41,13 @@ def left_join_skewed(rows: DataFrame, table: DataFrame, key: str, weight: str) -
 
     ``table[weight]`` says how many rows each key has. Of the keys with ``MIN_HOT_ROWS``, the ``HOT_KEYS``
     heaviest are answered by a broadcast of that fixed size, so no key is left with a large share of the rows.
-    Answered rows and rows with a null key cross the shuffle join under a salt that matches nothing. It
-    is a hash of the row and its input partition, so it spreads even identical rows and survives a retry.
+    Only the other rows, and none with a null key, are shuffled. ``rows`` is read twice for that.
     """
-    values = [name for name in table.columns if name not in (key, weight)]
+    values = table.drop(weight)
     heaviest = table.where(F.col(weight) >= MIN_HOT_ROWS).orderBy(F.desc(weight), key).limit(HOT_KEYS)
-    hot = heaviest.select(key, F.struct(*values).alias("_hot"))
-    by_key = F.concat(F.lit("key "), F.col(key).cast("string"))
-    salt = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
-    return (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_route", F.coalesce(F.when(F.col("_hot").isNull(), by_key), salt))
-        .join(table.select(by_key.alias("_route"), F.struct(*values).alias("_cold")), "_route", "left")
-        .select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
-    )
+    hot = heaviest.select(key, F.struct(*values.columns).alias("_hot")).where(F.col(key).isNotNull())
+    marked = rows.join(F.broadcast(hot), key, "left")
+    is_answered = F.col("_hot").isNotNull() | F.col(key).isNull()
+    added = [name for name in values.columns if name != key]
+    answered = marked.where(is_answered).select(*rows.columns, *(F.col("_hot")[name].alias(name) for name in added))
+    return answered.unionByName(marked.where(~is_answered).drop("_hot").join(values, key, "left"))

@@ -1,13 +1,17 @@
 """The main runs: from the feed to landed files, from those to exported reports, and on to the country roll-up."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.scores import POLARITIES
-from postlytics.operators import rankings, sentiment
+from postlytics.operators import sentiment
 from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules, clean_posts
 from postlytics.operators.countries import country_sentiment
-from postlytics.operators.scoring import explode_words, rate_words, score_posts, split_words
+from postlytics.operators.scoring import explode_words, score_posts, split_words
+from postlytics.operators.tallies import standard_reports
+from postlytics.plans.parallel import run_together
 from postlytics.plans.scratch import materialize, scratch_scope
 from postlytics.plans.shapes import union_all
 from postlytics.sources.json_posts import scan_posts
@@ -42,8 +46,8 @@ def run_analysis(
     posts_dir: str,
     word_list_file: str,
     output_dir: str,
-    database: str = "analysis_run",
     rules: SpamRules = DEFAULT_RULES,
+    database: str = "analysis_run",
 ) -> DataFrame:
     """Analyse a folder of JSON posts with a tab-separated word list, and return the exported rows.
 
@@ -52,44 +56,29 @@ def run_analysis(
     The JSON is parsed once, so all reports cover the same posts even while the capture adds files.
     """
     tables_dir, reports_dir = f"{output_dir}/tables", f"{output_dir}/reports"
+
+    def parse() -> DataFrame:
+        return materialize(_report_columns(clean_posts(scan_posts(spark, posts_dir), rules)), "clean-posts")
+
+    def store_words() -> DataFrame:
+        return save_table(explode_words(split_words(clean)), database, "post_words", tables_dir)
+
     with scratch_scope():
-        lexicon = load_lexicon(spark, word_list_file, database, tables_dir)
-        clean = materialize(_report_columns(clean_posts(scan_posts(spark, posts_dir), rules), "text"), "clean-posts")
-        post_words = save_table(explode_words(split_words(clean)), database, "post_words", tables_dir)
-        matches = rate_words(post_words, lexicon.where(F.col("rating").isNotNull())).select(
-            "screen_name", F.lit(1).alias("n_matches"), F.col("rating").alias("total_rating")
-        )
-        posts = clean.select("screen_name", F.lit(1).alias("n_posts"))
-        authors = sentiment.author_ratings_from_totals(posts.unionByName(matches, allowMissingColumns=True))
-        export_reports(spark, _reports(clean, authors), reports_dir)
+        clean, lexicon = run_together(spark, [parse, lambda: load_lexicon(spark, word_list_file, database, tables_dir)])
+        run_together(spark, [store_words, lambda: export_standard_reports(score_posts(clean, lexicon), reports_dir)])
     return exported_rows(spark, reports_dir)
 
 
-def export_all_reports(clean: DataFrame, lexicon: DataFrame, reports_dir: str) -> None:
-    """Export the eight reports from one pass over clean posts, without storing their words."""
+def export_standard_reports(scored: DataFrame, reports_dir: str, names: Iterable[str] = tuple(REPORT_SCHEMAS)) -> None:
+    """Export the named reports, by default all eight, from one pass over scored clean posts."""
     with scratch_scope():
-        scored = materialize(_report_columns(score_posts(clean, lexicon), "n_matches", "total_rating"), "scored-posts")
-        export_reports(clean.sparkSession, _reports(scored, sentiment.author_ratings(scored)), reports_dir)
+        reports = standard_reports(scored)
+        export_reports(scored.sparkSession, {name: reports[name] for name in names}, reports_dir)
 
 
-def _report_columns(clean: DataFrame, *more: str) -> DataFrame:
+def _report_columns(clean: DataFrame) -> DataFrame:
     retweeted = F.struct(F.struct("retweeted_status.user.screen_name").alias("user")).alias("retweeted_status")
-    return clean.select("id", "screen_name", "location", "source", "followers_count", "hashtags", retweeted, *more)
-
-
-def _reports(clean: DataFrame, authors: DataFrame) -> dict[str, DataFrame]:
-    authors = materialize(authors, "author-ratings")
-    activity = clean.groupBy("screen_name", "location").agg(F.count("*").alias("n_posts"))
-    return {
-        "top_hashtags": rankings.top_hashtags(clean),
-        "top_locations": rankings.top_locations(clean),
-        "top_authors": rankings.top_authors(clean),
-        "top_clients": rankings.top_clients(clean),
-        "most_followed": rankings.most_followed(clean),
-        "most_retweeted": rankings.most_retweeted(clean),
-        "location_sentiment": sentiment.location_ratings(activity, authors),
-        "polarity_counts": sentiment.polarity_counts(authors),
-    }
+    return clean.select("id", "screen_name", "location", "source", "followers_count", "hashtags", retweeted, "text")
 
 
 def exported_rows(spark: SparkSession, reports_dir: str) -> DataFrame:

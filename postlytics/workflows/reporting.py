@@ -12,6 +12,7 @@ from postlytics.sources.reports import read_csv, read_report, read_unquoted_repo
 from postlytics.sources.text_files import load_countries
 
 _BAR_CHARTS = ("top_hashtags", "top_authors", "most_followed", "most_retweeted")
+CHARTED_REPORTS = (*_BAR_CHARTS, "top_clients", "polarity_counts", "location_sentiment")
 
 
 def chart_series(spark: SparkSession, reports_dir: str, countries: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql.types import StructType
 
 from postlytics import cli
+from postlytics.functions.text import is_blank
 from postlytics.jobs import maintenance, reporting
 from postlytics.jobs.catalog import all_jobs, sql_of
 from postlytics.operators.cleaning import SpamRules
 from postlytics.schemas import POST
+from postlytics.sources.json_posts import parse_posts, posts_query
 from postlytics.sources.reports import REPORT_SCHEMAS
-from postlytics.sources.tables import table_path
+from postlytics.sources.tables import read_table, table_path
+from postlytics.sources.tiered_table import TieredTable
+from postlytics.streaming.authors import PolarityCounts
 from postlytics.workflows import author_tables, post_tables, views
 from tests.builders import add_file, delete_notice, feed_rows, frame, moment, post, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -40,6 +44,13 @@ def test_the_command_line_captures_analyses_and_charts_raw_files(spark, tmp_path
     assert exported == '"Port, Aland",-3.0\n'
     assert_rows(spark.table("analysis_run.post_words"), [(1, "zed", word) for word in ("a", "good", "match")])
 
+    cli.main(["publish_files", *arguments[1:3], f"{tmp_path}/tables", "--database", "landed", "--min-length", "12"])
+    (tmp_path / "incoming" / "1.json").write_text(json.dumps(post(2, text="a much longer match")))
+    cli.main(["capture_files", f"{tmp_path}/incoming", f"{tmp_path}/phrases.txt", f"{tmp_path}/out"])
+    spark.catalog.refreshTable("landed.raw_lines")
+    assert_rows(spark.sql("SELECT id FROM landed.raw_posts"), [(1,), (2,)])
+    assert_rows(spark.sql("SELECT id FROM landed.clean_posts"), [(2,)])
+
     (tmp_path / "countries.txt").write_text("Aland\n")
     cli.main(["chart_files", f"{tmp_path}/out/reports", f"{tmp_path}/countries.txt", "--save", f"{tmp_path}/charts"])
     assert ("country_sentiment", 1, "ALAND", -3.0) in rows_of(spark.read.parquet(f"{tmp_path}/charts"))
@@ -55,7 +66,7 @@ def test_published_views_hold_what_the_jobs_return(spark, awkward_dir, empty_dir
     for data_dir in (empty_dir, awkward_dir):
         views.publish_views(spark, table_path(data_dir, "posts"), table_path(data_dir, "lexicon"), "pub", str(tmp_path))
     jobs = all_jobs()
-    for name in (*REPORT_SCHEMAS, "remove_spam", "extract_client", "rate_words", "author_sentiment"):
+    for name in (*REPORT_SCHEMAS, "remove_spam", "clean_posts", "extract_client", "rate_words", "author_sentiment"):
         columns, rows = run_sql(sql_of(jobs[name]), awkward_dir)
         assert_rows(spark.table(f"pub.{name}").select(columns), rows)
     assert_matches_sql(spark.table("pub.post_words"), sql_of(jobs["build_word_table"]), awkward_dir)
@@ -63,6 +74,14 @@ def test_published_views_hold_what_the_jobs_return(spark, awkward_dir, empty_dir
     assert stored == {"raw_posts", "lexicon", "post_words"}
 
 
+def test_the_view_of_landed_lines_holds_the_posts_that_a_scan_finds(spark, awkward_dir):
+    lines = read_table(spark, awkward_dir, "feed_lines").select("line")
+    lines.createOrReplaceTempView("awkward_lines")
+    in_view, scanned = spark.sql(posts_query("awkward_lines")), parse_posts(lines.where(~is_blank("line")))
+    assert in_view.dtypes == scanned.dtypes
+    assert sorted(map(str, in_view.collect())) == sorted(map(str, scanned.collect()))
+
+
 def test_temporary_views_work_over_any_posts_and_rules(spark):
     session = spark.newSession()
     posts = frame(session, "posts", [post(text="a good match", statuses=20), post(text="a bad match", statuses=10)])
@@ -106,15 +125,65 @@ def test_the_archive_takes_a_grown_feed_again_and_files_late_posts_under_their_o
     assert_rows(spark.read.parquet(f"{tmp_path}/out/day=2025-06-24").select("id"), [(1,), (3,)])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        maintenance.merge_feed_into_posts,
-        maintenance.apply_delete_notices,
-        maintenance.upsert_author_profiles,
-        maintenance.refresh_location_sentiment,
-    ],
-)
+def test_the_archive_keeps_separate_feeds_of_one_day_and_cuts_a_short_one_in_two(spark, tmp_path):
+    for name, posts in (("first", [post(1), post(2)]), ("second", [post(3)])):
+        data_dir = write_tables(tmp_path / name, feed_lines=feed_rows(posts))
+        summary = maintenance.archive_posts_by_day(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(summary, [(date(2025, 6, 24), 3, 3, 1, 0)])
+    assert len(list(tmp_path.glob("out/day=2025-06-24/load=*"))) == 3
+
+
+FEED_JOBS = [
+    maintenance.merge_feed_into_posts,
+    maintenance.apply_delete_notices,
+    maintenance.upsert_author_profiles,
+    maintenance.refresh_location_sentiment,
+]
+
+
+@pytest.mark.parametrize("job", [*FEED_JOBS, maintenance.approx_rolling_audience])
+def test_a_rerun_takes_in_a_grown_input_or_refuses_it(spark, tmp_path, job):
+    tables = {"lexicon": [("good", 2), ("bad", -3)], "country_lines": ["Midtown"]}
+    posts, feed = [post(1, text="a good start"), post(2, "ann")], feed_rows([post(3, text="a bad second half")])
+    data_dir = write_tables(tmp_path / "data", posts=posts, feed_lines=feed, **tables)
+    job(spark, data_dir, f"{tmp_path}/out")
+    add_file(tmp_path / "data", "feed_lines", feed_rows([delete_notice(2), post(1, text="good again now", at=9)], 5))
+    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), sql_of(job), data_dir)
+    add_file(tmp_path / "data", "posts", [post(7, "bo")])
+    if job in (maintenance.upsert_author_profiles, maintenance.approx_rolling_audience):
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), sql_of(job), data_dir)
+    else:
+        with pytest.raises(ValueError, match="started from 2 posts"):
+            job(spark, data_dir, f"{tmp_path}/out")
+
+
+def test_a_refresh_stopped_between_its_tables_is_finished_on_a_grown_feed(spark, tmp_path, monkeypatch):
+    job, feed = maintenance.refresh_location_sentiment, feed_rows([post(text="a bad second half", location="Moved")])
+    tables = {"posts": [post(text="a good start")], "feed_lines": feed, "lexicon": [("good", 2), ("bad", -3)]}
+    data_dir, calls = write_tables(tmp_path / "data", **tables), [TieredTable.add] * 5
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(TieredTable, "add", lambda *args: calls.pop()(*args))
+        job(spark, data_dir, f"{tmp_path}/out")
+    add_file(tmp_path / "data", "feed_lines", feed_rows([post(text="good good finish")], first_line_id=5))
+    assert_rows(job(spark, data_dir, f"{tmp_path}/out"), [("Midtown", 0.75), ("Moved", 0.75)])
+
+
+@pytest.mark.parametrize("kind", ["profiles", "sentiment", "polarity"])
+def test_a_small_load_leaves_the_files_of_a_large_history_alone(spark, tmp_path, kind):
+    lexicon, folder = frame(spark, "lexicon", [("plain", 1)]), str(tmp_path)
+    add = {
+        "profiles": author_tables.AuthorProfiles(spark, folder).add,
+        "sentiment": lambda posts, load: author_tables.SentimentTables(spark, folder).add(posts, lexicon, load),
+        "polarity": PolarityCounts(spark, folder, lexicon).update,
+    }[kind]
+    posts = [post(author=f"fan{number}", location=f"Town {number}") for number in range(5000)]
+    add(frame(spark, "posts", posts), "history")
+    stored = set(tmp_path.glob("**/tier=6/*.parquet"))
+    add(frame(spark, "posts", posts[::17]), "news")
+    assert stored and set(tmp_path.glob("**/tier=6/*.parquet")) == stored
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
 def test_two_feeds_and_a_repeat_equal_one_run_over_both_without_the_old_posts(spark, tmp_path, job):
     posts = [post(1, text="a good start", at=50), post(2, "ann", "bad bad luck"), post(3), post(None)]
     first = feed_rows([post(1, text="bad finish now", location="Moved", at=90), post(4), delete_notice(2)])
@@ -124,7 +193,7 @@ def test_two_feeds_and_a_repeat_equal_one_run_over_both_without_the_old_posts(sp
     job(spark, write_tables(tmp_path / "first", posts=posts, feed_lines=first, lexicon=lexicon), f"{tmp_path}/out")
     later_dir = write_tables(tmp_path / "second", feed_lines=second, lexicon=lexicon)
     for _ in range(2):
-        result = job(spark, later_dir, f"{tmp_path}/out", load="later")
+        result = job(spark, later_dir, f"{tmp_path}/out")
     both_dir = write_tables(tmp_path / "both", posts=posts, feed_lines=first + second, lexicon=lexicon)
     assert_matches_sql(result, sql_of(job), both_dir)
 
