@@ -108,7 +108,7 @@ def pack_documents(
 
     def merge(leftovers: pa.Table) -> pa.Table:
         pieces = [Piece(**row) for row in leftovers.select(Piece._fields).to_pylist()]
-        pieces.sort(key=lambda piece: (-len(piece.ids), piece.doc_id or 0, piece.ids))
+        pieces.sort(key=lambda piece: (-len(piece.ids), piece.doc_id or 0, piece[1:]))
         sequence_ids = count(leftovers["merge"][0].as_py() << _PARTITION_SHIFT | 1 << _COUNTER_BITS)
         columns = _placed_columns(best_fit(pieces, capacity, max_open * _PARTITIONS_PER_MERGE), sequence_ids)
         return pa.table(columns, schema=leftovers.drop_columns("merge").schema)

@@ -74,6 +74,8 @@ def _distinct_with_bytes(suspects: DataFrame, texts: DataFrame, length: int) ->
     distinct = suspects.groupBy("group", "digest").agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
     )
+    # The choice of places is written down before a shuffle depends on it, as a retried task may choose otherwise.
+    distinct = materialize(distinct, "distinct-suspects")
     wanted = distinct.groupBy(ROW_KEY).agg(
         F.collect_list(F.struct("group", "copies", "start", "n_windows", "lead")).alias("segments")
     )
