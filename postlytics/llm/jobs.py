@@ -118,3 +118,43 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_by_host(measured.drop("text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+HOST_QUALITY_VERDICTS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+           lower(trim(source, ' ')) AS address,
+           nullif(regexp_extract(address, '^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1), '') AS host
+    FROM documents),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+windows AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS three
+    FROM placed WINDOW in_order AS (PARTITION BY row_no ORDER BY place)),
+repeated AS (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, three) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT place) AS n
+    FROM (SELECT row_no, unnest(range(place, place + 3)) AS place FROM repeated) GROUP BY row_no),
+measured AS (
+    SELECT doc_id, host, len(words) AS n_words,
+           length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+           base_failed OR 4 * n_symbols > n_words OR 2 * n_dup_lines > len(lines) OR word_chars > 20 * n_words AS failed
+    FROM docs LEFT JOIN covered USING (row_no)),
+hosts AS (SELECT host, count(*) AS n, count(*) FILTER (failed) AS f FROM measured WHERE host IS NOT NULL GROUP BY host),
+prior AS (
+    SELECT sum(f) / sum(n) AS mean, mean * (1 - mean) AS spread,
+           sum(f * f / n) - sum(n) * mean * mean - (count(*) - 1) * spread AS excess,
+           (sum(n) - sum(n * n) / sum(n) - (count(*) - 1)) * spread AS utmost,
+           if(excess > 0 AND utmost > 0, least(greatest(utmost / excess - 1, 2), 1000), 1000) AS strength
+    FROM hosts),
+verdicts AS (
+    SELECT host, (f + mean * strength) / (n + strength) AS rate,
+           rate > 0.5 AND rate - 2 * sqrt(rate * (1 - rate) / (n + strength + 1)) > mean AS blocked
+    FROM hosts, prior)
+SELECT measured.* EXCLUDE (host, failed), NOT failed AND blocked IS NOT TRUE AS kept
+FROM measured LEFT JOIN verdicts USING (host)
+"""

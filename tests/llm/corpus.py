@@ -20,6 +20,7 @@ ODD_TEXTS = [
     "no break space \x1f \x85 and a NUL \x00 too",
     "İSTANBUL Straße ΟΔΟΣ K ﬁne é ́x",
     "日本語のテキスト 😀😀 ﻿ ▁marks▁ <s> <|endoftext|> x<|startoftext|>y",
+    "İ. aİb, é. x'. it's' <|endoftext|>. \u095c. word?!",
     "same line\nsame line\r\nsame line\n\n \nsame line",
 ]
 
