@@ -45,7 +45,7 @@ def write_word_ratings(ratings: DataFrame, folder: str) -> None:
 def _fit_ridge(examples: DataFrame, min_posts: int, penalty: float, max_gap: float) -> DataFrame:
     """Solve the centred normal equations by preconditioned conjugate gradients, with one row per word.
 
-    Only sums reach the driver. The loss exceeds its minimum by at most the squared residual over the penalty.
+    Only sums are collected. The loss exceeds its minimum by at most the squared residual over the penalty.
     """
     examples, labels = materialize_measured(
         examples.withColumn("example", F.monotonically_increasing_id()),

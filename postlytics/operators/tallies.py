@@ -33,6 +33,9 @@ def standard_reports(scored: DataFrame) -> dict[str, DataFrame]:
     """The rows of the eight standard reports, by name. The posts are read once, and only their tallies are stored."""
     tally = _tally(scored)
     tally, size = materialize_measured(tally, "tallies", small=is_small(tally))
+    if size["small"]:
+        # What could be broadcast also fits into one partition, where no report needs a shuffle.
+        tally = tally.coalesce(1)
     totals = tally.where("kind = 'author'").withColumnRenamed("label", "screen_name")
     authors = sentiment.author_ratings_from_totals(totals)
 
