@@ -101,7 +101,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, and vectors of
     different dimensions do not link. Repeated rows link with each other. A group with nothing but null ids has a
-    null ``component_id`` and is kept. Other columns are ignored.
+    null ``component_id`` and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.when(_is_usable(F.col("embedding")), F.col("embedding")).alias("embedding")

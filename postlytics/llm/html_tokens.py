@@ -20,7 +20,8 @@ _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 _SECTIONS = frozenset("html body main article section div center ul ol dl table tr td th figure details".split())
 _BLOCKS = PARAGRAPHS | _FURNITURE | _SECTIONS | {"fieldset", "hgroup", "hr"}
 _CODE = frozenset({"script", "style"})
-_UNREAD = _CODE | frozenset("title noscript template svg iframe object video audio canvas textarea select button".split())
+_EMBEDDED = frozenset("svg iframe object video audio canvas".split())
+_UNREAD = _CODE | _EMBEDDED | frozenset("title noscript template textarea select button".split())
 _ENDS_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_SIBLINGS["tr"] = {"tr", "td", "th"}
 

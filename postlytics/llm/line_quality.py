@@ -115,6 +115,7 @@ def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
     Returns ``doc_id``, the ``line_scores`` (for each line with a word, the probability that it is good), their
     mean weighted by line length as ``score``, and ``predicted``, which is 1 from a score of 0.5 on. A null or
     blank text is scored as one empty line. Rows with a null or repeated id are scored like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def score(batches: Batches) -> Iterator[tuple]:

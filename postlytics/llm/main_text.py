@@ -144,7 +144,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, min_pages: int
     The text is the article's blocks in page order, two line breaks apart. Text is taken for template if it
     comes with its element on ``min_pages`` pages of a cohort; on smaller hosts, structure and markup decide alone.
     A null or empty page, or one without an article, gives ''. Pages without a host are treated as one host.
-    Repeated rows and ids are all answered, and other columns are ignored.
+    Pages of any length are read whole. Repeated rows and ids are all answered, other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),

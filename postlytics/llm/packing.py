@@ -86,6 +86,7 @@ def pack_documents(
     ``offset`` at which it lies. Only a document longer than a sequence is cut. Sequence ids are not consecutive.
 
     A null or empty text is a piece of just the end id. Rows with a null or repeated id are packed like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be positive")
@@ -126,7 +127,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` for a data loader: its unpadded ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per ``sequence_id`` for a data loader: its unpadded ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return pieces.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

@@ -32,7 +32,7 @@ class QualityRules:
 def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each text's measures, and whether it breaks a rule. A column with one of these names is replaced.
 
-    Words are separated by ASCII white space. A null or empty text has none, and fails.
+    Words are separated by ASCII white space. A null or empty text has none, and fails. A long one is read whole.
 
     - ``n_words``, and ``word_chars``, their code points
     - ``n_symbols``: characters among ``#*$%&|<>``
@@ -149,7 +149,8 @@ def judge_by_host(measured: DataFrame, rules: QualityRules = QualityRules(), add
 
     A document is kept if it breaks no rule and its host is not blocked. The column ``address`` holds a URL or a
     domain; a row without one has a null rate and is judged alone. Repeated rows count each time. The rows are
-    written out once, so leave out the text unless it is needed afterwards.
+    written out once, so leave out the text unless it is needed afterwards. Other columns pass through unless
+    they have the name of a result, and an empty table gives no rows.
     """
     measured = materialize(measured, "measured")
     verdicts = host_verdicts(measured, rules, address).select("host", "host_failure_rate", "host_blocked")

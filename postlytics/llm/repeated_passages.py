@@ -182,7 +182,8 @@ def find_repeats(docs: DataFrame, length: int = 200, max_group: int = 1024) -> D
     A byte is repeated if it lies in ``length`` bytes that also start anywhere else, in its own text or another,
     overlaps included. Every copy is marked, the first too. A null, empty or shorter text has no span. Each row
     is a text of its own whatever its id, so repeated rows repeat each other. ``max_group`` bounds the segments
-    that must meet in one task, and has no influence on the result.
+    that must meet in one task, and has no influence on the result. Texts of any length are read whole, other
+    columns pass through, and an empty table gives no rows.
     """
     if not _HASHED_BYTES <= length <= MAX_SHARD_SYMBOLS // 2:
         raise ValueError(f"length must be between {_HASHED_BYTES} and {MAX_SHARD_SYMBOLS // 2} bytes")

@@ -112,7 +112,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
     A span is a whole match, in code points and without its end; ``rule`` is the rule's place in the list. Each
     rule takes its matches from the left without overlap, and spans of different rules may overlap. A null or
-    empty text has none. Every row is answered, whether or not its id is null or repeated.
+    empty text has none. Every row is answered, whether or not its id is null or repeated. Texts of any length are
+    read whole, other columns pass through, and an empty table gives no rows.
     """
     queries = {f"rule_{rank}": trigram_query(rule.pattern) for rank, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != EVERY_TEXT}

@@ -52,6 +52,7 @@ def encode_documents(docs: DataFrame, model_path: str, round_trip: bool = False)
     ``decoded`` is what the ids decode to if ``round_trip`` is set, and null otherwise.
 
     A null or empty text gives just the two marker ids. Every row is encoded whole and on its own, whatever its id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 

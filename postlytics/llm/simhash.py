@@ -101,14 +101,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A null or blank text has the fingerprint
     zero, which links like any other. Rows are linked by their texts alone, so a repeated id can be in two groups.
-    A group with nothing but null ids has a null ``component_id``.
+    A group with nothing but null ids has a null ``component_id``. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     hexadecimal = F.format_string("%016x", "node").alias("fingerprint")
     return _grouped(docs, shingle_words, max_distance).select("doc_id", hexadecimal, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each group, with all its columns: that with the smallest id, ties broken by a hash of the text."""
+    """Keep one row of each group, with all its columns: that with the smallest id. A hash breaks ties."""
     smallest = _grouped(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = first_per_group(smallest, ["component"], ["key_text"])
     distinct_rows = first_per_group(keyed_rows(docs), ROW_KEY, [F.col("row.doc_id").isNull()])

@@ -58,4 +58,4 @@ def smallest_reachable(ids: list[int | None], linked: np.ndarray) -> list[int |
     groups = np.arange(len(ids))
     while ((lower := np.where(linked, groups, groups[:, None]).min(axis=1, initial=len(ids))) != groups).any():
         groups = lower
-    return [min((ids[row] for row in np.flatnonzero(groups == g) if ids[row] is not None), default=None) for g in groups]
+    return [min({ids[row] for row in np.flatnonzero(groups == group)} - {None}, default=None) for group in groups]

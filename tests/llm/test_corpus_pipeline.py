@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(doc_id, text, None, "site", text and len(text) or 0) for doc_id, text in rows], SCHEMA)
+    return spark.createDataFrame([(doc_id, text, None, "site", len(text or "")) for doc_id, text in rows], SCHEMA)
 
 
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):

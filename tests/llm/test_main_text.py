@@ -36,10 +36,10 @@ def test_the_template_alone_tells_the_article_from_the_rest():
     ("html", "text"),
     [
         ("plain\n text &amp; 1 < 2 &#x1F600;", "plain text & 1 < 2 😀"),
-        ("<script>'</p><p>x'</script><!-- <p>y --><p><b>a<br>b<p title='>'>c<i>d</i><svg><text>e</text></svg>", "a b\n\ncd"),
+        ("<script>'</p><p>x'</script><!-- <p>y --><p><b>a<br>b<p title='>'>c<i>d</i><svg>e</svg>", "a b\n\ncd"),
         ("<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>Imprint</footer>", ""),
         ("<article><header><h1>T</h1>by N</header><p>a<span class=ad>b</span><aside>c</aside><article>d", "T\n\na"),
-        ("<form><div class=has-sidebar><article><p>the story</article><div id=sidebar>x</div></div></form>", "the story"),
+        ("<form><div class=has-sidebar><article><p>story</article><div id=sidebar>x</div></div></form>", "story"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "T\n\na\n\nb\n\nc\n\nd"),
         ("<article><p>short</article><section id=comments><article><p>a far longer comment</article>", "short"),
         pytest.param("<div>" * 20_000 + "deep" + "<svg>" * 20_000, "deep", id="deep"),

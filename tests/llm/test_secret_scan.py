@@ -23,11 +23,10 @@ TEXTS = [
     "eyJxxxxxxxx.eyJyyyyyyyy.zzzzzzzz ends here",
     " ".join(f"é password=hunter{i}" for i in range(5000)),
 ]
+FORMS = st.sampled_from(["{}{}", "({}|{})", "(?:{})?{}", "{}(?:{})+", "(?:{}){{2}}{}", "(?={}){}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "ab", "abc", "Bca", "[ab]", "[^a]", ".", "é", r"\b"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "({}|{})", "(?:{})?{}", "{}(?:{})+", "(?:{}){{2}}{}", "(?={}){}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, FORMS, inner, inner),
     max_leaves=7,
 )
 
