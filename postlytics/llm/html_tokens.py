@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Far beyond Unicode, and beyond what ``unescape`` can read.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -137,7 +139,7 @@ def tokenize(html: str, root: Role) -> Page:
 
     for text, tag, closing, markings in _scan(html):
         if text:
-            parts.append(unescape(text))
+            parts.append(unescape(_OVERLONG_NUMBER.sub("\ufffd", text)))
             linked += len(parts[-1].strip()) if in_link else 0
         if tag == "a":
             in_link = not closing

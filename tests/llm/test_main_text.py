@@ -42,6 +42,7 @@ def test_the_template_alone_tells_the_article_from_the_rest():
         ("<form><div class=has-sidebar><article><p>story</article><div id=sidebar>x</div></div></form>", "story"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "T\n\na\n\nb\n\nc\n\nd"),
         ("<article><p>short</article><section id=comments><article><p>a far longer comment</article>", "short"),
+        pytest.param("a&#" + "9" * 5000 + ";&#xD800;", "a\ufffd\ufffd", id="no such characters"),
         pytest.param("<div>" * 20_000 + "deep" + "<svg>" * 20_000, "deep", id="deep"),
     ],
 )
