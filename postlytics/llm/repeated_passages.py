@@ -38,7 +38,10 @@ def _anchor_bytes(length: int) -> int:
 
 
 def _cut_segments(text: bytes, length: int) -> Iterator[np.ndarray]:
-    """Rows of start, windows, lead, group and digest. A long text is worked off in several passes."""
+    """Rows of start, windows, lead, group, digest and copies. A long text is worked off in several passes.
+
+    A periodic text has the same segment over and over, up to one for each byte. Such a run is given once.
+    """
     anchor_bytes = _anchor_bytes(length)
     choices = length - anchor_bytes + 1
     for base in range(0, len(text) - length + 1, _WINDOWS_PER_PASS):
@@ -52,7 +55,9 @@ def _cut_segments(text: bytes, length: int) -> Iterator[np.ndarray]:
         groups = [xxh3_64_digest(part[at : at + anchor_bytes]) for at in anchors.tolist()]
         digests = [xxh3_64_digest(part[at : stop + length - 1]) for at, stop in zip(starts.tolist(), stops.tolist())]
         names = np.frombuffer(b"".join(groups + digests), np.int64).reshape(2, -1)
-        yield np.array([base + starts, stops - starts, anchors - starts, *names])
+        runs = np.flatnonzero(run_starts(*names))
+        segments = np.array([base + starts, stops - starts, anchors - starts, *names])
+        yield np.vstack([segments[:, runs], np.diff(runs, append=len(starts))])
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
@@ -63,16 +68,16 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
                 owners = np.repeat([row for row, _ in parts], [part.shape[1] for _, part in parts])
                 yield *rows.select(ROW_KEY).take(owners).columns, *np.hstack([part for _, part in parts])
 
-    schema = ", ".join(f"`{name}` long" for name in [*_PLACE, "group", "digest"])
+    schema = ", ".join(f"`{name}` long" for name in [*_PLACE, "group", "digest", "copies"])
     segments = materialize(map_batches(texts, cut, schema), "segments")
-    shared = materialize(segments.groupBy("group").count().where(F.col("count") > 1).select("group"), "anchors")
-    return segments.join(shared, "group", "left_semi")
+    shared = segments.groupBy("group").agg(F.sum("copies").alias("copies")).where("copies > 1").select("group")
+    return segments.join(materialize(shared, "anchors"), "group", "left_semi")
 
 
 def _distinct_with_bytes(suspects: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Each different suspect once, with its ``copies``, its ``bytes`` and any one of its places."""
     distinct = suspects.groupBy("group", "digest").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
+        F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
     )
     # The choice of places is written down before a shuffle depends on it, as a retried task may choose otherwise.
     distinct = materialize(distinct, "distinct-suspects")
@@ -193,10 +198,10 @@ def find_repeats(docs: DataFrame, length: int = 200, max_group: int = 1024) -> D
     def spans_by_text() -> DataFrame:
         suspects = keep_only_result(spark, "suspects", lambda: _suspects(texts, length))
         singles = _single_windows(_distinct_with_bytes(suspects, texts, length), length, max_group)
-        end = (F.col("start") + F.col("n_windows")).alias("end")
+        end = (F.col("start") + F.col("copies") * F.col("n_windows")).alias("end")
         runs = union_all(
             rows.select(*ROW_KEY, F.struct("start", end, F.lit(single).alias("single")).alias("run"))
-            for rows, single in ((suspects, False), (singles, True))
+            for rows, single in ((suspects, False), (singles.withColumn("copies", F.lit(1)), True))
         )
         by_text = runs.groupBy(ROW_KEY).agg(F.collect_set("run").alias("runs"))
         return by_text.select(*ROW_KEY, _covered_spans(F.col("runs"), length).alias("repeats"))
