@@ -88,13 +88,14 @@ def keep_only_result(spark: SparkSession, purpose: str, steps: Callable[[], Data
     Spark would otherwise hold on to shuffle files until it happens to collect its garbage.
     """
     result = scratch_folder(spark, purpose)
-    cleaned_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING).lower() == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         with scratch_scope():
             return write_measured(steps(), result.path)[0]
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleaned_before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 class IterationState:

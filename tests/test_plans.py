@@ -77,6 +77,19 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not folder_of(second).exists()
 
 
+def test_only_the_result_of_a_job_with_several_steps_stays(spark):
+    settings, folders = spark.conf.getAll, []
+
+    def steps():
+        halfway = scratch.materialize(frame(spark, "n int", [1, 2]), "halfway")
+        folders.append(folder_of(halfway))
+        return halfway.where("n > 1")
+
+    assert_rows(scratch.keep_only_result(spark, "result", steps), [(2,)])
+    assert not folders[0].exists()
+    assert {value for _, value in spark.conf.getAll.items() - settings.items()} <= {"false"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
