@@ -1,6 +1,7 @@
 """Counting the items of all texts, such as their words, and adding up a table's weights over each text's items."""
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from postlytics.plans.scratch import materialize
 
 _COUNTS_PER_TASK = 1 << 20
 _LOOKUP_PORTION_BYTES = 3 << 20
+_LEVELS_PER_DOUBLING = 8
 
 
 class Itemizer(NamedTuple):
@@ -50,17 +52,22 @@ def count_items(texts: DataFrame, itemizer: Itemizer) -> DataFrame:
     return counted.repartition("item").groupBy("item").agg(F.sum("count").alias("count"))
 
 
+def _commonest(table: DataFrame, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` items with the highest counts. A histogram finds the cut, so nothing is sorted."""
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") + 1))
+    levels = sorted(table.groupBy(level).count().collect(), reverse=True)
+    too_many = (each for (each, _), total in zip(levels, accumulate(n for _, n in levels)) if total > limit)
+    return table.where(level > next(too_many, -1)).select("item", "weight").toArrow().combine_chunks()
+
+
 def sum_weights(texts: DataFrame, tables: Mapping[str, tuple[Itemizer, DataFrame]], n_common: int) -> DataFrame:
     """Look up the items of every text in stored tables of ``item``, ``count`` and ``weight``.
 
     Returns ``doc_id`` and, under each table's name, a struct of ``n_items``, the ``n_found`` of them that the table
-    has, and their total ``weight``. The ``n_common`` items with the highest counts are broadcast. That answers most
+    has, and their total ``weight``. At most ``n_common`` items of each table are broadcast. That answers most
     occurrences on the spot and leaves no hot key to the join, which answers all others.
     """
-    heads = {
-        name: table.orderBy(F.desc("count"), "item").limit(n_common).select("item", "weight").toArrow()
-        for name, (_, table) in tables.items()
-    }
+    heads = {name: _commonest(table, n_common) for name, (_, table) in tables.items()}
     shared_heads = texts.sparkSession.sparkContext.broadcast(heads)
     itemizers = {name: itemizer for name, (itemizer, _) in tables.items()}
 

@@ -56,7 +56,7 @@ def _with_code_lengths(grams: DataFrame, order: int) -> DataFrame:
     return map_batches(by_subtree.sortWithinPartitions("subtree"), code, "item long, count long, weight double")
 
 
-def score_documents(docs: DataFrame, training: Column, order: int = 4, n_common: int = 300_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, order: int = 5, n_common: int = 600_000) -> DataFrame:
     """Learn from all rows for which ``training`` holds, and score every whole text, with A to Z lower-cased.
 
     - ``score``: the log10 probability of the text's ``n_bytes`` bytes and its end, each after ``order`` bytes
@@ -66,6 +66,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 4, n_common:
 
     A null or empty text is just an end. Without training texts all bytes are equally likely and ``base_score`` is
     zero. Repeated rows are learnt and answered each time. ``n_common`` bounds a broadcast and changes no score.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if order not in _ORDERS:
         raise ValueError(f"order must be from {_ORDERS[0]} to {_ORDERS[-1]}")
