@@ -23,6 +23,7 @@ from postlytics.llm.token_ids import ID_BYTES, TextEncoder, pack_ids
 from postlytics.plans.scratch import materialize
 
 _SCHEMA = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long, leftover boolean"
+_PORTION_BYTES = 6 << 20
 _WINDOWS_PER_BATCH = 256
 _PARTITIONS_PER_MERGE = 16
 # A sequence id is a partition's number, a bit that is set for merged leftovers, and a counter.
@@ -94,7 +95,7 @@ def pack_documents(
 
     def cut(batches: Batches) -> Iterator[Piece]:
         encoder, end = TextEncoder(definition.value), pack_ids([end_id])
-        for rows, texts in text_portions(batches):
+        for rows, texts in text_portions(batches, _PORTION_BYTES):
             for doc_id, body in zip(rows["doc_id"].to_pylist(), encoder.encode(texts)):
                 ids = body + end
                 n_tokens = len(ids) // ID_BYTES

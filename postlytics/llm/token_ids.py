@@ -1,14 +1,21 @@
 """Token ids from a ``tokenizers`` vocabulary, as little-endian unsigned 32-bit integers."""
 
 import os
+import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import filterfalse, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 100
+_PUNCTUATION = string.punctuation.encode()
 _SPACING_PROBE = b" One  two,\tthree\r\n\n4 \x0b\x0cfive "
 
 
@@ -20,8 +27,9 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class TextEncoder:
     """Gives exactly the tokenizer's ids, without special tokens around them.
 
-    A tokenizer that drops white space encodes each word on its own. Most words of a text have been seen
-    before, so their ids are then remembered, in a table of bounded size.
+    Some tokenizers drop white space, part words from punctuation and mark the end of each word. These encode each
+    word on its own. Most words of a text have been seen before, so their ids are then remembered, in a table of
+    bounded size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,20 +39,60 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        whole, *words = self._tokenize([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_white_space = whole == b"".join(words)
+        self._ends_word = self._word_ends()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
-        if not self._drops_white_space:
+        if self._ends_word is None:
             return self._tokenize(texts)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new_words = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new_words, self._tokenize(new_words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(filterfalse(self._known.__contains__, distinct))
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _word_ends(self) -> np.ndarray | None:
+        """Which ids end a word; None unless the tokenizer encodes each word on its own."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        probes = {_SPACING_PROBE: _SPACING_PROBE.split()}
+        probes |= {b"word%c" % mark: [b"word", b"%c" % mark] for mark in _PUNCTUATION}
+        if not suffix or self._tokenize(probes) != [b"".join(self._tokenize(parts)) for parts in probes.values()]:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """A word with punctuation after it is put together from its two parts, which are mostly known already."""
+        lettered, others, stems = set(), set(), {}
+        for word in words:
+            if word.isalpha() or word.decode().isalpha():
+                lettered.add(word)
+            elif (stem := word.rstrip(_PUNCTUATION))[-1:].isalpha() and stem.decode().isalpha():
+                stems[word] = stem
+                others.add(word[len(stem) :])
+            else:
+                others.add(word)
+        known = self._known
+        lettered.update(filterfalse(known.__contains__, stems.values()))
+        self._learn_together(sorted(lettered))
+        others = list(others.difference(known))
+        known.update(zip(others, self._tokenize(others)))
+        known.update({word: known[stem] + known[word[len(stem) :]] for word, stem in stems.items()})
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        """Encode many words of letters as one text, which costs half as much, and cut the ids at the word ends."""
+        groups = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+        for group, ids in zip(groups, self._tokenize(map(b" ".join, groups))):
+            ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1) * ID_BYTES
+            each = [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            # Normalisation can turn one word into several.
+            self._known.update(zip(group, each if len(each) == len(group) else self._tokenize(group)))
+
+    def _tokenize(self, texts: Iterable[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [pack_ids(encoding.ids) for encoding in encodings]

@@ -26,6 +26,7 @@ def test_remembering_words_does_not_change_the_ids(vocabulary):
     encoder = TextEncoder(definition)
     for _ in range(2):
         assert encoder.encode([text.encode() for text in texts]) == expected
+    assert encoder.encode([b""]) == [b""]
 
 
 def test_every_id_lies_in_one_gapless_sequence_with_little_padding(spark):
