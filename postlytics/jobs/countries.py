@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import read_clean, read_countries, read_flat, read_scored
-from postlytics.operators import countries
+from postlytics.operators import countries, country_flows, reliability
 from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.operators.sentiment import location_sentiment
 
@@ -92,3 +92,45 @@ SELECT ['country_day', 'country', 'day', 'total'][grouping(country, day) + 1] AS
 FROM (SELECT *, created::DATE AS day FROM scored) LEFT JOIN countries ON country = {sql.last_token_of("location")}
 GROUP BY CUBE (country, day) HAVING n_posts > 0
 """
+
+
+def country_retweet_flows(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
+    """How many clean retweets go from the writer's country at the time to the retweeter's, and in what mood."""
+    scored, flat = read_scored(spark, data_dir, rules), read_flat(spark, data_dir)
+    return country_flows.country_retweet_flows(scored, flat, read_countries(spark, data_dir))
+
+
+COUNTRY_RETWEET_FLOWS_SQL = f"""
+WITH {sql.SCORED}, {sql.COUNTRIES},
+seen AS (
+    SELECT screen_name AS writer, created AS seen_at, min(country) AS from_country
+    FROM flat JOIN countries ON country = {sql.last_token_of("location")} WHERE created IS NOT NULL GROUP BY ALL),
+retweets AS (
+    FROM scored LEFT JOIN countries ON country = {sql.last_token_of("location")}
+    WHERE created IS NOT NULL AND retweeted_screen_name IS NOT NULL)
+SELECT from_country, country AS to_country, count(*) AS n_retweets, count(DISTINCT screen_name) AS n_retweeters,
+       {sql.POOLED_RATING} AS rating
+FROM retweets ASOF LEFT JOIN seen ON retweeted_screen_name = writer AND created >= seen_at GROUP BY ALL
+"""
+
+
+def country_score_reliability(spark: SparkSession, data_dir: str, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
+    """Error bars for the country chart, from leaving out one author at a time."""
+    return reliability.country_score_reliability(read_scored(spark, data_dir, rules), read_countries(spark, data_dir))
+
+
+COUNTRY_SCORE_RELIABILITY_SQL = f"""
+WITH {sql.RATINGS}, {sql.COUNTRY_ROLL_UP},
+rated AS (
+    SELECT country, location, screen_name, rating
+    FROM clean JOIN authors USING (screen_name) JOIN countries ON country = {sql.last_token_of("location")}
+    WHERE rating IS NOT NULL),
+members AS (SELECT DISTINCT country, screen_name AS left_out FROM rated),
+remaining AS (
+    SELECT country, left_out, location, avg(rating) FILTER (screen_name <> left_out) AS rating
+    FROM members JOIN rated USING (country) GROUP BY ALL),
+estimates AS (SELECT country, left_out, avg(rating) AS estimate FROM remaining GROUP BY ALL)
+SELECT country, count(*) AS n_authors, sentiment, sqrt(var_pop(estimate) * (count(*) - 1)) AS std_error,
+       min(estimate) AS lowest, max(estimate) AS highest
+FROM estimates JOIN country_sentiment ON location = country GROUP BY country, sentiment
+"""

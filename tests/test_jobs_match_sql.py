@@ -22,6 +22,8 @@ DIFFERENT_AT_SCALE = [
     "attach_author_sentiment",
     "author_location_history",
     "capture_stream",
+    "country_retweet_flows",
+    "country_score_reliability",
     "country_sentiment_full_names",
     "lexicon_accuracy",
     "match_countries",
