@@ -20,6 +20,7 @@ _RAW_FILE_COMMANDS = {
     "roll_up_old_files": reporting.country_report,
 }
 _ARGUMENT_TYPES = {str: str, str | None: str, int: int}
+_SETTINGS = (SpamRules, views.RankingLengths)
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
@@ -31,9 +32,9 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable[
         command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="(%(default)s)")
 
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.annotation is SpamRules:
-            for bound in dataclasses.fields(SpamRules):
-                add_option(bound.name, bound.type, bound.default)
+        if parameter.annotation in _SETTINGS:
+            for setting in dataclasses.fields(parameter.annotation):
+                add_option(setting.name, setting.type, setting.default)
         elif parameter.annotation in _ARGUMENT_TYPES:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
@@ -52,8 +53,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    if "rules" in inspect.signature(job).parameters:
-        arguments["rules"] = SpamRules(*(arguments.pop(bound.name) for bound in dataclasses.fields(SpamRules)))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if (kind := parameter.annotation) in _SETTINGS:
+            arguments[name] = kind(*(arguments.pop(setting.name) for setting in dataclasses.fields(kind)))
 
     result = job(build_session(), **arguments)
     if save:

@@ -1,6 +1,7 @@
 """Jobs that run from raw files to exported reports, and that work on such exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.ingest import CAPTURED
@@ -9,7 +10,7 @@ from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
 from postlytics.plans.scratch import scratch_scope
 from postlytics.sources.tables import DEFAULT_DATABASE, read_table, stream_table, table_path
 from postlytics.sources.text_files import parse_lexicon
-from postlytics.workflows import analysis, reporting, views
+from postlytics.workflows import analysis, live_database, reporting, views
 
 
 def run_analysis(
@@ -92,6 +93,43 @@ author_sentiment AS (FROM authors), location_sentiment AS (FROM locations)
 """
 
 
+def capture_to_sql(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pause_at: str = "2025-07-01T00:00:00Z",
+    database: str = live_database.LIVE_DATABASE,
+    rules: SpamRules = DEFAULT_RULES,
+    lengths: views.RankingLengths = views.DEFAULT_LENGTHS,
+) -> DataFrame:
+    """Keep a SQL database on the capture's landing folder, and return its reports at a pause and at the feed's end.
+
+    Stage 1 captures what was received before ``pause_at`` and publishes the database. Stage 2 resumes the capture,
+    and the same views report on all that has landed.
+    """
+    folder, phrases = output_folder(spark, output_dir, "live-database"), read_table(spark, data_dir, "tracked_phrases")
+    feed, is_early = read_table(spark, data_dir, "feed_lines"), F.col("received_at") < F.to_timestamp(F.lit(pause_at))
+
+    def capture(stream: DataFrame, publish: bool) -> DataFrame:
+        return live_database.capture_to_database(stream, phrases, word_list, folder, database, rules, lengths, publish)
+
+    with scratch_scope():
+        word_list = as_text_files(spark, data_dir, "lexicon_lines")
+        return live_database.report_before_and_after(feed, is_early, folder, capture)
+
+
+def _stage_rows(stage: int, has_arrived: str) -> str:
+    return f"""SELECT {stage} AS stage, * FROM (
+    WITH {sql.FEED_POSTS}, flat AS (FROM feed_posts WHERE {has_arrived} AND {CAPTURED}), {sql.CLEAN_OF_FLAT},
+         {sql.RANKINGS}, {sql.NEXT_LEXICON}, {sql.ratings_under("next_lexicon")}, {sql.POLARITY} {_REPORT_ROWS}
+    UNION ALL SELECT 'raw_posts', NULL, count(*) FROM flat)"""
+
+
+CAPTURE_TO_SQL_SQL = " UNION ALL ".join(
+    [_stage_rows(1, "epoch_us(received_at) < epoch_us(TIMESTAMP '2025-07-01')"), _stage_rows(2, "true")]
+)
+
+
 def chart_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: SpamRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The analysis as a database of named tables and views, for SQL users."""
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators.cleaning import DEFAULT_RULES, SpamRules
@@ -9,6 +11,21 @@ from postlytics.sources.json_posts import posts_query
 from postlytics.sources.tables import DEFAULT_DATABASE, create_database, free_name, register_table, save_table
 from postlytics.sources.text_files import load_lexicon
 
+
+@dataclass(frozen=True)
+class RankingLengths:
+    """The number of rows in each published ranking."""
+
+    top_hashtags: int = 10
+    top_locations: int = 5
+    top_authors: int = 10
+    top_clients: int = 3
+    most_followed: int = 10
+    most_retweeted: int = 10
+
+
+DEFAULT_LENGTHS = RankingLengths()
+
 # A catalog keeps a view as SQL text, so these restate the operators. Tests hold the two equal.
 # {db} stands for the database and its dot, or for nothing in temporary views.
 _POST_VIEWS = {
@@ -31,22 +48,24 @@ _POST_VIEWS = {
             FROM {db}clean_posts)""",
     "top_hashtags": """
         SELECT ht, count(*) AS countht FROM (SELECT explode(hashtags.text) AS ht FROM {db}clean_posts)
-        WHERE ht IS NOT NULL GROUP BY ALL ORDER BY countht DESC, ht LIMIT 10""",
+        WHERE ht IS NOT NULL GROUP BY ALL ORDER BY countht DESC, ht LIMIT {lengths.top_hashtags}""",
     "top_locations": """
-        SELECT location, count(*) AS cnt FROM {db}clean_posts GROUP BY ALL ORDER BY cnt DESC, location LIMIT 5""",
+        SELECT location, count(*) AS cnt FROM {db}clean_posts
+        GROUP BY ALL ORDER BY cnt DESC, location LIMIT {lengths.top_locations}""",
     "top_authors": """
         SELECT screen_name, count(id) AS cnt_id FROM {db}clean_posts
-        WHERE screen_name IS NOT NULL GROUP BY ALL ORDER BY cnt_id DESC, screen_name LIMIT 10""",
+        WHERE screen_name IS NOT NULL GROUP BY ALL ORDER BY cnt_id DESC, screen_name LIMIT {lengths.top_authors}""",
     "top_clients": """
         SELECT source, count(*) AS cnt_source FROM {db}extract_client
-        WHERE source IS NOT NULL GROUP BY ALL ORDER BY cnt_source DESC, source LIMIT 3""",
+        WHERE source IS NOT NULL GROUP BY ALL ORDER BY cnt_source DESC, source LIMIT {lengths.top_clients}""",
     "most_followed": """
         SELECT screen_name, followers_count FROM {db}clean_posts
-        ORDER BY followers_count DESC, screen_name NULLS LAST LIMIT 10""",
+        ORDER BY followers_count DESC, screen_name NULLS LAST LIMIT {lengths.most_followed}""",
     "most_retweeted": """
         SELECT screen_name, count(*) AS cnt_screen_name
         FROM (SELECT retweeted_status.`user`.screen_name FROM {db}clean_posts)
-        WHERE screen_name IS NOT NULL GROUP BY ALL ORDER BY cnt_screen_name DESC, screen_name LIMIT 10""",
+        WHERE screen_name IS NOT NULL
+        GROUP BY ALL ORDER BY cnt_screen_name DESC, screen_name LIMIT {lengths.most_retweeted}""",
 }
 
 _WORD_VIEWS = {
@@ -77,6 +96,7 @@ def publish_views(
     database: str,
     tables_dir: str,
     rules: SpamRules = DEFAULT_RULES,
+    lengths: RankingLengths = DEFAULT_LENGTHS,
 ) -> None:
     """Publish every stage and report in ``database``, replacing earlier definitions.
 
@@ -86,7 +106,7 @@ def publish_views(
     create_database(spark, database, tables_dir)
     register_table(spark, database, "raw_posts", posts_path, INPUT_TABLES["posts"])
     register_table(spark, database, "lexicon", lexicon_path, INPUT_TABLES["lexicon"])
-    _publish_stages(spark, database, tables_dir, rules)
+    _publish_stages(spark, database, tables_dir, rules, lengths)
 
 
 def publish_landed_files(
@@ -96,6 +116,7 @@ def publish_landed_files(
     tables_dir: str,
     database: str = DEFAULT_DATABASE,
     rules: SpamRules = DEFAULT_RULES,
+    lengths: RankingLengths = DEFAULT_LENGTHS,
 ) -> DataFrame:
     """Publish every stage and report over a folder of landed JSON lines, and count the rows under each name.
 
@@ -106,33 +127,62 @@ def publish_landed_files(
     load_lexicon(spark, word_list_file, database, tables_dir)
     register_table(spark, database, "raw_lines", landing_dir, "line string", "text", recursiveFileLookup="true")
     spark.sql(f"CREATE VIEW {free_name(spark, database, 'raw_posts')} AS {posts_query(f'`{database}`.raw_lines')}")
-    _publish_stages(spark, database, tables_dir, rules)
+    _publish_stages(spark, database, tables_dir, rules, lengths)
     return published_row_counts(spark, database)
 
 
-def _publish_stages(spark: SparkSession, database: str, tables_dir: str, rules: SpamRules) -> None:
-    _define(spark, _POST_VIEWS, rules, database)
+def follow_landed_files(spark: SparkSession, database: str, tables_dir: str) -> None:
+    """Bring a database of :func:`publish_landed_files` up to date with its folder, without redefining a view."""
+    spark.catalog.refreshTable(f"`{database}`.raw_lines")
+    _store_words(spark, database, tables_dir)
+
+
+def _publish_stages(
+    spark: SparkSession, database: str, tables_dir: str, rules: SpamRules, lengths: RankingLengths
+) -> None:
+    _define(spark, _POST_VIEWS, rules, lengths, database)
+    _store_words(spark, database, tables_dir)
+    _define(spark, _WORD_VIEWS, rules, lengths, database)
+
+
+def _store_words(spark: SparkSession, database: str, tables_dir: str) -> None:
     save_table(explode_words(spark.table(f"`{database}`.split_words")), database, "post_words", tables_dir)
-    _define(spark, _WORD_VIEWS, rules, database)
 
 
-def publish_temporary_views(posts: DataFrame, lexicon: DataFrame, rules: SpamRules = DEFAULT_RULES) -> None:
+def publish_temporary_views(
+    posts: DataFrame, lexicon: DataFrame, rules: SpamRules = DEFAULT_RULES, lengths: RankingLengths = DEFAULT_LENGTHS
+) -> None:
     """Publish the same names for this session alone and store nothing."""
     spark = posts.sparkSession
     posts.createOrReplaceTempView("raw_posts")
     lexicon.createOrReplaceTempView("lexicon")
-    _define(spark, _POST_VIEWS, rules)
+    _define(spark, _POST_VIEWS, rules, lengths)
     explode_words(spark.table("split_words")).createOrReplaceTempView("post_words")
-    _define(spark, _WORD_VIEWS, rules)
+    _define(spark, _WORD_VIEWS, rules, lengths)
 
 
-def _define(spark: SparkSession, views: dict[str, str], rules: SpamRules, database: str | None = None) -> None:
+def _define(
+    spark: SparkSession, views: dict[str, str], rules: SpamRules, lengths: RankingLengths, database: str | None = None
+) -> None:
     kind, db = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
     for name, query in views.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {db}{name} AS {query.format(db=db, rules=rules)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {db}{name} AS {query.format(db=db, rules=rules, lengths=lengths)}")
 
 
 def published_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """The number of rows that SQL gets from each published name."""
     counts = (f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM `{database}`.{name}" for name in PUBLISHED_NAMES)
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def published_reports(spark: SparkSession, database: str) -> DataFrame:
+    """The eight reports and the number of raw posts as SQL gets them, in ``report``, ``label`` and ``value``."""
+    db = f"`{database}`."
+    labelled = [*(ranking.name for ranking in fields(RankingLengths)), "location_sentiment"]
+    polarities = "stack(3, 'positive', positive, 'negative', negative, 'neutral', neutral)"
+    parts = [
+        f"SELECT 'raw_posts' AS report, string(NULL) AS label, double(count(*)) AS value FROM {db}raw_posts",
+        f"SELECT 'polarity_counts', {polarities} FROM {db}polarity_counts",
+        *(f"SELECT '{name}', * FROM {db}{name}" for name in labelled),
+    ]
+    return spark.sql(" UNION ALL ".join(parts))
