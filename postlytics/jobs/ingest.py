@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from postlytics.jobs import sql_parts as sql
 from postlytics.jobs.inputs import as_text_files, output_folder, read_flat
-from postlytics.operators import keywords
+from postlytics.operators import feed_profile, keywords
 from postlytics.sources.json_posts import scan_posts
 from postlytics.sources.tables import read_table, stream_table
 from postlytics.sources.text_files import read_lines
 from postlytics.streaming import capture
 from postlytics.workflows.analysis import run_capture
 from postlytics.workflows.post_tables import ValidatedFeed
+from postlytics.workflows.replay import replay_feed
 
 _IS_TRACKED = f"""EXISTS (
     FROM tracked_phrases
@@ -108,3 +109,20 @@ SELECT line_id,
        CASE WHEN kind IN ('post', 'mistyped') THEN id END AS id
 FROM feed_posts
 """
+
+
+def profile_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the raw feed carries, when it was seen, and whether the post schema declares it."""
+    return feed_profile.profile_feed_schema(read_table(spark, data_dir, "feed_lines"))
+
+
+def replay_feed_to_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_lines: int = capture.ROLL_LINES,
+    max_seconds: int = capture.ROLL_SECONDS,
+) -> DataFrame:
+    """Rebuild a landing folder from the recorded feed, rolling by recorded time and line count; one row per file."""
+    feed, folder = read_table(spark, data_dir, "feed_lines"), output_folder(spark, output_dir, "replay")
+    return replay_feed(feed, folder, max_lines, max_seconds).drop("path")

@@ -13,7 +13,8 @@ from postlytics.streaming.live_table import for_each_load, start_query
 
 # A file is closed after this many lines or this much time, and never because of its size.
 ROLL_LINES = 10_000
-ROLL_INTERVAL = "600 seconds"
+ROLL_SECONDS = 600
+ROLL_INTERVAL = f"{ROLL_SECONDS} seconds"
 
 
 def land_stream(
