@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from postlytics.jobs import ingest, sql_parts
 from postlytics.jobs.reporting import capture_to_sql
 from postlytics.operators import file_rolling
 from postlytics.operators.cleaning import SpamRules
@@ -14,7 +15,7 @@ from postlytics.operators.feed_profile import profile_feed_schema
 from postlytics.workflows.replay import replay_feed
 from postlytics.workflows.views import RankingLengths
 from tests.builders import add_file, feed_rows, frame, moment, post, write_tables
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
 
 
 def test_the_profile_lists_every_path_and_type_of_the_complete_objects(spark):
@@ -42,6 +43,14 @@ def test_the_profile_lists_every_path_and_type_of_the_complete_objects(spark):
     assert_rows(profile_feed_schema(frame(spark, "feed_lines", [])), [])
 
 
+def test_the_profile_of_the_sample_feed_counts_every_value(spark, sample_dir):
+    statement = f"""WITH {sql_parts.DOCS}
+        SELECT regexp_replace(replace(lower(node.type), 'varchar', 'string'), 'u?bigint|double', 'number'), count(*)
+        FROM docs, json_tree(doc) AS node WHERE node.parent IS NOT NULL GROUP BY ALL"""
+    by_type = ingest.profile_feed_schema(spark, sample_dir).groupBy("json_type").sum("n_values")
+    assert_rows(by_type, run_sql(statement, sample_dir)[1])
+
+
 def recording(n_lines: int) -> list[tuple]:
     chance, second, rows = random.Random(3), 0, []
     for line_id in chance.sample(range(1000), 1000)[:n_lines]:
@@ -68,6 +77,16 @@ def test_files_roll_across_blocks_as_they_would_line_by_line(spark, monkeypatch,
     assert_rows(assigned.select("line_id", "file_no"), expected)
 
 
+def test_the_sample_feed_rolls_as_it_would_line_by_line(spark, sample_dir):
+    _, rows = run_sql("SELECT line_id, make_timestamp(epoch_us(received_at)), line FROM feed_lines", sample_dir)
+    expected = []
+    for number, file in enumerate(rolled(rows, 10_000, 600), 1):
+        ids, times, lines = zip(*file)
+        n_bytes = len("".join(lines).encode()) + len(lines)
+        expected.append((number, times[0], times[-1], ids[0], ids[-1], len(lines), n_bytes))
+    assert_rows(ingest.replay_feed_to_files(spark, sample_dir), expected)
+
+
 def test_a_replay_of_a_grown_feed_leaves_every_line_once_and_in_order(spark, tmp_path):
     def replay(n_lines: int) -> list[tuple]:
         return sorted(rows_of(replay_feed(frame(spark, "feed_lines", recording(n_lines)), str(tmp_path), 5, 10)))
