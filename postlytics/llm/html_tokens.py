@@ -72,6 +72,7 @@ class Role:
     parent: "Role | None" = None
     furniture: bool = False
     article: "Role | None" = None
+    name: str = ""
     children: dict[tuple, "Role"] = field(default_factory=dict, repr=False)
 
     def child(self, tag: str, markings: Markings) -> "Role":
@@ -81,7 +82,7 @@ class Role:
         marked = markings.hidden if tag in HEADINGS else markings.furniture
         key = (tag, markings.name, marked or nested_article or tag in _FURNITURE)
         if key not in self.children:
-            role = self.children[key] = Role(tag, self, key[2], self.article)
+            role = self.children[key] = Role(tag, self, key[2], self.article, markings.name)
             if tag == "article" and not nested_article:
                 role.article = role
         return self.children[key]
@@ -96,6 +97,10 @@ class Page(NamedTuple):
     tokens: list[Token]
     linked: dict[int, int]
 
+    def text_sizes(self) -> tuple[list[int], list[int]]:
+        """The characters of each text in page order, and how many of them are in links."""
+        return [len(self.tokens[at][1]) for at in self.linked], list(self.linked.values())
+
 
 def _scan(html: str) -> Iterator[tuple[str, str, bool, Markings]]:
     """The text before each tag, with the tag's name, whether it closes, and its markings. Skips what nobody reads."""

@@ -1,23 +1,27 @@
 """The main text of web pages: what fills the article's slots in the template of their host.
 
-A host's pages are dealt by hash into cohorts of bounded size, and each cohort deduces the template for itself.
-So a host with a third of all pages spreads over the whole cluster, and every page is parsed once.
+The template and the statistics of its slots are aggregated over all different pages of a host, and joined back to
+the pages. So a host with a third of all pages spreads over the whole cluster, and no text depends on how it is
+spread. Every page is parsed twice: for its outline, and for the words of the texts that were chosen.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import chain
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.batches import Batches, map_batches, whole_groups
+from postlytics.llm.batches import Batches, map_batches
 from postlytics.llm.columns import host_of
-from postlytics.llm.html_tokens import OPEN, PARAGRAPHS, Page, Role, tokenize
+from postlytics.llm.host_templates import Layout, deduce_layouts
+from postlytics.llm.html_tokens import OPEN, PARAGRAPHS, Role, Token, tokenize
+from postlytics.llm.page_outlines import ROOT_ID, cohorts, digest_of, distinct_outlines, with_entries
 from postlytics.llm.page_template import Slot, Template
-from postlytics.plans.joins import broadcast_if_small
-from postlytics.plans.scratch import materialize
+from postlytics.plans.scratch import keep_only_result, materialize
 
 _MAX_LINK_SHARE = 0.6
 # How much more likely an element is to hold the main text if it lies in an article, or if it has the headline.
@@ -26,10 +30,11 @@ _TEMPLATE_TEXT_WEIGHT = 0.05
 
 
 class Block(NamedTuple):
-    """A run of text, with its characters in links. It is ``fixed`` if it belongs to the template."""
+    """The text ``at`` a token number: its characters and those in links. It is ``fixed`` if it is template."""
 
+    at: int
     role: Role
-    text: str
+    size: int
     linked: int
     slot: Slot
     fixed: bool
@@ -49,12 +54,17 @@ def _inside(elements: Sequence[Role], tops: set[Role]) -> set[Role]:
     return found
 
 
-def _blocks(page: Page, elements: Sequence[Role], template: Template) -> list[Block]:
+def _elements(tokens: Sequence[Token]) -> list[Role]:
+    return list(dict.fromkeys(role for role, what in tokens if what == OPEN))
+
+
+def _blocks(tokens: list[Token], template: Template, chars: Sequence[int], linked: Sequence[int]) -> list[Block]:
     """The page's texts, without those that their markup declares to be furniture."""
-    blocks = [Block(*page.tokens[at], page.linked[at], slot, fixed) for at, slot, fixed in template.texts(page.tokens)]
-    sizes = Counter()
+    texts = zip(template.texts(tokens), chars, linked)
+    blocks = [Block(at, tokens[at][0], size, in_links, slot, fixed) for (at, slot, fixed), size, in_links in texts]
+    elements, sizes = _elements(tokens), Counter()
     for block in blocks:
-        sizes[block.role] += len(block.text) - block.linked
+        sizes[block.role] += block.size - block.linked
     total = sizes.total()
     for role in reversed(elements):
         sizes[role.parent] += sizes[role]
@@ -73,40 +83,51 @@ def _blocks(page: Page, elements: Sequence[Role], template: Template) -> list[Bl
     return [block for block in blocks if block.role not in hidden or is_headline(block.role)]
 
 
-class _SlotStatistics:
-    """What fills the slots and elements of a template, over all pages of the cohort."""
-
-    def __init__(self, pages: Sequence[list[Block]], openings: Counter):
-        self._openings = openings
-        self._chars, self._linked, self._fixed, self._varying = Counter(), Counter(), Counter(), Counter()
-        self._with_fixed_headline = set()
-        for block in chain.from_iterable(pages):
-            self._chars[block.slot] += len(block.text)
-            self._linked[block.slot] += block.linked
-            (self._fixed if block.fixed else self._varying)[block.container] += len(block.text) - block.linked
+def _tally(tokens: Sequence[Token], pages: Sequence[list[Block]]) -> Counter:
+    """What pages with these tags add to the statistics, by measure and by slot or element."""
+    tally = Counter()
+    for role, what in tokens:
+        if what == OPEN:
+            tally["openings", role] += len(pages)
+            tally["children", role.parent] += len(pages)
+    for blocks in pages:
+        for block in blocks:
+            tally["chars", block.slot] += block.size
+            tally["linked", block.slot] += block.linked
+            tally["fixed" if block.fixed else "varying", block.container] += block.size - block.linked
+            tally["all fixed" if block.fixed else "all varying", None] += block.size - block.linked
             if block.fixed and block.role.tag == "h1":
-                self._with_fixed_headline.add(block.role.article)
-        self._all_copies = self._varying.total() < _TEMPLATE_TEXT_WEIGHT * self._fixed.total()
+                tally["fixed headlines", block.role.article] += 1
+    return tally
+
+
+class _SlotStatistics:
+    """What fills the slots and elements of a template, from the tally of all pages of the host."""
+
+    def __init__(self, tally: Counter):
+        self._tally = tally
+        self._all_copies = tally["all varying", None] < _TEMPLATE_TEXT_WEIGHT * tally["all fixed", None]
 
     def is_content(self, block: Block) -> bool:
         """Slots full of links are menus. Template text counts only if it is an article that all pages copy."""
-        if self._linked[block.slot] > _MAX_LINK_SHARE * self._chars[block.slot] and block.role.tag != "h1":
+        tally, article = self._tally, block.role.article
+        if tally["linked", block.slot] > _MAX_LINK_SHARE * tally["chars", block.slot] and block.role.tag != "h1":
             return False
-        article = block.role.article
-        copied = article in self._with_fixed_headline or self._fixed[article] > self._varying[article]
+        copied = tally["fixed headlines", article] > 0 or tally["fixed", article] > tally["varying", article]
         return not block.fixed or self._all_copies or article is not None and copied
 
     def prose_in(self, container: Role) -> float:
         """The mean amount of text in one such element, so that many comments do not outweigh one article."""
-        prose = self._varying[container] + _TEMPLATE_TEXT_WEIGHT * self._fixed[container]
-        return prose / max(1, self._openings[container if container.children else container.parent])
+        tally = self._tally
+        prose = tally["varying", container] + _TEMPLATE_TEXT_WEIGHT * tally["fixed", container]
+        return prose / max(1, tally["openings", container if tally["children", container] else container.parent])
 
 
-def _article(blocks: list[Block], elements: Sequence[Role], statistics: _SlotStatistics) -> str:
-    """The blocks of the element that holds the most prose, or of the article around it, after their headline."""
+def _article(blocks: list[Block], elements: Sequence[Role], statistics: _SlotStatistics) -> list[int]:
+    """Token numbers of the element that holds the most prose, or of the article around it, after their headline."""
     blocks = [block for block in blocks if statistics.is_content(block)]
     if not blocks:
-        return ""
+        return []
     titled = {block.role.article or block.container for block in blocks if block.role.tag == "h1"}
 
     def weight(container: Role) -> float:
@@ -122,27 +143,76 @@ def _article(blocks: list[Block], elements: Sequence[Role], statistics: _SlotSta
     if blocks[first].role.tag != "h1":
         headline = next((at for at in reversed(range(first)) if blocks[at].role.tag == "h1"), first)
         lead = [block for block in blocks[headline:first] if block.container is blocks[headline].container]
-    return "\n\n".join(block.text for block in lead + [block for block in blocks if block.role in within])
+    return [block.at for block in lead + [block for block in blocks if block.role in within]]
+
+
+def _text(tokens: Sequence[Token], chosen: Sequence[int]) -> str:
+    return "\n\n".join(tokens[at][1] for at in chosen)
 
 
 def main_texts(htmls: Sequence[str], min_pages: int) -> list[str]:
     """The main texts of pages from one host. Equal pages count as one."""
-    root = Role()
+    root, tally = Role(), Counter()
     pages = {html: tokenize(html, root) for html in dict.fromkeys(htmls)}
     template = Template.deduce([page.tokens for page in pages.values()], min_pages)
-    opened = {html: [role for role, what in page.tokens if what == OPEN] for html, page in pages.items()}
-    elements = {html: list(dict.fromkeys(roles)) for html, roles in opened.items()}
-    blocks = {html: _blocks(page, elements[html], template) for html, page in pages.items()}
-    statistics = _SlotStatistics(list(blocks.values()), Counter(role for roles in opened.values() for role in roles))
-    texts = {html: _article(blocks[html], elements[html], statistics) for html in pages}
-    return [texts[html] for html in htmls]
+    blocks = {html: _blocks(page.tokens, template, *page.text_sizes()) for html, page in pages.items()}
+    for html, page in pages.items():
+        tally.update(_tally(page.tokens, [blocks[html]]))
+    statistics = _SlotStatistics(tally)
+    chosen = {html: _article(blocks[html], _elements(page.tokens), statistics) for html, page in pages.items()}
+    return [_text(pages[html].tokens, chosen[html]) for html in htmls]
+
+
+def _by_layout(batch: pa.RecordBatch) -> Iterator[tuple[Mapping, Layout, dict[bytes, list[Block]]]]:
+    """For each layout in a batch of pages: one of its rows, the layout, and the blocks of each of its pages."""
+    members, pages = defaultdict(list), batch.select(["page", "sizes", "linked"]).to_pylist()
+    for at, key in enumerate(batch["layout"].to_pylist()):
+        members[key].append(at)
+    for numbers in members.values():
+        (row,) = batch.slice(numbers[0], 1).to_pylist()
+        layout, blocks = Layout(row), {}
+        for page in (pages[at] for at in numbers):
+            blocks[page["page"]] = _blocks(layout.tokens, layout.template, page["sizes"], page["linked"])
+        yield row, layout, blocks
+
+
+def _tally_ids(layout: Layout) -> dict[Slot | Role, int]:
+    """The token under which each slot and element of a layout is tallied."""
+    elements = {role: token_id for (role, what), token_id in layout.ids.items() if what == OPEN}
+    return layout.ids | elements | {None: ROOT_ID, layout.root: ROOT_ID}
+
+
+def _tally_pages(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        sums = Counter()
+        for row, layout, blocks in _by_layout(batch):
+            ids = _tally_ids(layout)
+            for (measure, subject), amount in _tally(layout.tokens, list(blocks.values())).items():
+                sums[row["host"], ids[subject], measure] += amount
+        yield *zip(*sums), list(sums.values())
+
+
+def _choose_texts(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        chosen = {}
+        for row, layout, blocks in _by_layout(batch):
+            entries, tally = defaultdict(list), Counter()
+            for entry in json.loads(row["tally"]):
+                entries[entry["token"]].append(entry)
+            for subject, token_id in _tally_ids(layout).items():
+                for entry in entries[token_id]:
+                    tally[entry["measure"], subject] = entry["amount"]
+            elements, statistics = _elements(layout.tokens), _SlotStatistics(tally)
+            chosen |= {page: _article(own, elements, statistics) for page, own in blocks.items()}
+        yield list(chosen), list(chosen.values())
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 128, min_pages: int = 4) -> DataFrame:
     """Turn every row of ``page_id``, ``url`` and ``html`` into ``page_id``, ``url``, ``text`` and its ``n_chars``.
 
     The text is the article's blocks in page order, two line breaks apart. Text is taken for template if it
-    comes with its element on ``min_pages`` pages of a cohort; on smaller hosts, structure and markup decide alone.
+    comes with its element on ``min_pages`` different pages of the host; on smaller hosts, structure and markup
+    decide alone. A task parses ``cohort_pages`` rows at a time, which has no bearing on the result.
     A null or empty page, or one without an article, gives ''. Pages without a host are treated as one host.
     Pages of any length are read whole. Repeated rows and ids are all answered, other columns are ignored, and an
     empty table gives no rows.
@@ -152,18 +222,21 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, min_pages: int
         "url",
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.xxhash64(host_of(F.col("url"))).alias("host"),
-    )
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts")).where("n_cohorts > 1")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_cohorts", F.lit(1)))
-    cohorts = rows.join(broadcast_if_small(materialize(hosts, "large-hosts")), "host", "left").select(
-        "page_id", "url", "html", F.xxhash64("host", cohort).alias("cohort")
-    )
+    ).withColumn("page", digest_of("host", "html"))
+
+    def choose() -> DataFrame:
+        outlines, layouts = deduce_layouts(materialize(distinct_outlines(rows, cohort_pages), "outlines"), min_pages)
+        schema = "host long, token long, measure string, amount long"
+        parts = map_batches(outlines.join(layouts, "layout"), _tally_pages, schema)
+        tally = materialize(parts.groupBy("host", "token", "measure").agg(F.sum("amount").alias("amount")), "slots")
+        layouts = materialize(with_entries(layouts, tally, "tally"), "layout-slots")
+        return map_batches(outlines.join(layouts, "layout"), _choose_texts, "page binary, chosen array<int>")
 
     def extract(batches: Batches) -> Iterator[tuple]:
-        # Only copies of one row can make a cohort much larger than planned, and they need not be seen together.
-        for members in whole_groups(batches, ["cohort"], 1, split_above=max(1024, 8 * cohort_pages)):
-            yield members["page_id"], members["url"], main_texts(members["html"].to_pylist(), min_pages)
+        for cohort in cohorts(batches, cohort_pages):
+            tokens = map(cache(lambda html: tokenize(html, Role()).tokens), cohort["html"].to_pylist())
+            yield cohort["page_id"], cohort["url"], list(map(_text, tokens, cohort["chosen"].to_pylist()))
 
-    gathered = cohorts.repartition("cohort").sortWithinPartitions("cohort", "page_id")
-    texts = map_batches(gathered, extract, "page_id long, url string, text string")
+    marked = rows.join(keep_only_result(pages.sparkSession, "chosen-texts", choose), "page", "left")
+    texts = map_batches(marked.drop("page", "host"), extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

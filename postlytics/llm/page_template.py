@@ -59,14 +59,23 @@ class Template:
 
     @classmethod
     def deduce(cls, pages: Sequence[list[Token]], min_pages: int) -> "Template":
-        """Find the classes of the pages, and weaken the invalid ones until all are valid."""
+        """Find the classes of the pages, and weaken the invalid ones until all are valid.
+
+        Order is settled on all pages before nesting, so that it does not matter which page comes first.
+        """
         template = cls(equivalence_classes(pages, min_pages))
-        while invalid := {n for page in pages for n in template._out_of_order(page) or template._crossing(page)}:
-            parts = (_weakened(tokens) if n in invalid else [tokens] for n, tokens in enumerate(template.classes))
-            template = cls([tokens for part in parts for tokens in part])
+        for faults in (cls.out_of_order, cls.crossing):
+            while invalid := {n for page in pages for n in faults(template, page)}:
+                template = template.weakened(invalid)
         return template
 
-    def _out_of_order(self, page: list[Token]) -> set[int]:
+    def weakened(self, invalid: set[int]) -> "Template":
+        """The template in which the classes with these numbers are split or reduced."""
+        parts = (_weakened(tokens) if n in invalid else [tokens] for n, tokens in enumerate(self.classes))
+        return Template([tokens for part in parts for tokens in part])
+
+    def out_of_order(self, page: list[Token]) -> set[int]:
+        """The classes whose tokens come in another order on this page."""
         due, invalid = defaultdict(int), set()
         for number, at, following in filter(None, map(self._places.get, page)):
             if at != due[number]:
@@ -74,7 +83,7 @@ class Template:
             due[number] = following
         return invalid
 
-    def _crossing(self, page: list[Token]) -> set[int]:
+    def crossing(self, page: list[Token]) -> set[int]:
         """Of two classes that cut across each other the later one, unless it is a bare element already."""
         nesting, invalid = [], set()
         for number, at, following in filter(None, map(self._tag_places.get, page)):

@@ -1,5 +1,7 @@
 """All pages, and the comments on them, are made up for the test."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,5 +83,33 @@ def test_every_row_is_answered_and_a_large_host_is_split(spark):
     assert_rows(extract_main_text(table, cohort_pages=20), expected)
 
 
+def assert_texts(spark, pages, **options):
+    """``pages`` are triples of host, HTML and expected text."""
+    rows = [(i, f"https://{host}.example/{i}", html, text) for i, (host, html, text) in enumerate(pages)]
+    table = spark.createDataFrame([row[:3] for row in rows], SCHEMA)
+    assert_rows(extract_main_text(table, **options), [(i, url, text, len(text)) for i, url, _, text in rows])
+
+
+def test_copies_of_one_page_do_not_hide_the_template(spark):
+    pages = [("news", unmarked_page(seed), "\n\n".join(story(seed))) for seed in range(20)]
+    assert_texts(spark, pages + pages[:1] * 3000)
+
+
+def test_a_rare_layout_is_recognised_on_a_large_host(spark):
+    rare = [("news", unmarked_page(seed), "\n\n".join(story(seed))) for seed in range(20)]
+    assert_texts(spark, rare + [("news", f"<section><p>Note {n}</section>", f"Note {n}") for n in range(3000)])
+
+
+@pytest.mark.parametrize("min_pages", [1, 3])
+def test_tasks_agree_with_reading_each_host_in_one_piece(spark, many_partitions, nothing_is_small, min_pages):
+    rng, pages = random.Random(min_pages), []
+    parts = "<div> </div> <p> </p> <h1> <h2> <li> <article> </article> <form> </form> <a> </a> x y zzzzz".split()
+    for host in range(300):
+        pieces = ["".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in range(5)]
+        htmls = ["".join(rng.sample(pieces, rng.randint(3, 5))) + rng.choice(parts) for _ in range(1 + host % 9)]
+        pages += [(f"host{host}", *page) for page in zip(htmls, main_texts(htmls, min_pages))]
+    assert_texts(spark, pages, cohort_pages=2, min_pages=min_pages)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
