@@ -144,6 +144,12 @@ def test_a_weakly_structured_graph_in_several_blocks(spark, monkeypatch):
     assert_finds_good_communities(spark, weakly_structured(151, 21))
 
 
+def test_greedy_merging_sees_the_links_between_blocks(spark, monkeypatch):
+    pairs = [*((a, b, 1000 * weight) for a, b, weight in weakly_structured(988, 11)), ("x", "y", 1)]
+    monkeypatch.setattr(communities, "_LINKS_PER_BLOCK", len(pairs))
+    assert_finds_good_communities(spark, pairs)
+
+
 def test_a_block_does_at_least_as_well_as_greedy_merging():
     for seed in range(150):
         weights = {(a, b): weight for a, b, weight in weakly_structured(seed, 6 + seed % 25)}
