@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.graphs import communities
 from postlytics.jobs import cleaning, ingest, rankings, sentiment
 from postlytics.operators.cleaning import clean_posts
 from postlytics.plans import joins, scratch
@@ -61,6 +62,27 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, nothing_is
     assert sum(sizes) == 30_000 and max(sizes) < 6_000
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all intermediate tables that a test writes."""
+    plans, write = [], scratch.write_measured
+
+    def record(rows, path, **measures):
+        plans.append(plan_of(rows))
+        return write(rows, path, **measures)
+
+    monkeypatch.setattr(scratch, "write_measured", record)
+    return plans
+
+
+def test_the_search_for_communities_broadcasts_nothing(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(communities, "_LINKS_PER_BLOCK", 7)
+    pairs = [(a, b, 1) for a, b in ("ab", "ac", "bc", "cx", "xy", "xz", "yz")]
+    found = communities.communities(frame(spark, "src string, dst string, weight bigint", pairs))
+    assert_rows(found, list(zip("abcxyz", "aaaxxx", strict=True)))
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def folder_of(rows):
     return Path(urlparse(rows.inputFiles()[0]).path).parent
 
