@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.scores import pooled_rating, score_sums
 from postlytics.functions.text import words
 from postlytics.graphs.communities import communities
+from postlytics.plans.joins import shuffled
 from postlytics.plans.lookup import WordLookup
 from postlytics.plans.scratch import materialize, materialize_measured
 from postlytics.plans.shapes import top_per_group
@@ -48,7 +49,8 @@ def post_topics(scored: DataFrame, n_words: int = 10, reach: int = 8) -> DataFra
     )
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     leaders = top_per_group(vocabulary, ["topic"], [F.desc("strength"), "word"], n_words)
-    described = volumes.join(leaders.groupBy("topic").agg(in_order.alias("leaders")), "topic", "left").select(
+    listed = leaders.groupBy("topic").agg(in_order.alias("leaders"))
+    described = volumes.join(shuffled(listed), "topic", "left").select(
         F.get("leaders", 0).alias("topic"),
         F.array_join("leaders", " ").alias("top_words"),
         "n_posts",
@@ -75,8 +77,8 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
     by_chance = F.col("src_total") / n_meetings * F.col("dst_total")
     evidence = weight * F.log(weight / by_chance) - weight + by_chance
     return (
-        pairs.join(totals.toDF("src", "src_total"), "src")
-        .join(totals.toDF("dst", "dst_total"), "dst")
+        pairs.join(shuffled(totals.toDF("src", "src_total")), "src")
+        .join(shuffled(totals.toDF("dst", "dst_total")), "dst")
         .where((weight >= MIN_LIFT * by_chance) & (evidence >= MIN_EVIDENCE))
     )
 
@@ -84,7 +86,8 @@ def _associations(texts: DataFrame, reach: int) -> DataFrame:
 def _topic_words(associations: DataFrame) -> DataFrame:
     """Each ``word`` of a ``topic``. ``strength`` counts its meetings inside, and ``loyalty`` is their share."""
     members = materialize(communities(associations.select("src", "dst", "weight")), "word-communities")
-    inside = associations.join(members.toDF("src", "topic"), "src").join(members.toDF("dst", "topic"), ["dst", "topic"])
+    leaving = associations.join(shuffled(members.toDF("src", "topic")), "src")
+    inside = leaving.join(shuffled(members.toDF("dst", "topic")), ["dst", "topic"])
     ends = (F.struct(F.col(end).alias("word"), F.col(f"{end}_total").alias("total")) for end in ("src", "dst"))
     rated = (
         inside.select("topic", "weight", F.inline(F.array(*ends)))
@@ -94,7 +97,7 @@ def _topic_words(associations: DataFrame) -> DataFrame:
     sizes = members.groupBy(F.col("community").alias("topic")).count()
     sizes, largest = materialize_measured(sizes, "topic-sizes", size=F.max("count"))
     topics = sizes.where(F.col("count") >= min(MIN_TOPIC_WORDS, largest["size"] or 0))
-    return materialize(rated.join(topics, "topic", "left_semi"), "topic-words")
+    return materialize(rated.join(shuffled(topics), "topic", "left_semi"), "topic-words")
 
 
 def _most_voted(votes: Column) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlytics.graphs import communities
-from postlytics.jobs import cleaning, ingest, rankings, sentiment
+from postlytics.jobs import cleaning, ingest, models, rankings, sentiment
 from postlytics.operators.cleaning import clean_posts
 from postlytics.plans import joins, scratch
 from postlytics.sources.folders import Folder
@@ -83,6 +83,11 @@ def test_the_search_for_communities_broadcasts_nothing(spark, written_plans, mon
     assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
 
 
+def test_topics_broadcast_neither_words_nor_their_pairs(spark, sample_dir, written_plans):
+    found = models.post_topics(spark, sample_dir)
+    assert written_plans and not any("BroadcastExchange" in plan for plan in [*written_plans, plan_of(found)])
+
+
 def folder_of(rows):
     return Path(urlparse(rows.inputFiles()[0]).path).parent
 
